@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Java regex with Unicode character classes: \s then covers tabs, no-break spaces and other
 # Unicode white space, not only ASCII.
-_OUTER_WS = r"(?U)^\s+|\s+$"
-_INNER_WS = r"(?U)\s+"
+OUTER_WS = r"(?U)^\s+|\s+$"
+INNER_WS = r"(?U)\s+"
 
 
 def _col(c: Column | str) -> Column:
@@ -22,7 +22,7 @@ def strip_spaces(text: Column | str) -> Column:
 
 def collapse_ws(text: Column | str) -> Column:
     """Outer Unicode white space removed, inner runs turned into one space."""
-    return F.regexp_replace(F.regexp_replace(_col(text), _OUTER_WS, ""), _INNER_WS, " ")
+    return F.regexp_replace(F.regexp_replace(_col(text), OUTER_WS, ""), INNER_WS, " ")
 
 
 def normalize_text(text: Column | str) -> Column:
@@ -32,4 +32,4 @@ def normalize_text(text: Column | str) -> Column:
 
 def zone_key(zone: Column | str) -> Column:
     """Climate-zone code for matching: outer white space removed, upper case."""
-    return F.upper(F.regexp_replace(_col(zone), _OUTER_WS, ""))
+    return F.upper(F.regexp_replace(_col(zone), OUTER_WS, ""))

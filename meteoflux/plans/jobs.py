@@ -13,9 +13,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meteoflux.operators import conditions as condition_ops
 from meteoflux.operators import daily as daily_ops
+from meteoflux.operators import forecast as forecast_ops
+from meteoflux.operators import ingestion as ingestion_ops
 from meteoflux.operators import quality as quality_ops
+from meteoflux.operators import readings as reading_ops
 from meteoflux.operators import reports as report_ops
+from meteoflux.operators import rollups as rollup_ops
+from meteoflux.operators import series as series_ops
+from meteoflux.operators import spatial as spatial_ops
 from meteoflux.operators import staging as staging_ops
 from meteoflux.operators import trends as trend_ops
 from meteoflux.plans import refresh as refresh_plan
@@ -163,3 +170,228 @@ def stage_regional_limits(spark: SparkSession, base_dir: str) -> DataFrame:
     return staging_ops.stage_regional_limits(
         raw_table(spark, base_dir), locations_table(spark, base_dir), zone_limits_table(spark, base_dir)
     )
+
+
+# Rollups --------------------------------------------------------------------------------------
+
+def monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rollup_ops.monthly_summary(daily_table(spark, base_dir))
+
+
+def weekly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rollup_ops.weekly_summary(daily_table(spark, base_dir))
+
+
+def hourly_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rollup_ops.hourly_profile(staged_table(spark, base_dir))
+
+
+def hourly_resample(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rollup_ops.hourly_resample(staged_table(spark, base_dir))
+
+
+def temperature_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rollup_ops.temperature_histogram(staged_table(spark, base_dir))
+
+
+def exact_daily_median(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rollup_ops.exact_daily_median(staged_table(spark, base_dir))
+
+
+def approx_daily_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rollup_ops.approx_daily_quantiles(staged_table(spark, base_dir))
+
+
+def year_over_year_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rollup_ops.year_over_year_monthly(daily_table(spark, base_dir))
+
+
+def weekday_weekend_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rollup_ops.weekday_weekend_comparison(daily_table(spark, base_dir))
+
+
+def condition_frequency_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rollup_ops.condition_frequency_by_month(staged_table(spark, base_dir))
+
+
+def annual_location_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rollup_ops.annual_location_ranking(daily_table(spark, base_dir))
+
+
+def zone_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rollup_ops.zone_daily_summary(staged_table(spark, base_dir), locations_table(spark, base_dir))
+
+
+def country_zone_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rollup_ops.country_zone_rollup(staged_table(spark, base_dir), locations_table(spark, base_dir))
+
+
+# Day series -----------------------------------------------------------------------------------
+
+
+def seasonal_anomaly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series_ops.seasonal_anomaly(daily_table(spark, base_dir))
+
+
+def degree_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series_ops.degree_days(daily_table(spark, base_dir))
+
+
+def freezing_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series_ops.freezing_streaks(daily_table(spark, base_dir))
+
+
+def heat_wave_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series_ops.heat_wave_episodes(daily_table(spark, base_dir))
+
+
+def record_highs_lows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series_ops.record_highs_lows(daily_table(spark, base_dir))
+
+
+def top_hottest_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series_ops.top_hottest_days(daily_table(spark, base_dir))
+
+
+def frost_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series_ops.frost_dates(daily_table(spark, base_dir))
+
+
+def exponential_smoothing_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series_ops.exponential_smoothing_daily(daily_table(spark, base_dir))
+
+
+def linear_trend_per_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series_ops.linear_trend_per_location(daily_table(spark, base_dir))
+
+
+def seasonal_decomposition(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series_ops.seasonal_decomposition(daily_table(spark, base_dir))
+
+
+def changepoint_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series_ops.changepoint_detection(daily_table(spark, base_dir))
+
+
+def forecast_next_day_mean(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast_ops.forecast_next_day_mean(daily_table(spark, base_dir))
+
+
+# Readings -------------------------------------------------------------------------------------
+
+
+def condition_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reading_ops.condition_transitions(staged_table(spark, base_dir))
+
+
+def dedupe_raw_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reading_ops.dedupe_raw_rows(raw_table(spark, base_dir))
+
+
+def latest_reading_per_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reading_ops.latest_reading_per_location(staged_table(spark, base_dir))
+
+
+def dedupe_refetched_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deduplicated readings, written as a table and read back."""
+    path = f"{new_run_dir(spark, 'dedupe')}/readings"
+    reading_ops.dedupe_refetched_readings(staged_table(spark, base_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def batch_profile_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reading_ops.batch_profile_by_location(raw_table(spark, base_dir))
+
+
+def reading_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reading_ops.reading_outliers(staged_table(spark, base_dir))
+
+
+def sample_readings_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reading_ops.sample_readings_by_location(staged_table(spark, base_dir))
+
+
+def gap_fill_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reading_ops.gap_fill_hourly(rollup_ops.hourly_resample(staged_table(spark, base_dir)))
+
+
+def hourly_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reading_ops.hourly_coverage_gaps(staged_table(spark, base_dir))
+
+
+def analog_day_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reading_ops.analog_day_search(staged_table(spark, base_dir))
+
+
+# Conditions -----------------------------------------------------------------------------------
+
+
+def condition_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return condition_ops.condition_vocabulary(staged_table(spark, base_dir))
+
+
+def condition_case_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return condition_ops.condition_case_variants(staged_table(spark, base_dir))
+
+
+def approx_condition_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return condition_ops.approx_condition_heavy_hitters(
+        staged_table(spark, base_dir), locations_table(spark, base_dir)
+    )
+
+
+# Ingestion and register quality ---------------------------------------------------------------
+
+
+def quality_scorecard_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = raw_table(spark, base_dir)
+    return ingestion_ops.quality_scorecard_by_location(
+        raw, daily_ops.daily_summary(staging_ops.stage_observations(raw))
+    )
+
+
+def orphan_location_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingestion_ops.orphan_location_readings(raw_table(spark, base_dir), locations_table(spark, base_dir))
+
+
+def location_register_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingestion_ops.location_register_checks(
+        locations_table(spark, base_dir), zone_limits_table(spark, base_dir)
+    )
+
+
+def refetched_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingestion_ops.refetched_readings(raw_table(spark, base_dir))
+
+
+def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingestion_ops.late_arrivals(raw_table(spark, base_dir))
+
+
+def ingestion_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingestion_ops.ingestion_lag_quantiles(raw_table(spark, base_dir))
+
+
+def missing_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingestion_ops.missing_batches(raw_table(spark, base_dir), locations_table(spark, base_dir))
+
+
+def regional_plausibility(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingestion_ops.regional_plausibility(
+        daily_table(spark, base_dir), locations_table(spark, base_dir), zone_limits_table(spark, base_dir)
+    )
+
+
+# Across locations -----------------------------------------------------------------------------
+
+
+def neighbor_deviation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spatial_ops.neighbor_deviation(daily_table(spark, base_dir), locations_table(spark, base_dir))
+
+
+def zone_pair_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spatial_ops.zone_pair_correlation(daily_table(spark, base_dir), locations_table(spark, base_dir))
+
+
+def climate_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spatial_ops.climate_clusters(daily_table(spark, base_dir))
