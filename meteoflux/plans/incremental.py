@@ -30,6 +30,7 @@ def write_daily_partitions(df: DataFrame, mart_path: str, mode: str = "overwrite
     """Replace the date partitions present in `df`; other partitions stay untouched."""
     (
         df.select(*DAILY_COLUMNS)
+        .hint("rebalance", "data_date")
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("data_date")

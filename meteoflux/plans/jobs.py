@@ -395,3 +395,52 @@ def zone_pair_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def climate_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return spatial_ops.climate_clusters(daily_table(spark, base_dir))
+
+
+# Tables written by the jobs -------------------------------------------------------------------
+
+
+def ingest_raw_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the raw reading files into a fetch-date partitioned table and read it back."""
+    from meteoflux.sources.ingest import ingest_raw_observations as ingest
+
+    target = f"{new_run_dir(spark, 'ingest')}/historical_weather_data"
+    return ingest(spark, tables.table_path(base_dir, tables.RAW_TABLE), target)
+
+
+def archive_old_observations(
+    spark: SparkSession, base_dir: str, cutoff: dt.date = dt.date(2024, 1, 1)
+) -> DataFrame:
+    """Archive raw rows fetched before `cutoff`; per-location archived and live counts."""
+    from meteoflux.plans.archive import archive_old_observations as archive
+
+    return archive(spark, raw_table(spark, base_dir), new_run_dir(spark, "archive"), cutoff)
+
+
+def refresh_marts_incremental(
+    spark: SparkSession,
+    base_dir: str,
+    watermark: dt.datetime = dt.datetime(2024, 12, 1),
+    as_of: dt.date = AS_OF,
+) -> DataFrame:
+    """Bootstrap the daily mart from rows created up to `watermark`, then upsert the rest.
+
+    Returns the merged daily mart; the trends of the affected locations are rewritten too.
+    """
+    from pyspark.sql import functions as F
+
+    from meteoflux.plans import incremental
+
+    raw = raw_table(spark, base_dir)
+    root = new_run_dir(spark, "incremental")
+    mart = f"{root}/daily_weather_summary"
+    incremental.bootstrap_daily_mart(spark, raw, mart, watermark)
+    daily_before = incremental.read_daily_mart(spark, mart)
+    trends_path = incremental.refresh_trends_for(
+        spark, daily_before, None, daily_before.select("location_id").distinct(), root, as_of
+    )
+    incremental.upsert_daily(spark, raw, mart, watermark)
+    daily = incremental.read_daily_mart(spark, mart)
+    affected = raw.where(F.col("created_at") > F.lit(watermark)).select("location_id").distinct()
+    incremental.refresh_trends_for(spark, daily, spark.read.parquet(trends_path), affected, root, as_of)
+    return daily

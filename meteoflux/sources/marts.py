@@ -56,3 +56,38 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"table {name!r} has no committed version under {root}")
     return spark.read.parquet(path)
+
+
+def publish_tables(tables: dict[str, DataFrame], root: str, group: str) -> dict[str, str]:
+    """Write several tables and commit them together with one record.
+
+    Readers of the group follow the newest record, so they see either all old or all new
+    tables, never one table moved without the other.
+    """
+    version = _version()
+    base = f"{root.rstrip('/')}/{group}"
+    paths = {}
+    spark = None
+    for name, df in tables.items():
+        path = f"{base}/data/{version}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        paths[name] = path
+        spark = df.sparkSession
+    record = spark.createDataFrame(
+        [(group, version, paths)], "name string, version string, paths map<string,string>"
+    )
+    record.coalesce(1).write.mode("errorifexists").json(f"{base}/_commits/{version}")
+    return paths
+
+
+def latest_group_paths(spark: SparkSession, root: str, group: str) -> dict[str, str] | None:
+    """Table paths of the newest committed version of a group, or None."""
+    glob = f"{root.rstrip('/')}/{group}/_commits/*"
+    try:
+        commits = spark.read.schema("name string, version string, paths map<string,string>").json(glob)
+        row = commits.orderBy(F.desc("version")).select("paths").first()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+    return None if row is None else dict(row["paths"])
