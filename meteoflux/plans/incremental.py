@@ -4,8 +4,8 @@ The daily mart is stored partitioned by data_date. New rows (created_at after th
 watermark) name the affected (location_id, data_date) keys; those days are recomputed from all
 of their raw rows (a semi-join, so only the affected days' rows are aggregated) and replace
 their mart rows, while the other rows of the affected date partitions are carried over. Only
-the affected partitions are rewritten (dynamic partition overwrite), from a staging copy, so a
-plan never overwrites the files it reads. Every step is deterministic, so a rerun after a stop
+the affected partitions are rewritten (meteoflux.sources.merge), from a staging copy, so a plan
+never overwrites the files it reads. The created_at watermark is committed next to the mart. Every step is deterministic, so a rerun after a stop
 writes the same partitions again.
 """
 
@@ -21,7 +21,7 @@ from meteoflux.operators.staging import stage_observations
 from meteoflux.operators.trends import daily_trends
 from meteoflux.schemas import DAILY_COLUMNS
 from meteoflux.sources.marts import publish
-from meteoflux.sources.tables import new_run_dir
+from meteoflux.sources.merge import merge_partitions
 
 DAY_KEYS = ["location_id", "data_date"]
 
@@ -48,12 +48,27 @@ def bootstrap_daily_mart(
     """Build the mart from the raw rows created up to `watermark` and record the watermark."""
     upto = raw.where(F.col("created_at") <= F.lit(watermark))
     write_daily_partitions(daily_summary(stage_observations(upto)), mart_path)
-    record_watermark(spark, mart_path, watermark)
+    record_watermark(spark, mart_path + "_state", watermark)
 
 
-def record_watermark(spark: SparkSession, mart_path: str, watermark: dt.datetime) -> None:
+def record_watermark(spark: SparkSession, state_root: str, watermark: dt.datetime) -> None:
+    """Commit the created_at watermark that the mart now covers."""
     rec = spark.createDataFrame([(watermark,)], "watermark timestamp_ntz")
-    publish(rec, f"{mart_path}/_meta", "watermark")
+    publish(rec, state_root, "watermark")
+
+
+def upsert_days(spark: SparkSession, all_raw: DataFrame, affected: DataFrame, mart_path: str) -> None:
+    """Recompute the (location_id, data_date) days in `affected` from `all_raw` and upsert them.
+
+    Only the affected days' raw rows are aggregated (a semi-join; when the raw table is
+    partitioned by fetch_date this also prunes the scan to the affected dates).
+    """
+    affected_raw = all_raw.join(
+        affected.withColumnRenamed("data_date", "fetch_date"), ["location_id", "fetch_date"], "left_semi"
+    )
+    recomputed = daily_summary(stage_observations(affected_raw)).select(*DAILY_COLUMNS)
+    # New rows only add to a day, so an affected day never loses its row: an upsert suffices.
+    merge_partitions(spark, recomputed, mart_path, DAY_KEYS, "data_date")
 
 
 def upsert_daily(
@@ -66,23 +81,10 @@ def upsert_daily(
         .select("location_id", F.col("fetch_date").alias("data_date"))
         .distinct()
     )
-    affected_raw = raw.join(
-        affected.withColumnRenamed("data_date", "fetch_date"), ["location_id", "fetch_date"], "left_semi"
-    )
-    recomputed = daily_summary(stage_observations(affected_raw))
-    dates = affected.select("data_date").distinct()
-    carried = (
-        read_daily_mart(spark, mart_path)
-        .join(dates, "data_date", "left_semi")
-        .join(affected, DAY_KEYS, "left_anti")
-    )
-    merged = carried.unionByName(recomputed.select(*DAILY_COLUMNS))
-    staging = new_run_dir(spark, "daily-upsert")
-    merged.write.parquet(staging)
-    write_daily_partitions(spark.read.parquet(staging), mart_path)
+    upsert_days(spark, raw, affected, mart_path)
     latest = new_rows.agg(F.max("created_at")).first()[0]
     if latest is not None:
-        record_watermark(spark, mart_path, latest)
+        record_watermark(spark, mart_path + "_state", latest)
     return latest
 
 
