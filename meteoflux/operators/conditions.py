@@ -65,3 +65,44 @@ def approx_condition_heavy_hitters(
         .where(F.col("est_readings") >= F.lit(share) * F.col("_total"))
         .select("zone", "weather_condition", "est_readings")
     )
+
+
+# Reference SQL (DuckDB), for the tests.
+def _staged() -> str:
+    from meteoflux.operators.staging import STAGED_ROWS_CTE
+
+    return f"WITH {STAGED_ROWS_CTE}"
+
+
+_WS = r"[\s\p{Z}\x{0B}\x{85}]"
+NORMALIZED_SQL = (
+    f"lower(regexp_replace(regexp_replace(weather_condition, '^{_WS}+|{_WS}+$', '', 'g'), '{_WS}+', ' ', 'g'))"
+)
+
+CONDITION_VOCABULARY_SQL = _staged() + f"""
+SELECT weather_condition, count(*) AS readings, count(DISTINCT location_id) AS locations,
+       {NORMALIZED_SQL} AS normalized
+FROM stg WHERE weather_condition IS NOT NULL GROUP BY weather_condition
+"""
+
+CASE_VARIANTS_SQL = _staged() + f"""
+, v AS (
+    SELECT weather_condition, count(*) AS readings, {NORMALIZED_SQL} AS normalized
+    FROM stg WHERE weather_condition IS NOT NULL GROUP BY weather_condition
+)
+SELECT normalized, list_sort(list(weather_condition)) AS spellings, sum(readings) AS readings
+FROM v GROUP BY normalized HAVING count(*) >= 2
+"""
+
+ZONE_HEAVY_HITTERS_SQL = _staged() + f"""
+, z AS (
+    SELECT coalesce(upper(regexp_replace(l.climate_zone, '^{_WS}+|{_WS}+$', '', 'g')), 'UNKNOWN') AS zone,
+           s.weather_condition
+    FROM stg s LEFT JOIN weather_locations l USING (location_id)
+    WHERE s.weather_condition IS NOT NULL
+), c AS (
+    SELECT zone, weather_condition, count(*) AS est_readings FROM z GROUP BY 1, 2
+)
+SELECT zone, weather_condition, est_readings FROM c
+WHERE est_readings >= 0.05 * (SELECT count(*) FROM z WHERE z.zone = c.zone)
+"""

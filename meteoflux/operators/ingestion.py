@@ -205,3 +205,119 @@ __all__ = [
     "refetched_readings",
     "regional_plausibility",
 ]
+
+
+# Reference SQL (DuckDB), for the tests.
+def _daily() -> str:
+    from meteoflux.operators.daily import daily_rows_sql
+
+    return daily_rows_sql()
+
+
+_VALID = (
+    "temperature IS NOT NULL AND observation_date IS NOT NULL AND fetch_date IS NOT NULL "
+    "AND NOT isnan(temperature) AND temperature BETWEEN -40 AND 50"
+)
+_WS = r"[\s\p{Z}\x{0B}\x{85}]"
+
+SCORECARD_SQL = _daily() + f"""
+, d AS (SELECT location_id, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM historical_weather_data) GROUP BY 1),
+f AS (
+    SELECT location_id,
+           count(*) FILTER (WHERE data_quality_flag = 'complete') AS complete_days,
+           count(*) FILTER (WHERE data_quality_flag = 'good') AS good_days,
+           count(*) FILTER (WHERE data_quality_flag = 'incomplete') AS incomplete_days
+    FROM daily GROUP BY 1
+),
+r AS (
+    SELECT location_id, count(*) AS raw_rows,
+           count(*) FILTER (WHERE id IS NULL) AS null_id,
+           count(*) FILTER (WHERE observation_date IS NULL) AS null_observation_date,
+           count(*) FILTER (WHERE temperature IS NULL) AS null_temperature,
+           count(*) FILTER (WHERE fetch_date IS NULL) AS null_fetch_date,
+           count(*) FILTER (WHERE temperature IS NOT NULL
+                            AND (isnan(temperature) OR temperature < -40 OR temperature > 50)) AS out_of_range,
+           count(*) FILTER (WHERE {_VALID}) AS staged_rows
+    FROM historical_weather_data GROUP BY 1
+)
+SELECT r.location_id, raw_rows, null_id, null_observation_date, null_temperature, null_fetch_date,
+       out_of_range, raw_rows - d.n_distinct AS repeated_rows, staged_rows,
+       coalesce(complete_days, 0) AS complete_days, coalesce(good_days, 0) AS good_days,
+       coalesce(incomplete_days, 0) AS incomplete_days
+FROM r JOIN d USING (location_id) LEFT JOIN f USING (location_id)
+"""
+
+ORPHAN_LOCATIONS_SQL = """
+SELECT location_id, count(*) AS raw_rows, min(fetch_date) AS first_fetch, max(fetch_date) AS last_fetch
+FROM historical_weather_data
+WHERE location_id NOT IN (SELECT location_id FROM weather_locations WHERE location_id IS NOT NULL)
+GROUP BY 1
+"""
+
+REGISTER_PROBLEMS_SQL = f"""
+WITH n AS (
+    SELECT location_id, country_code, lower(regexp_replace(city_name, '^{_WS}+|{_WS}+$', '', 'g')) AS c
+    FROM weather_locations
+)
+SELECT DISTINCT * FROM (
+    SELECT location_id, 'duplicate_name' AS problem FROM n
+    WHERE (country_code, c) IN (SELECT (country_code, c) FROM n GROUP BY 1 HAVING count(*) > 1)
+    UNION ALL SELECT location_id, 'null_zone' FROM weather_locations WHERE climate_zone IS NULL
+    UNION ALL SELECT location_id, 'unknown_zone' FROM weather_locations
+              WHERE climate_zone IS NOT NULL AND climate_zone NOT IN (SELECT zone_code FROM climate_zone_limits)
+    UNION ALL SELECT location_id, 'bad_coordinates' FROM weather_locations
+              WHERE NOT (latitude BETWEEN -90 AND 90) OR NOT (longitude BETWEEN -180 AND 180)
+    UNION ALL SELECT location_id, 'inactive_before_active' FROM weather_locations WHERE active_to < active_from
+)
+"""
+
+REFETCHED_SQL = """
+SELECT location_id, observation_date, count(DISTINCT fetch_date) AS fetches, count(*) AS copies,
+       min(temperature) FILTER (WHERE NOT isnan(temperature)) AS min_temperature,
+       max(temperature) FILTER (WHERE NOT isnan(temperature)) AS max_temperature,
+       coalesce(min_temperature <> max_temperature, false) AS revised
+FROM historical_weather_data
+WHERE observation_date IS NOT NULL AND fetch_date IS NOT NULL
+GROUP BY 1, 2 HAVING count(DISTINCT fetch_date) > 1
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT id, location_id, observation_date, fetch_date,
+       CAST(date_diff('day', CAST(observation_date AS DATE), fetch_date) - 1 AS INTEGER) AS days_late
+FROM historical_weather_data
+WHERE observation_date IS NOT NULL AND fetch_date IS NOT NULL
+  AND date_diff('day', CAST(observation_date AS DATE), fetch_date) > 1
+"""
+
+MISSING_BATCHES_SQL = """
+WITH e AS (
+    SELECT location_id,
+           CAST(unnest(generate_series(greatest(active_from, DATE '2023-01-01'),
+                                       least(coalesce(active_to, DATE '2024-12-31'), DATE '2024-12-31'),
+                                       INTERVAL 1 DAY)) AS DATE) AS missing_date
+    FROM weather_locations
+    WHERE greatest(active_from, DATE '2023-01-01')
+          <= least(coalesce(active_to, DATE '2024-12-31'), DATE '2024-12-31')
+)
+SELECT * FROM e
+WHERE NOT EXISTS (SELECT 1 FROM historical_weather_data r
+                  WHERE r.location_id = e.location_id AND r.fetch_date = e.missing_date)
+"""
+
+REGIONAL_PLAUSIBILITY_SQL = _daily() + f"""
+, lim AS (
+    SELECT l.location_id, z.zone_code, z.min_daily_mean, z.max_daily_mean, z.max_daily_range
+    FROM weather_locations l LEFT JOIN climate_zone_limits z
+      ON z.zone_code = upper(regexp_replace(l.climate_zone, '^{_WS}+|{_WS}+$', '', 'g'))
+), j AS (
+    SELECT d.*, lim.zone_code, coalesce(min_daily_mean, -30) AS lo, coalesce(max_daily_mean, 45) AS hi,
+           coalesce(max_daily_range, 40) AS rng
+    FROM daily d LEFT JOIN lim USING (location_id)
+)
+SELECT location_id, data_date, avg_temperature, min_temperature, max_temperature, zone_code,
+       CASE WHEN avg_temperature < lo THEN 'too_cold' WHEN avg_temperature > hi THEN 'too_hot'
+            WHEN min_temperature > max_temperature THEN 'min_above_max' ELSE 'range_too_wide' END AS reason
+FROM j
+WHERE avg_temperature < lo OR avg_temperature > hi OR min_temperature > max_temperature
+   OR abs(max_temperature - min_temperature) > rng
+"""

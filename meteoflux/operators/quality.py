@@ -160,3 +160,60 @@ __all__ = [
     "freshness_gate",
     "implausible",
 ]
+
+
+# Reference SQL (DuckDB), for the tests; the run date is the jobs' default.
+DUPLICATE_IDS_SQL = """
+SELECT id, count(*) AS n_records FROM historical_weather_data
+WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+"""
+
+NULL_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, * FROM historical_weather_data WHERE {c} IS NULL"
+    for c in NOT_NULL_COLUMNS
+)
+
+
+def _daily_prefix() -> str:
+    from meteoflux.operators.daily import daily_rows_sql
+
+    return daily_rows_sql()
+
+
+IMPLAUSIBLE_DAYS_SQL = _daily_prefix() + """
+SELECT location_id, data_date, avg_temperature, min_temperature, max_temperature FROM daily
+WHERE avg_temperature < -30 OR avg_temperature > 45 OR min_temperature > max_temperature
+   OR abs(max_temperature - min_temperature) > 40
+"""
+
+FRESHNESS_SQL = """
+WITH b AS (
+    SELECT location_id, count(*) AS data_count, min(observation_date) AS min_obs,
+           max(observation_date) AS max_obs
+    FROM historical_weather_data WHERE fetch_date = DATE '2024-12-31' GROUP BY location_id
+)
+SELECT l.location_id, DATE '2024-12-31' AS data_date, coalesce(b.data_count, 0) AS data_count,
+       b.min_obs, b.max_obs,
+       CASE WHEN coalesce(b.data_count, 0) = 0 THEN 'missing'
+            WHEN b.data_count < 12 THEN 'limited' ELSE 'ok' END AS status
+FROM weather_locations l LEFT JOIN b USING (location_id)
+"""
+
+CHECK_REPORT_SQL = _daily_prefix() + """
+, r AS (
+    SELECT 'unique_id' AS check_name,
+           (SELECT count(*) FROM (SELECT id FROM historical_weather_data WHERE id IS NOT NULL
+                                  GROUP BY id HAVING count(*) > 1)) AS failures
+    UNION ALL SELECT 'not_null_id', count(*) FILTER (WHERE id IS NULL) FROM historical_weather_data
+    UNION ALL SELECT 'not_null_observation_date', count(*) FILTER (WHERE observation_date IS NULL)
+              FROM historical_weather_data
+    UNION ALL SELECT 'not_null_temperature', count(*) FILTER (WHERE temperature IS NULL)
+              FROM historical_weather_data
+    UNION ALL SELECT 'not_null_fetch_date', count(*) FILTER (WHERE fetch_date IS NULL)
+              FROM historical_weather_data
+    UNION ALL SELECT 'plausible_daily', count(*) FROM daily
+              WHERE avg_temperature < -30 OR avg_temperature > 45
+                 OR min_temperature > max_temperature OR abs(max_temperature - min_temperature) > 40
+)
+SELECT check_name, failures, failures = 0 AS passed FROM r
+"""

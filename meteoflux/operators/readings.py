@@ -277,3 +277,124 @@ def analog_day_search(staged: DataFrame) -> DataFrame:
     profiles = full_day_profiles(staged)
     schema = "location_id bigint, data_date date, analog_date date, distance double"
     return profiles.groupBy("location_id").applyInPandas(_nearest_earlier_fn(), schema)
+
+
+# Reference SQL (DuckDB), for the tests.
+def _staged() -> str:
+    from meteoflux.operators.staging import STAGED_ROWS_CTE
+
+    return f"WITH {STAGED_ROWS_CTE}"
+
+
+CONDITION_TRANSITIONS_SQL = _staged() + """
+, t AS (
+    SELECT location_id, data_date, weather_condition,
+           lag(weather_condition) OVER (PARTITION BY location_id, data_date
+                                        ORDER BY observation_timestamp, weather_condition) AS prev
+    FROM stg WHERE weather_condition IS NOT NULL
+)
+SELECT location_id, data_date, count(*) AS readings,
+       count(*) FILTER (WHERE prev IS NOT NULL AND prev <> weather_condition) AS transitions,
+       count(DISTINCT weather_condition) AS distinct_conditions
+FROM t GROUP BY 1, 2
+"""
+
+DISTINCT_RAW_ROWS_SQL = """
+SELECT *, count(*) AS n_copies FROM historical_weather_data GROUP BY ALL
+"""
+
+LATEST_READING_SQL = _staged() + """
+SELECT location_id, observation_timestamp, temperature_celsius, weather_condition,
+       temperature_category, id, data_date
+FROM (SELECT *, row_number() OVER (PARTITION BY location_id
+        ORDER BY observation_timestamp DESC, record_created_at DESC, id DESC NULLS LAST,
+                 temperature_celsius DESC, weather_condition ASC NULLS LAST) AS rn FROM stg)
+WHERE rn = 1
+"""
+
+LATEST_DELIVERY_SQL = _staged() + """
+SELECT id, location_id, observation_timestamp, temperature_celsius, weather_condition, data_date,
+       record_created_at, observation_hour, day_of_week, temperature_category
+FROM (SELECT *, row_number() OVER (PARTITION BY location_id, observation_timestamp
+        ORDER BY record_created_at DESC, id DESC NULLS LAST,
+                 temperature_celsius DESC, weather_condition ASC NULLS LAST) AS rn FROM stg)
+WHERE rn = 1
+"""
+
+BATCH_PROFILE_SQL = """
+WITH r AS (
+    SELECT *, temperature IS NOT NULL AND observation_date IS NOT NULL AND fetch_date IS NOT NULL
+              AND NOT isnan(temperature) AND temperature BETWEEN -40 AND 50 AS valid
+    FROM historical_weather_data
+)
+SELECT location_id, fetch_date, count(*) AS row_count, count(*) FILTER (WHERE valid) AS valid_rows,
+       min(observation_date) AS min_obs, max(observation_date) AS max_obs,
+       count(DISTINCT hour(observation_date)) FILTER (WHERE valid) AS valid_hours
+FROM r GROUP BY 1, 2
+"""
+
+READING_OUTLIERS_SQL = _staged() + """
+, g AS (
+    SELECT *, avg(CAST(temperature_celsius AS DOUBLE)) OVER k AS group_mean,
+           stddev_pop(CAST(temperature_celsius AS DOUBLE)) OVER k AS group_sd
+    FROM stg WINDOW k AS (PARTITION BY location_id, month(observation_timestamp), observation_hour)
+)
+SELECT id, location_id, observation_timestamp, temperature_celsius, group_mean, group_sd,
+       (CAST(temperature_celsius AS DOUBLE) - group_mean) / group_sd AS z
+FROM g WHERE group_sd > 0 AND abs(CAST(temperature_celsius AS DOUBLE) - group_mean) > 4 * group_sd
+"""
+
+COVERAGE_GAPS_SQL = _staged() + """
+, h AS (SELECT location_id, data_date, list(DISTINCT observation_hour) AS hours FROM stg GROUP BY 1, 2)
+SELECT location_id, data_date, CAST(len(hours) AS BIGINT) AS hours_present,
+       list_filter(range(0, 24), lambda x: NOT list_contains(hours, x)) AS missing_hours
+FROM h WHERE len(hours) < 24
+"""
+
+GAP_FILLED_HOURS_SQL = _staged() + """
+, h AS (
+    SELECT location_id, date_trunc('hour', observation_timestamp) AS hour_start,
+           sum(CAST(temperature_celsius * 100 AS BIGINT)) AS s, count(*) AS n
+    FROM stg GROUP BY 1, 2
+), m AS (
+    SELECT location_id, hour_start, sign(s) * ((2 * abs(s) + n) // (2 * n)) AS c FROM h
+), nx AS (
+    SELECT *, lead(hour_start) OVER w AS nxt, lead(c) OVER w AS nxt_c
+    FROM m WINDOW w AS (PARTITION BY location_id ORDER BY hour_start)
+), gaps AS (
+    SELECT location_id, c, nxt_c, date_diff('hour', hour_start, nxt) - 1 AS g,
+           unnest(generate_series(hour_start + INTERVAL 1 HOUR, nxt - INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS hs,
+           hour_start AS h0
+    FROM nx WHERE date_diff('hour', hour_start, nxt) > 1
+), filled AS (
+    SELECT location_id, hs AS hour_start, g, date_diff('hour', h0, hs) AS k, c, nxt_c FROM gaps
+)
+SELECT location_id, hour_start, CAST(CAST(c AS DECIMAL(18,0)) * 0.01 AS DECIMAL(6,2)) AS temperature,
+       'observed' AS source FROM m
+UNION ALL
+SELECT location_id, hour_start,
+       CASE WHEN g <= 6 THEN CAST(CAST(
+           sign(c * (g + 1 - k) + nxt_c * k) * ((2 * abs(c * (g + 1 - k) + nxt_c * k) + (g + 1)) // (2 * (g + 1)))
+           AS DECIMAL(18,0)) * 0.01 AS DECIMAL(6,2)) END,
+       CASE WHEN g <= 6 THEN 'interpolated' ELSE 'missing' END
+FROM filled
+"""
+
+ANALOG_DAYS_SQL = _staged() + """
+, ph AS (
+    SELECT location_id, data_date, observation_hour,
+           sum(CAST(temperature_celsius * 100 AS BIGINT)) / count(*) / 100.0 AS m
+    FROM stg GROUP BY 1, 2, 3
+), full_days AS (
+    SELECT location_id, data_date, list(m ORDER BY observation_hour) AS p
+    FROM ph GROUP BY 1, 2 HAVING count(*) = 24
+), pairs AS (
+    SELECT a.location_id, a.data_date, b.data_date AS analog_date,
+           sqrt(list_sum(list_transform(range(1, 25), lambda i: (a.p[i] - b.p[i]) * (a.p[i] - b.p[i])))) AS distance
+    FROM full_days a JOIN full_days b ON a.location_id = b.location_id AND b.data_date < a.data_date
+)
+SELECT location_id, data_date, analog_date, distance FROM (
+    SELECT *, row_number() OVER (PARTITION BY location_id, data_date
+                                 ORDER BY distance, analog_date DESC) AS rn FROM pairs
+) WHERE rn = 1
+"""

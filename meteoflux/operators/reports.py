@@ -80,3 +80,45 @@ def report_distribution(daily: DataFrame, as_of: dt.date | str | Column | None =
 
 
 __all__ = ["business_summary", "format_range", "latest_per_key", "report_distribution", "report_recent_trends"]
+
+
+# Reference SQL (DuckDB), for the tests; the dates are the jobs' defaults.
+def _trends_prefix() -> str:
+    from meteoflux.operators.trends import trends_sql
+
+    return trends_sql("2025-01-01")
+
+
+BUSINESS_SUMMARY_SQL = _trends_prefix() + """
+, last_day AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY data_date DESC) rn
+                   FROM daily) WHERE rn = 1
+), last_trend AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY data_date DESC) rn
+                   FROM trends) WHERE rn = 1
+)
+SELECT d.location_id,
+       strftime(d.data_date, '%Y-%m-%d') AS date,
+       CAST(d.avg_temperature AS DOUBLE) AS avg_temperature,
+       CAST(d.min_temperature AS VARCHAR) || '°C to ' || CAST(d.max_temperature AS VARCHAR) || '°C'
+           AS temperature_range,
+       d.predominant_condition AS condition,
+       d.daily_temperature_assessment AS assessment,
+       coalesce(t.daily_trend, 'unknown') AS trend,
+       coalesce(CAST(t.temp_change_daily AS DOUBLE), 0.0) AS temp_change,
+       CASE WHEN t.rolling_avg_7day <> 0 THEN CAST(t.rolling_avg_7day AS DOUBLE) END AS rolling_avg,
+       d.data_quality_flag AS data_quality
+FROM last_day d LEFT JOIN last_trend t USING (location_id)
+"""
+
+RECENT_TRENDS_SQL = _trends_prefix() + """
+SELECT location_id, data_date, avg_temperature, rolling_avg_7day, daily_trend
+FROM trends WHERE data_date >= DATE '2025-01-01' - INTERVAL 30 DAY
+"""
+
+ASSESSMENT_DISTRIBUTION_SQL = _trends_prefix() + """
+SELECT location_id, daily_temperature_assessment, count(*) AS days,
+       CAST(sum(avg_temperature) AS DOUBLE) / count(*) AS avg_temp
+FROM daily WHERE data_date >= DATE '2025-01-01' - INTERVAL 1 YEAR
+GROUP BY ALL
+"""

@@ -268,3 +268,135 @@ def country_zone_rollup(staged: DataFrame, locations: DataFrame) -> DataFrame:
         "readings",
         exact_mean("_s", "readings").alias("avg_temperature"),
     )
+
+
+# Reference SQL (DuckDB), for the tests.
+def _daily() -> str:
+    from meteoflux.operators.daily import daily_rows_sql
+
+    return daily_rows_sql()
+
+
+def _staged() -> str:
+    from meteoflux.operators.staging import STAGED_ROWS_CTE
+
+    return f"WITH {STAGED_ROWS_CTE}"
+
+
+# Exact mean of readings in cents, rounded half away from zero, as decimal(6,2).
+EXACT_MEAN_SQL = (
+    "CAST(CAST(sign(sum(CAST(temperature_celsius * 100 AS BIGINT))) * "
+    "((2 * abs(sum(CAST(temperature_celsius * 100 AS BIGINT))) + count(*)) // (2 * count(*))) "
+    "AS DECIMAL(18,0)) * 0.01 AS DECIMAL(6,2))"
+)
+
+# Outer white space (ASCII and Unicode separators) for zone and text normalisation.
+OUTER_WS_SQL = r"'^[\s\p{Z}\x{0B}\x{85}]+|[\s\p{Z}\x{0B}\x{85}]+$'"
+
+MONTHLY_SUMMARY_SQL = _daily() + """
+SELECT location_id, CAST(date_trunc('month', data_date) AS DATE) AS month, count(*) AS days,
+       count(*) FILTER (WHERE data_quality_flag = 'complete') AS complete_days,
+       count(*) FILTER (WHERE data_quality_flag = 'good') AS good_days,
+       count(*) FILTER (WHERE data_quality_flag = 'incomplete') AS incomplete_days,
+       CAST(sum(avg_temperature) AS DOUBLE) / count(*) AS mean_of_daily_means,
+       min(min_temperature) AS month_min, max(max_temperature) AS month_max,
+       sum(total_observations) AS total_observations
+FROM daily GROUP BY 1, 2
+"""
+
+WEEKLY_SUMMARY_SQL = _daily() + """
+SELECT location_id, CAST(date_trunc('week', data_date) AS DATE) AS week_start, count(*) AS days,
+       count(*) FILTER (WHERE data_quality_flag IN ('complete', 'good')) AS quality_days,
+       CAST(sum(avg_temperature) AS DOUBLE) / count(*) AS mean_of_daily_means,
+       min(min_temperature) AS week_min, max(max_temperature) AS week_max,
+       count(*) FILTER (WHERE avg_temperature < 0) AS freezing_days
+FROM daily GROUP BY 1, 2
+"""
+
+HOURLY_PROFILE_SQL = _staged() + f"""
+SELECT location_id, observation_hour, count(*) AS readings, {EXACT_MEAN_SQL} AS mean_temperature,
+       min(temperature_celsius) AS min_temperature, max(temperature_celsius) AS max_temperature
+FROM stg GROUP BY 1, 2
+"""
+
+HOURLY_RESAMPLE_SQL = _staged() + f"""
+SELECT location_id, date_trunc('hour', observation_timestamp) AS hour_start, count(*) AS readings,
+       {EXACT_MEAN_SQL} AS mean_temperature,
+       min(temperature_celsius) AS min_temperature, max(temperature_celsius) AS max_temperature
+FROM stg GROUP BY 1, 2
+"""
+
+TEMPERATURE_HISTOGRAM_SQL = _staged() + """
+SELECT location_id, CAST(floor(temperature_celsius) AS INTEGER) AS bucket, count(*) AS readings
+FROM stg GROUP BY 1, 2
+"""
+
+DAILY_MEDIAN_SQL = _staged() + """
+SELECT location_id, data_date, count(*) AS readings,
+       CAST(quantile_cont(CAST(temperature_celsius AS DOUBLE), 0.5) AS DECIMAL(7,3)) AS median_temperature
+FROM stg GROUP BY 1, 2
+"""
+
+YEAR_OVER_YEAR_SQL = _daily() + """
+SELECT location_id, CAST(month(data_date) AS INTEGER) AS month_of_year,
+       CAST(sum(avg_temperature) FILTER (WHERE year(data_date) = 2023) AS DOUBLE)
+           / count(*) FILTER (WHERE year(data_date) = 2023) AS mean_a,
+       CAST(sum(avg_temperature) FILTER (WHERE year(data_date) = 2024) AS DOUBLE)
+           / count(*) FILTER (WHERE year(data_date) = 2024) AS mean_b,
+       mean_b - mean_a AS change
+FROM daily
+WHERE data_quality_flag IN ('complete', 'good') AND year(data_date) IN (2023, 2024)
+GROUP BY 1, 2
+"""
+
+WEEKDAY_WEEKEND_SQL = _daily() + """
+SELECT location_id, day_type, count(*) AS days,
+       CAST(sum(avg_temperature) AS DOUBLE) / count(*) AS mean_avg,
+       CAST(sum(temperature_range) AS DOUBLE) / count(*) AS mean_range
+FROM daily GROUP BY 1, 2
+"""
+
+CONDITION_MONTHLY_SHARE_SQL = _staged() + """
+, c AS (
+    SELECT location_id, CAST(date_trunc('month', data_date) AS DATE) AS month, weather_condition,
+           count(*) AS readings
+    FROM stg WHERE weather_condition IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT *, readings / sum(readings) OVER (PARTITION BY location_id, month) AS share FROM c
+"""
+
+ANNUAL_RANKING_SQL = _daily() + """
+, a AS (
+    SELECT CAST(year(data_date) AS INTEGER) AS year, location_id, count(*) AS days,
+           CAST(sum(avg_temperature) AS DOUBLE) / count(*) AS annual_mean
+    FROM daily WHERE data_quality_flag IN ('complete', 'good') GROUP BY 1, 2
+    HAVING count(*) >= 180
+)
+SELECT *, CAST(rank() OVER (PARTITION BY year ORDER BY annual_mean DESC) AS INTEGER) AS warm_rank FROM a
+"""
+
+ZONE_DAILY_SQL = _staged() + f"""
+, z AS (
+    SELECT s.*, coalesce(upper(regexp_replace(l.climate_zone, {OUTER_WS_SQL}, '', 'g')), 'UNKNOWN') AS zone
+    FROM stg s LEFT JOIN weather_locations l USING (location_id)
+)
+SELECT zone, data_date, count(DISTINCT location_id) AS locations, count(*) AS readings,
+       min(temperature_celsius) AS min_temperature, max(temperature_celsius) AS max_temperature,
+       {EXACT_MEAN_SQL} AS avg_temperature
+FROM z GROUP BY 1, 2
+"""
+
+COUNTRY_ZONE_ROLLUP_SQL = _staged() + f"""
+, z AS (
+    SELECT s.*, coalesce(upper(regexp_replace(l.climate_zone, {OUTER_WS_SQL}, '', 'g')), 'UNKNOWN') AS zone,
+           coalesce(l.country_code, 'UNKNOWN') AS country_code,
+           CAST(date_trunc('month', s.data_date) AS DATE) AS month
+    FROM stg s LEFT JOIN weather_locations l USING (location_id)
+)
+SELECT 'country_zone' AS level, country_code, zone, month, count(*) AS readings,
+       {EXACT_MEAN_SQL} AS avg_temperature FROM z GROUP BY country_code, zone, month
+UNION ALL
+SELECT 'country', country_code, NULL, month, count(*), {EXACT_MEAN_SQL} FROM z GROUP BY country_code, month
+UNION ALL
+SELECT 'all', NULL, NULL, month, count(*), {EXACT_MEAN_SQL} FROM z GROUP BY month
+"""

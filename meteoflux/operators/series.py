@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from meteoflux.operators.trends import quality_days
 
-BY_LOCATION = Window.partitionBy("location_id").orderBy("data_date")
+def by_location() -> Window:
+    """Each location's rows in date order."""
+    return Window.partitionBy("location_id").orderBy("data_date")
 
 
 def seasonal_anomaly(daily: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def runs_of_days(daily: DataFrame, condition: Column) -> DataFrame:
     """
     hits = daily.where(condition)
     return hits.withColumn(
-        "_run", F.date_sub(F.col("data_date"), F.row_number().over(BY_LOCATION).cast("int"))
+        "_run", F.date_sub(F.col("data_date"), F.row_number().over(by_location()).cast("int"))
     )
 
 
@@ -99,7 +101,7 @@ def heat_wave_episodes(daily: DataFrame, threshold: float = 30.0, min_days: int
 
 def record_highs_lows(daily: DataFrame) -> DataFrame:
     """Days that set a new running record high or low for their location."""
-    before = BY_LOCATION.rowsBetween(Window.unboundedPreceding, -1)
+    before = by_location().rowsBetween(Window.unboundedPreceding, -1)
     with_prev = daily.select(
         "location_id",
         "data_date",
@@ -299,3 +301,106 @@ def changepoint_detection(
         "spread_after",
         "spread_ratio",
     )
+
+
+# Reference SQL (DuckDB), for the tests.
+def _daily() -> str:
+    from meteoflux.operators.daily import daily_rows_sql
+
+    return daily_rows_sql()
+
+
+SEASONAL_ANOMALY_SQL = _daily() + """
+, q AS (SELECT * FROM daily WHERE data_quality_flag IN ('complete', 'good'))
+SELECT location_id, data_date, avg_temperature,
+       CAST(sum(avg_temperature) OVER m AS DOUBLE) / count(*) OVER m AS climatology,
+       CAST(avg_temperature AS DOUBLE) - climatology AS anomaly
+FROM q WINDOW m AS (PARTITION BY location_id, month(data_date))
+"""
+
+DEGREE_DAYS_SQL = _daily() + """
+, d AS (
+    SELECT location_id, data_date,
+           CAST(greatest(18.00 - avg_temperature, 0) AS DECIMAL(6,2)) AS hdd,
+           CAST(greatest(avg_temperature - 18.00, 0) AS DECIMAL(6,2)) AS cdd
+    FROM daily
+)
+SELECT *, CAST(sum(hdd) OVER y AS DECIMAL(12,2)) AS year_hdd, CAST(sum(cdd) OVER y AS DECIMAL(12,2)) AS year_cdd
+FROM d WINDOW y AS (PARTITION BY location_id, year(data_date) ORDER BY data_date
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
+def _runs_sql(condition: str, measure: str, name: str) -> str:
+    return _daily() + f"""
+, h AS (
+    SELECT *, data_date - CAST(row_number() OVER (PARTITION BY location_id ORDER BY data_date) AS INTEGER) AS grp
+    FROM daily WHERE {condition}
+)
+SELECT location_id, min(data_date) AS start_date, max(data_date) AS end_date,
+       CAST(count(*) AS INTEGER) AS days, {measure} AS {name}
+FROM h GROUP BY location_id, grp HAVING count(*) >= 3
+"""
+
+
+FREEZING_STREAKS_SQL = _runs_sql("avg_temperature < 0", "min(avg_temperature)", "coldest_avg")
+HEAT_WAVES_SQL = _runs_sql("max_temperature >= 30", "max(max_temperature)", "peak_max")
+
+RECORD_DAYS_SQL = _daily() + """
+, p AS (
+    SELECT location_id, data_date, max_temperature, min_temperature,
+           max(max_temperature) OVER b AS previous_high, min(min_temperature) OVER b AS previous_low
+    FROM daily
+    WINDOW b AS (PARTITION BY location_id ORDER BY data_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT location_id, data_date,
+       coalesce(max_temperature > previous_high, false) AS record_high,
+       coalesce(min_temperature < previous_low, false) AS record_low,
+       max_temperature, min_temperature, previous_high, previous_low
+FROM p WHERE record_high OR record_low
+"""
+
+HOTTEST_DAYS_SQL = _daily() + """
+SELECT * FROM (
+    SELECT location_id,
+           CAST(row_number() OVER (PARTITION BY location_id ORDER BY max_temperature DESC, data_date DESC)
+                AS INTEGER) AS rank,
+           data_date, max_temperature, avg_temperature
+    FROM daily
+) WHERE rank <= 10
+"""
+
+FROST_DATES_SQL = _daily() + """
+SELECT location_id, CAST(year(data_date) AS INTEGER) AS year,
+       max(data_date) FILTER (WHERE min_temperature < 0 AND month(data_date) < 7) AS last_spring_frost,
+       min(data_date) FILTER (WHERE min_temperature < 0 AND month(data_date) >= 7) AS first_autumn_frost,
+       count(*) FILTER (WHERE min_temperature < 0) AS frost_days
+FROM daily GROUP BY 1, 2
+"""
+
+SMOOTHED_MEANS_SQL = _daily().replace("WITH ", "WITH RECURSIVE ", 1) + """
+, q AS (
+    SELECT location_id, data_date, avg_temperature,
+           row_number() OVER (PARTITION BY location_id ORDER BY data_date) AS rn
+    FROM daily WHERE data_quality_flag IN ('complete', 'good')
+), r AS (
+    SELECT location_id, rn, data_date, avg_temperature, CAST(avg_temperature AS DOUBLE) AS smoothed
+    FROM q WHERE rn = 1
+    UNION ALL
+    SELECT q.location_id, q.rn, q.data_date, q.avg_temperature,
+           0.3 * CAST(q.avg_temperature AS DOUBLE) + 0.7 * r.smoothed
+    FROM r JOIN q ON q.location_id = r.location_id AND q.rn = r.rn + 1
+)
+SELECT location_id, data_date, avg_temperature, smoothed FROM r
+"""
+
+LINEAR_TREND_SQL = _daily() + """
+, q AS (
+    SELECT location_id, CAST(data_date - DATE '2023-01-01' AS DOUBLE) AS x,
+           CAST(avg_temperature AS DOUBLE) AS y
+    FROM daily WHERE data_quality_flag IN ('complete', 'good')
+)
+SELECT location_id, count(*) AS days, regr_slope(y, x) * 365.25 AS slope_per_year,
+       regr_intercept(y, x) AS intercept
+FROM q GROUP BY location_id HAVING var_pop(x) > 0
+"""

@@ -271,3 +271,45 @@ def climate_clusters(daily: DataFrame, k: int = 6, seed: int = 7, max_rounds: in
         if moved == 0:
             break
     return result.select("location_id", "cluster", "distance")
+
+
+# Reference SQL (DuckDB), for the tests: brute force over all location pairs.
+def _daily() -> str:
+    from meteoflux.operators.daily import daily_rows_sql
+
+    return daily_rows_sql()
+
+
+NEIGHBOR_DEVIATION_SQL = _daily() + """
+, p AS (
+    SELECT a.location_id, b.location_id AS neighbor_id
+    FROM weather_locations a JOIN weather_locations b ON a.location_id <> b.location_id
+    WHERE 2 * 6371.0 * asin(sqrt(least(1.0,
+              pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+              + cos(radians(a.latitude)) * cos(radians(b.latitude))
+                * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) <= 150
+      AND a.latitude BETWEEN -90 AND 90 AND b.latitude BETWEEN -90 AND 90
+      AND a.longitude BETWEEN -180 AND 180 AND b.longitude BETWEEN -180 AND 180
+), n AS (
+    SELECT p.location_id, d.data_date, count(*) AS neighbor_count,
+           CAST(sum(d.avg_temperature) AS DOUBLE) / count(*) AS neighbor_mean
+    FROM p JOIN daily d ON d.location_id = p.neighbor_id GROUP BY 1, 2
+)
+SELECT n.location_id, n.data_date, neighbor_count, neighbor_mean,
+       CAST(d.avg_temperature AS DOUBLE) - neighbor_mean AS deviation
+FROM n JOIN daily d USING (location_id, data_date)
+"""
+
+ZONE_PAIR_CORRELATION_SQL = _daily() + """
+, z AS (
+    SELECT location_id, upper(regexp_replace(climate_zone, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS zone
+    FROM weather_locations WHERE climate_zone IS NOT NULL
+), q AS (
+    SELECT d.location_id, d.data_date, CAST(d.avg_temperature * 100 AS DOUBLE) AS c, z.zone
+    FROM daily d JOIN z USING (location_id) WHERE data_quality_flag IN ('complete', 'good')
+)
+SELECT a.location_id AS location_a, b.location_id AS location_b, a.zone, count(*) AS common_days,
+       CASE WHEN var_pop(a.c) > 0 AND var_pop(b.c) > 0 THEN corr(a.c, b.c) END AS correlation
+FROM q a JOIN q b ON a.zone = b.zone AND a.data_date = b.data_date AND a.location_id < b.location_id
+GROUP BY 1, 2, 3 HAVING count(*) >= 30
+"""

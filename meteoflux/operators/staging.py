@@ -115,3 +115,64 @@ __all__ = [
     "stage_observations",
     "stage_regional_limits",
 ]
+
+
+# Reference SQL (DuckDB) over the raw table, used by the tests to check the operators above.
+# Doubles are rounded to decimal through their shortest text form, as Spark's cast does.
+STAGED_ROWS_CTE = """
+stg AS (
+    SELECT id, location_id,
+           observation_date AS observation_timestamp,
+           CAST(CAST(temperature AS VARCHAR) AS DECIMAL(5,2)) AS temperature_celsius,
+           trim(condition, ' ') AS weather_condition,
+           fetch_date AS data_date,
+           created_at AS record_created_at,
+           CAST(hour(observation_date) AS INTEGER) AS observation_hour,
+           CAST(dayofweek(fetch_date) AS INTEGER) AS day_of_week,
+           CASE WHEN temperature < 0 THEN 'freezing'
+                WHEN temperature <= 10 THEN 'cold'
+                WHEN temperature <= 20 THEN 'mild'
+                WHEN temperature <= 30 THEN 'warm'
+                ELSE 'hot' END AS temperature_category
+    FROM historical_weather_data
+    WHERE temperature IS NOT NULL AND observation_date IS NOT NULL AND fetch_date IS NOT NULL
+      AND NOT isnan(temperature) AND temperature BETWEEN -40 AND 50
+)"""
+
+STAGED_ROWS_SQL = f"WITH {STAGED_ROWS_CTE} SELECT * FROM stg"
+
+QUARANTINED_ROWS_SQL = """
+SELECT *, CASE WHEN temperature IS NULL THEN 'null_temperature'
+               WHEN observation_date IS NULL THEN 'null_observation_date'
+               WHEN fetch_date IS NULL THEN 'null_fetch_date'
+               ELSE 'out_of_range' END AS reason
+FROM historical_weather_data
+WHERE temperature IS NULL OR observation_date IS NULL OR fetch_date IS NULL
+   OR isnan(temperature) OR temperature < -40 OR temperature > 50
+"""
+
+REGIONALLY_STAGED_ROWS_SQL = """
+WITH lim AS (
+    SELECT l.location_id, z.zone_code, z.min_temp, z.max_temp
+    FROM weather_locations l
+    LEFT JOIN climate_zone_limits z
+      ON z.zone_code = upper(regexp_replace(l.climate_zone, '^\\s+|\\s+$', '', 'g'))
+)
+SELECT r.id, r.location_id,
+       r.observation_date AS observation_timestamp,
+       CAST(CAST(r.temperature AS VARCHAR) AS DECIMAL(5,2)) AS temperature_celsius,
+       trim(r.condition, ' ') AS weather_condition,
+       r.fetch_date AS data_date,
+       r.created_at AS record_created_at,
+       CAST(hour(r.observation_date) AS INTEGER) AS observation_hour,
+       CAST(dayofweek(r.fetch_date) AS INTEGER) AS day_of_week,
+       CASE WHEN r.temperature < 0 THEN 'freezing' WHEN r.temperature <= 10 THEN 'cold'
+            WHEN r.temperature <= 20 THEN 'mild' WHEN r.temperature <= 30 THEN 'warm'
+            ELSE 'hot' END AS temperature_category,
+       lim.zone_code
+FROM historical_weather_data r
+LEFT JOIN lim ON lim.location_id = r.location_id
+WHERE r.temperature IS NOT NULL AND r.observation_date IS NOT NULL AND r.fetch_date IS NOT NULL
+  AND NOT isnan(r.temperature)
+  AND r.temperature BETWEEN coalesce(lim.min_temp, -40) AND coalesce(lim.max_temp, 50)
+"""

@@ -54,3 +54,12 @@ def archive_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
         F.coalesce("archived_rows", zero).alias("archived_rows"),
         F.coalesce("live_rows", zero).alias("live_rows"),
     )
+
+
+# Reference SQL (DuckDB) for the tests, with the job's default cutoff 2024-01-01.
+ARCHIVE_COUNTS_SQL = """
+SELECT location_id,
+       count(*) FILTER (WHERE fetch_date < DATE '2024-01-01') AS archived_rows,
+       count(*) FILTER (WHERE fetch_date IS NULL OR fetch_date >= DATE '2024-01-01') AS live_rows
+FROM historical_weather_data GROUP BY location_id
+"""

@@ -52,3 +52,7 @@ def ingest_raw_observations(
 def read_raw_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The partitioned raw table with the declared schema and column order."""
     return spark.read.schema(RAW_SCHEMA).parquet(table_path).select(*RAW_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the tests: a load returns exactly the input rows.
+RAW_ROWS_SQL = "SELECT * FROM historical_weather_data"
