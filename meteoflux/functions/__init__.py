@@ -3,8 +3,8 @@
 from meteoflux.functions.exact import (
     cents,
     exact_mean,
-    exact_stddev,
     from_cents,
+    with_exact_stddev,
 )
 from meteoflux.functions.labels import (
     completeness_flag,
@@ -23,7 +23,6 @@ __all__ = [
     "daily_assessment",
     "day_type",
     "exact_mean",
-    "exact_stddev",
     "from_cents",
     "normalize_text",
     "strip_spaces",
@@ -31,5 +30,6 @@ __all__ = [
     "temperature_category",
     "trend_label",
     "vs_recent_label",
+    "with_exact_stddev",
     "zone_key",
 ]

@@ -8,7 +8,7 @@ friendly) and the rounding is done once, half away from zero.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -47,21 +47,40 @@ def exact_mean(sum_cents: Column | str, n: Column | str, precision: int = 6) ->
     return F.when(c > 0, from_cents(rounded_quotient(s, F.greatest(c, F.lit(1))), precision))
 
 
-def exact_stddev(
-    sum_cents: Column | str, sum_sq_cents: Column | str, n: Column | str, precision: int = 6
-) -> Column:
-    """Sample standard deviation rounded half away from zero to two places; NULL below two rows.
+def variance_floor4(sum_cents: Column | str, sum_sq_cents: Column | str, n: Column | str) -> Column:
+    """floor(4 * sample variance in cents^2), exact, for n > 1 (0 otherwise).
 
-    With s = sum of cents, q = sum of squared cents, the variance in cents^2 is
-    (n q - s^2) / (n (n - 1)). x = floor(4 variance) is exact integer arithmetic on decimal(38,0);
-    the rounded deviation in cents is then (isqrt(x) + 1) div 2.
+    With s = sum of cents and q = sum of squared cents the variance is
+    (n q - s^2) / (n (n - 1)); decimal(38,0) holds the products for any realistic n.
     """
     s = _col(sum_cents).cast("decimal(38,0)")
     q = _col(sum_sq_cents).cast("decimal(38,0)")
     c = _col(n).cast("decimal(38,0)")
     den = F.greatest(c * (c - 1), F.lit(1).cast("decimal(38,0)"))
-    x = floor_div(F.lit(4).cast("decimal(38,0)") * (c * q - s * s), den)
+    return floor_div(F.lit(4).cast("decimal(38,0)") * (c * q - s * s), den)
+
+
+def isqrt(x: Column) -> Column:
+    """Exact integer square root of a non-negative long below 2^52 (one correction step)."""
     r = F.floor(F.sqrt(x.cast("double"))).cast("long")
-    r = F.when(r * r > x, r - 1).when((r + 1) * (r + 1) <= x, r + 1).otherwise(r)
-    sd_cents = floor_div(r + 1, F.lit(2))
-    return F.when(_col(n) > 1, from_cents(sd_cents, precision))
+    return F.when(r * r > x, r - 1).when((r + 1) * (r + 1) <= x, r + 1).otherwise(r)
+
+
+def with_exact_stddev(
+    df: DataFrame, sum_cents: str, sum_sq_cents: str, n: str, out: str, precision: int = 6
+) -> DataFrame:
+    """Add `out`: the sample standard deviation rounded half away from zero to two places.
+
+    The rounded deviation in cents is (isqrt(floor(4 variance)) + 1) div 2. The steps are
+    separate projections so that each intermediate is computed once per row.
+    """
+    x4, root = f"_{out}_x4", f"_{out}_r"
+    return (
+        df.withColumn(x4, variance_floor4(sum_cents, sum_sq_cents, n))
+        .withColumn(root, isqrt(F.col(x4)))
+        .withColumn(
+            out,
+            F.when(F.col(n) > 1, from_cents(floor_div(F.col(root) + 1, F.lit(2).cast("long")), precision)),
+        )
+        .drop(x4, root)
+    )

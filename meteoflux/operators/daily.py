@@ -20,8 +20,8 @@ from meteoflux.functions import (
     daily_assessment,
     day_type,
     exact_mean,
-    exact_stddev,
     sunday_zero_weekday,
+    with_exact_stddev,
 )
 from meteoflux.schemas import DAILY_COLUMNS
 
@@ -54,29 +54,39 @@ def daily_aggregates(temp: str = "temperature_celsius") -> list[Column]:
 
 
 def finish_daily(agg: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Turn the named aggregates into the daily mart's columns and labels."""
-    avg = exact_mean("s", "n")
-    hours = F.bit_count("hours").cast("long")
-    dow = sunday_zero_weekday("data_date")
-    return agg.select(
+    """Turn the named aggregates into the daily mart's columns and labels.
+
+    Mean, deviation and hour count are computed in their own projections and the labels read
+    those columns, so no exact-arithmetic expression is evaluated twice per row.
+    """
+    stats = with_exact_stddev(
+        agg.withColumn("avg_temperature", exact_mean("s", "n"))
+        .withColumn("unique_hours_observed", F.bit_count("hours").cast("long"))
+        .withColumn("day_of_week", sunday_zero_weekday("data_date")),
+        "s",
+        "q",
+        "n",
+        "temperature_std_dev",
+    )
+    return stats.select(
         *keys,
         "data_date",
         "min_temperature",
         "max_temperature",
-        avg.alias("avg_temperature"),
+        "avg_temperature",
         (F.col("max_temperature") - F.col("min_temperature"))
         .cast("decimal(6,2)")
         .alias("temperature_range"),
-        exact_stddev("s", "q", "n").alias("temperature_std_dev"),
+        "temperature_std_dev",
         F.col("n").alias("total_observations"),
-        hours.alias("unique_hours_observed"),
+        "unique_hours_observed",
         "predominant_condition",
         "condition_changes",
         *[f"{cat}_hours" for cat in CATEGORIES],
-        dow.alias("day_of_week"),
-        day_type(dow).alias("day_type"),
-        daily_assessment(avg).alias("daily_temperature_assessment"),
-        completeness_flag(hours).alias("data_quality_flag"),
+        "day_of_week",
+        day_type("day_of_week").alias("day_type"),
+        daily_assessment("avg_temperature").alias("daily_temperature_assessment"),
+        completeness_flag("unique_hours_observed").alias("data_quality_flag"),
     )
 
 
