@@ -119,3 +119,19 @@ DEFAULT_MAX_TEMP = 50.0
 DEFAULT_MIN_DAILY_MEAN = -30.0
 DEFAULT_MAX_DAILY_MEAN = 45.0
 DEFAULT_MAX_DAILY_RANGE = 40.0
+
+DAILY_DDL = (
+    "location_id bigint, data_date date, min_temperature decimal(5,2), max_temperature decimal(5,2), "
+    "avg_temperature decimal(6,2), temperature_range decimal(6,2), temperature_std_dev decimal(6,2), "
+    "total_observations bigint, unique_hours_observed bigint, predominant_condition string, "
+    "condition_changes bigint, freezing_hours bigint, cold_hours bigint, mild_hours bigint, "
+    "warm_hours bigint, hot_hours bigint, day_of_week int, day_type string, "
+    "daily_temperature_assessment string, data_quality_flag string"
+)
+
+TREND_DDL = (
+    "location_id bigint, data_date date, avg_temperature decimal(6,2), min_temperature decimal(5,2), "
+    "max_temperature decimal(5,2), predominant_condition string, rolling_avg_7day decimal(6,2), "
+    "rolling_min_7day decimal(6,2), rolling_max_7day decimal(6,2), temp_change_daily decimal(6,2), "
+    "temp_change_weekly decimal(6,2), daily_trend string, trend_vs_recent_average string"
+)

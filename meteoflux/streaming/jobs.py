@@ -24,8 +24,10 @@ from meteoflux.operators.rollups import hour_start
 from meteoflux.operators.staging import quarantine_rejected_rows, stage_observations
 from meteoflux.operators.trends import daily_trends
 from meteoflux.plans.incremental import upsert_days
-from meteoflux.schemas import DAILY_COLUMNS, RAW_SCHEMA, TREND_COLUMNS
-from meteoflux.sources.merge import merge_partitions
+from pyspark.sql import types as T
+
+from meteoflux.schemas import DAILY_COLUMNS, DAILY_DDL, RAW_SCHEMA, TREND_COLUMNS, TREND_DDL
+from meteoflux.sources.merge import merge_partitions, read_or_empty
 
 TREND_BUCKETS = 64
 
@@ -181,6 +183,12 @@ def stream_restart_from_checkpoint(
 # Upsert sinks ---------------------------------------------------------------------------------
 
 
+def _read_sink(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """An upsert sink with its declared columns; empty when no batch produced a row yet."""
+    schema = T.StructType.fromDDL(ddl)
+    return read_or_empty(spark, path, schema).select(*schema.fieldNames())
+
+
 def _land_batch(batch: DataFrame, root: str, batch_id: int) -> None:
     """Keep a micro-batch's raw rows under its batch id (replay overwrites the same folder)."""
     batch.write.mode("overwrite").parquet(f"{root}/landed/batch={batch_id}")
@@ -213,7 +221,7 @@ def stream_daily_summary(
         _daily_upsert(spark, root, batch, batch_id)
 
     _run(raw_stream(spark, landing, files_per_trigger).writeStream.foreachBatch(per_batch), f"{root}/_checkpoints/daily")
-    return spark.read.parquet(f"{root}/daily_weather_summary").select(*DAILY_COLUMNS)
+    return _read_sink(spark, f"{root}/daily_weather_summary", DAILY_DDL).select(*DAILY_COLUMNS)
 
 
 def stream_trends_refresh(
@@ -234,7 +242,7 @@ def stream_trends_refresh(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         affected = _daily_upsert(spark, root, batch, batch_id)
         locations = affected.select("location_id").distinct()
-        mart = spark.read.parquet(f"{root}/daily_weather_summary").select(*DAILY_COLUMNS)
+        mart = _read_sink(spark, f"{root}/daily_weather_summary", DAILY_DDL).select(*DAILY_COLUMNS)
         fresh = daily_trends(mart.join(locations, "location_id", "left_semi"), as_of)
         # Every stored row of a changed location is replaced by its fresh rows.
         merge_partitions(
@@ -242,7 +250,7 @@ def stream_trends_refresh(
         )
 
     _run(raw_stream(spark, landing, files_per_trigger).writeStream.foreachBatch(per_batch), f"{root}/_checkpoints/trends")
-    return spark.read.parquet(trends_path).select(*TREND_COLUMNS)
+    return _read_sink(spark, trends_path, TREND_DDL).select(*TREND_COLUMNS)
 
 
 def stream_freshness_monitor(
@@ -270,8 +278,11 @@ def stream_freshness_monitor(
         merge_partitions(spark, rows, path, ["location_id", "fetch_date"], "fetch_date")
 
     _run(counts.writeStream.outputMode("update").foreachBatch(per_batch), f"{root}/_checkpoints/freshness")
-    return spark.read.parquet(path).select(
-        "location_id", "fetch_date", "data_count", "min_obs", "max_obs", "status"
+    return _read_sink(
+        spark,
+        path,
+        "location_id bigint, fetch_date date, data_count bigint, min_obs timestamp_ntz, "
+        "max_obs timestamp_ntz, status string",
     )
 
 
@@ -319,7 +330,12 @@ def stream_latest_reading(
         merge_partitions(spark, rows, path, ["location_id"], "_bucket")
 
     _run(latest.writeStream.outputMode("update").foreachBatch(per_batch), f"{root}/_checkpoints/latest")
-    return spark.read.parquet(path).select("location_id", *fields)
+    return _read_sink(
+        spark,
+        path,
+        "location_id bigint, observation_timestamp timestamp_ntz, temperature_celsius decimal(5,2), "
+        "weather_condition string, temperature_category string, id bigint, data_date date",
+    )
 
 
 def stream_hourly_resample(
@@ -353,6 +369,9 @@ def stream_hourly_resample(
         merge_partitions(spark, rows, path, ["location_id", "hour_start"], "_day")
 
     _run(hourly.writeStream.outputMode("update").foreachBatch(per_batch), f"{root}/_checkpoints/hourly")
-    return spark.read.parquet(path).select(
-        "location_id", "hour_start", "readings", "mean_temperature", "min_temperature", "max_temperature"
+    return _read_sink(
+        spark,
+        path,
+        "location_id bigint, hour_start timestamp_ntz, readings bigint, mean_temperature decimal(6,2), "
+        "min_temperature decimal(5,2), max_temperature decimal(5,2)",
     )
