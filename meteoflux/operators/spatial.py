@@ -225,7 +225,10 @@ def climate_clusters(daily: DataFrame, k: int = 6, seed: int = 7, max_rounds: in
 
     profiles = monthly_profiles(daily)
     distinct_profiles = profiles.select("profile").distinct().count()
-    k_eff = max(1, min(k, distinct_profiles))
+    if distinct_profiles == 0:
+        # No location has all twelve months: there is nothing to cluster.
+        return daily.sparkSession.createDataFrame([], "location_id bigint, cluster int, distance double")
+    k_eff = min(k, distinct_profiles)
     if k_eff == 1:
         assigned = profiles.select("location_id", "profile", F.lit(0).alias("cluster"))
     else:

@@ -34,12 +34,12 @@ def read_zone_limits(spark: SparkSession, path: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by spark.checkpoint.dir.
+    """The cluster-wide folder named by spark.checkpoint.dir (or the context's checkpoint dir).
 
     Tables written by the jobs and checkpoints live below it, so that every executor sees them
     and a lost executor never takes written state with it.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

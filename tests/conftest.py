@@ -20,11 +20,11 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     # Tables and checkpoints go below spark.checkpoint.dir; a local test session may lack it.
-    shared = session.conf.get("spark.checkpoint.dir", None)
+    shared = session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()
     if not shared:
         shared = tempfile.mkdtemp(prefix="meteoflux-tests-")
-        session.conf.set("spark.checkpoint.dir", shared)
-    session.sparkContext.setCheckpointDir(shared)
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(shared)
     yield session
 
 
