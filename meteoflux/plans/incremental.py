@@ -60,10 +60,13 @@ def record_watermark(spark: SparkSession, state_root: str, watermark: dt.datetim
 def upsert_days(spark: SparkSession, all_raw: DataFrame, affected: DataFrame, mart_path: str) -> None:
     """Recompute the (location_id, data_date) days in `affected` from `all_raw` and upsert them.
 
-    Only the affected days' raw rows are aggregated (a semi-join; when the raw table is
-    partitioned by fetch_date this also prunes the scan to the affected dates).
+    Only the affected days' raw rows are aggregated: the affected dates prune the scan (when the
+    raw table is partitioned by fetch_date) and a semi-join keeps the affected locations.
     """
-    affected_raw = all_raw.join(
+    # The affected fetch dates are bounded by the calendar; as literals they prune a raw table
+    # partitioned by fetch_date to those folders before the semi-join picks the locations.
+    dates = [r[0] for r in affected.select("data_date").distinct().collect()]
+    affected_raw = all_raw.where(F.col("fetch_date").isin(dates)).join(
         affected.withColumnRenamed("data_date", "fetch_date"), ["location_id", "fetch_date"], "left_semi"
     )
     recomputed = daily_summary(stage_observations(affected_raw)).select(*DAILY_COLUMNS)

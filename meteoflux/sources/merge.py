@@ -10,6 +10,7 @@ the inputs, so replaying the same upsert after a failure writes the same partiti
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteoflux.sources.tables import new_run_dir
@@ -45,11 +46,13 @@ def merge_partitions(
     """Replace rows of `path` whose keys appear in `updates` (which must carry partition_col)."""
     columns = updates.columns
     schema = updates.schema
-    touched = updates.select(partition_col).distinct()
+    # The touched partition values (dates or hash buckets) are few; filtering on them as
+    # literals prunes the read to those partition folders.
+    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
     carried = (
         read_or_empty(spark, path, schema)
         .select(*columns)
-        .join(touched, partition_col, "left_semi")
+        .where(F.col(partition_col).isin(touched))
         .join(updates.select(*keys), keys, "left_anti")
     )
     staging = new_run_dir(spark, "merge-staging")

@@ -190,8 +190,24 @@ def _read_sink(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 
 def _land_batch(batch: DataFrame, root: str, batch_id: int) -> None:
-    """Keep a micro-batch's raw rows under its batch id (replay overwrites the same folder)."""
-    batch.write.mode("overwrite").parquet(f"{root}/landed/batch={batch_id}")
+    """Keep a micro-batch's raw rows, partitioned by fetch date and then by batch id.
+
+    Dynamic partition overwrite replaces exactly the (fetch_date, landed_batch) folders of this
+    batch, so a replayed batch rewrites its own rows and nothing else; the fetch-date level lets
+    later recomputations read only the dates they need.
+    """
+    (
+        batch.withColumn("landed_batch", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("fetch_date", "landed_batch")
+        .parquet(f"{root}/landed")
+    )
+
+
+def _read_landed(spark: SparkSession, root: str) -> DataFrame:
+    schema = T.StructType([*RAW_SCHEMA.fields, T.StructField("landed_batch", T.LongType())])
+    return spark.read.schema(schema).parquet(f"{root}/landed")
 
 
 def trend_bucket(col: str = "location_id") -> Column:
@@ -201,14 +217,14 @@ def trend_bucket(col: str = "location_id") -> Column:
 def _daily_upsert(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> DataFrame:
     """Land the batch and upsert its location days into the daily mart; returns affected keys."""
     _land_batch(batch, root, batch_id)
-    landed = spark.read.schema(RAW_SCHEMA).parquet(f"{root}/landed/batch={batch_id}")
+    all_raw = _read_landed(spark, root)
     affected = (
-        landed.where(F.col("fetch_date").isNotNull())
+        all_raw.where(F.col("landed_batch") == batch_id)
+        .where(F.col("fetch_date").isNotNull())
         .select("location_id", F.col("fetch_date").alias("data_date"))
         .distinct()
     )
-    all_raw = spark.read.schema(RAW_SCHEMA).parquet(f"{root}/landed").select(*RAW_SCHEMA.fieldNames())
-    upsert_days(spark, all_raw, affected, f"{root}/daily_weather_summary")
+    upsert_days(spark, all_raw.drop("landed_batch"), affected, f"{root}/daily_weather_summary")
     return affected
 
 
