@@ -17,27 +17,56 @@ from meteoflux.operators.staging import in_range, required_present
 from meteoflux.schemas import DEFAULT_MAX_TEMP, DEFAULT_MIN_TEMP, RAW_COLUMNS, STAGED_COLUMNS
 
 
+def minute_start(ts: str) -> Column:
+    """Timestamp truncated to the minute on the wall clock."""
+    t = F.col(ts)
+    return F.make_timestamp_ntz(
+        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.lit(0)
+    )
+
+
 def condition_transitions(staged: DataFrame) -> DataFrame:
     """Changes of condition between consecutive readings of each location day.
 
-    The window and the aggregation share the (location_id, data_date) partitioning, so the plan
-    has a single exchange; a day is bounded by the calendar.
+    Ordering a whole location day in one window would put all readings of a dense location's
+    day into one task. Instead the readings are ordered within minute buckets (a window over
+    (location, day, minute)), each bucket reports its row count, its inner transitions, its
+    first and last condition and its set of conditions, and a second window over the buckets
+    of a day (at most one per minute present) counts the changes across bucket boundaries.
+    Readings are ordered by observation time, ties by condition text, in both steps.
     """
-    rows = staged.where(F.col("weather_condition").isNotNull())
-    w = Window.partitionBy("location_id", "data_date").orderBy(
-        "observation_timestamp", "weather_condition"
-    )
-    prev = F.lag("weather_condition").over(w)
-    changed = rows.select(
+    rows = staged.where(F.col("weather_condition").isNotNull()).select(
         "location_id",
         "data_date",
+        "observation_timestamp",
         "weather_condition",
-        (prev.isNotNull() & (prev != F.col("weather_condition"))).alias("_changed"),
+        minute_start("observation_timestamp").alias("_bucket"),
+    )
+    inner = Window.partitionBy("location_id", "data_date", "_bucket").orderBy(
+        "observation_timestamp", "weather_condition"
+    )
+    prev = F.lag("weather_condition").over(inner)
+    order = F.struct("observation_timestamp", "weather_condition")
+    buckets = (
+        rows.select("*", (prev.isNotNull() & (prev != F.col("weather_condition"))).alias("_changed"))
+        .groupBy("location_id", "data_date", "_bucket")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.count_if("_changed").alias("_inner"),
+            F.min_by("weather_condition", order).alias("_first"),
+            F.max_by("weather_condition", order).alias("_last"),
+            F.collect_set("weather_condition").alias("_set"),
+        )
+    )
+    across = Window.partitionBy("location_id", "data_date").orderBy("_bucket")
+    before = F.lag("_last").over(across)
+    stitched = buckets.select(
+        "*", (before.isNotNull() & (before != F.col("_first"))).alias("_boundary")
     )
-    return changed.groupBy("location_id", "data_date").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.count_if("_changed").alias("transitions"),
-        F.size(F.collect_set("weather_condition")).cast("long").alias("distinct_conditions"),
+    return stitched.groupBy("location_id", "data_date").agg(
+        F.sum("_n").alias("readings"),
+        (F.sum("_inner") + F.count_if("_boundary")).alias("transitions"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("_set")))).cast("long").alias("distinct_conditions"),
     )
 
 

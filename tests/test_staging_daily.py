@@ -142,3 +142,22 @@ def test_mode_ties_go_to_lowest_binary_text(spark):
     r = daily_summary(stage_observations(raw_rows(spark, rows))).first()
     assert r.predominant_condition == "Banana"
     assert r.condition_changes == 2
+
+
+def test_transitions_across_minute_buckets_and_ties(spark):
+    from meteoflux.operators.readings import condition_transitions
+
+    rows = [
+        (1, "2024-01-07 00:00:10", 1.0, "A", "2024-01-07"),
+        (2, "2024-01-07 00:00:50", 1.0, "B", "2024-01-07"),
+        (3, "2024-01-07 00:01:05", 1.0, "B", "2024-01-07"),
+        (4, "2024-01-07 00:01:30", 1.0, "A", "2024-01-07"),
+        (5, "2024-01-07 00:03:00", 1.0, "A", "2024-01-07"),
+        # Two readings at the same instant are ordered by text: ... A, then C before D.
+        (6, "2024-01-07 00:05:00", 1.0, "D", "2024-01-07"),
+        (7, "2024-01-07 00:05:00", 1.0, "C", "2024-01-07"),
+        (8, "2024-01-07 00:05:00", 1.0, None, "2024-01-07"),
+    ]
+    r = condition_transitions(stage_observations(raw_rows(spark, rows))).first()
+    # A->B, B->B, B->A, A->A, A->C, C->D: four changes.
+    assert (r.readings, r.transitions, r.distinct_conditions) == (7, 4, 4)
