@@ -120,7 +120,8 @@ def stream_hourly_windows_watermark(
 
     A window is emitted once the watermark (latest observation time seen minus `lateness`)
     passes its end, and its state is then freed, so the state stays bounded by the open
-    windows. Readings for an already closed window are dropped as too late.
+    windows. A reading older than the watermark of the previous micro-batch is dropped as too
+    late; windows still open when the input ends are not emitted.
     """
     staged = stage_observations(raw_stream(spark, landing, files_per_trigger))
     windows = (
