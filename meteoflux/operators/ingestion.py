@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoflux.functions.text import OUTER_WS
+from meteoflux.operators.joins import join_small
 from meteoflux.operators.quality import implausible
 from meteoflux.operators.staging import in_range, location_limits, required_present
 from meteoflux.schemas import (
@@ -187,7 +188,7 @@ def regional_plausibility(daily: DataFrame, locations: DataFrame, zone_limits: D
         .when(F.abs(tmax - tmin) > rng, "range_too_wide")
     )
     return (
-        daily.join(limits, "location_id", "left")
+        join_small(daily, limits, "location_id", "left")
         .where(implausible(lo, hi, rng))
         .select(
             "location_id", "data_date", "avg_temperature", "min_temperature", "max_temperature", "zone_code",

@@ -214,8 +214,14 @@ def location_zones(locations: DataFrame) -> DataFrame:
 
 
 def with_zone(per_location: DataFrame, locations: DataFrame) -> DataFrame:
-    """Attach zone ('UNKNOWN' when null or unregistered) and country ('UNKNOWN' when unregistered)."""
-    return per_location.join(location_zones(locations), "location_id", "left").select(
+    """Attach zone ('UNKNOWN' when null or unregistered) and country ('UNKNOWN' when unregistered).
+
+    The inputs are already aggregated per location; the register side is broadcast below a
+    checked row bound.
+    """
+    from meteoflux.operators.joins import join_small
+
+    return join_small(per_location, location_zones(locations), "location_id", "left").select(
         "*",
         F.coalesce(F.col("_zone"), F.lit("UNKNOWN")).alias("zone"),
         F.coalesce(F.col("_country"), F.lit("UNKNOWN")).alias("country_code"),

@@ -97,14 +97,16 @@ def stage_regional_limits(
 ) -> DataFrame:
     """Staging with each location's climate-zone reading limits instead of one global range.
 
-    The register has one row per location; it is joined to the raw rows on location_id. The
-    register grows with the number of locations, so the join is left to the planner (broadcast
-    when the register is small, shuffle otherwise) rather than forced.
+    The register has one row per location and grows with the number of locations, so its
+    limits are broadcast only below a checked row bound (meteoflux.operators.joins); beyond it
+    the join shuffles and adaptive execution splits a dominant location's rows.
     """
+    from meteoflux.operators.joins import join_small
+
     limits = location_limits(locations, zone_limits)
     lo = F.coalesce(F.col("min_temp"), F.lit(default_min))
     hi = F.coalesce(F.col("max_temp"), F.lit(default_max))
-    joined = raw.where(required_present()).join(limits, "location_id", "left")
+    joined = join_small(raw.where(required_present()), limits, "location_id", "left")
     return joined.where(in_range(lo, hi)).select(*staged_projection(), F.col("zone_code"))
 
 

@@ -33,3 +33,12 @@ def test_freshness_reads_only_the_expected_batch(spark):
     base = data_dir("sf0.001")
     plan = plan_of(check_freshness(jobs.raw_table(spark, base), jobs.locations_table(spark, base), "2024-06-02"))
     assert "EqualTo(fetch_date,2024-06-01)" in plan
+
+
+def test_broadcast_only_below_the_row_bound(spark):
+    from meteoflux.operators.joins import bounded_broadcast
+
+    small = spark.range(5).withColumnRenamed("id", "k")
+    hinted = bounded_broadcast(small, max_rows=5)._jdf.queryExecution().analyzed().toString()
+    plain = bounded_broadcast(small, max_rows=4)._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()
