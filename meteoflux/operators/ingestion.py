@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoflux.functions.text import OUTER_WS
-from meteoflux.operators.joins import join_small
+from meteoflux.operators.joins import bounded_broadcast, join_small
 from meteoflux.operators.quality import implausible
 from meteoflux.operators.staging import in_range, location_limits, required_present
 from meteoflux.schemas import (
@@ -86,11 +86,11 @@ def location_register_checks(locations: DataFrame, zone_limits: DataFrame) -> Da
     null_zone = locations.where(F.col("climate_zone").isNull()).select(
         "location_id", F.lit("null_zone").alias("problem")
     )
-    # The zone table is a fixed reference table with one row per climate zone.
+    # One row per climate zone: broadcast after the row-bound check.
     unknown_zone = (
         locations.where(F.col("climate_zone").isNotNull())
         .join(
-            F.broadcast(zone_limits.select(F.col("zone_code").alias("climate_zone"))),
+            bounded_broadcast(zone_limits.select(F.col("zone_code").alias("climate_zone"))),
             "climate_zone",
             "left_anti",
         )

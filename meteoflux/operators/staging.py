@@ -81,10 +81,12 @@ def location_limits(
     columns: tuple[str, ...] = ("min_temp", "max_temp"),
 ) -> DataFrame:
     """One row per registered location with its zone code and limit columns (NULL without a zone)."""
+    from meteoflux.operators.joins import bounded_broadcast
+
     zones = zone_limits.select(F.col("zone_code"), *[F.col(c) for c in columns])
-    # The limits table is a fixed, tiny reference table (one row per climate zone).
+    # One row per climate zone: broadcast after the row-bound check.
     return locations.select("location_id", zone_key("climate_zone").alias("_zone")).join(
-        F.broadcast(zones), F.col("_zone") == F.col("zone_code"), "left"
+        bounded_broadcast(zones), F.col("_zone") == F.col("zone_code"), "left"
     ).drop("_zone")
 
 
