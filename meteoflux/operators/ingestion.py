@@ -172,6 +172,46 @@ def missing_batches(
     return expected.join(delivered, ["location_id", "missing_date"], "left_anti")
 
 
+def monthly_completeness(
+    daily: DataFrame,
+    locations: DataFrame,
+    from_date: dt.date = dt.date(2023, 1, 1),
+    to_date: dt.date = dt.date(2024, 12, 31),
+) -> DataFrame:
+    """Per registered location and month: active days, and how many of them produced a daily
+    row graded complete, good or incomplete; quality_share is the complete-or-good share of the
+    active days (the location's uptime for trend-grade data).
+
+    Active days are generated from the register (one row per location and active day, bounded by
+    the calendar) and the daily rows are aggregated per location and month before the join.
+    """
+    lo = F.greatest(F.col("active_from"), F.lit(from_date))
+    hi = F.least(F.coalesce(F.col("active_to"), F.lit(to_date)), F.lit(to_date))
+    active = locations.where(lo <= hi).select("location_id", F.explode(F.sequence(lo, hi)).alias("_day"))
+    active_months = active.groupBy("location_id", F.trunc("_day", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("active_days")
+    )
+    flag = F.col("data_quality_flag")
+    graded = (
+        daily.join(active.withColumnRenamed("_day", "data_date"), ["location_id", "data_date"], "left_semi")
+        .groupBy("location_id", F.trunc("data_date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("delivered_days"),
+            F.count_if(flag == "complete").alias("complete_days"),
+            F.count_if(flag == "good").alias("good_days"),
+            F.count_if(flag == "incomplete").alias("incomplete_days"),
+        )
+    )
+    zero = F.lit(0).cast("long")
+    counts = [F.coalesce(F.col(c), zero).alias(c) for c in ("delivered_days", "complete_days", "good_days", "incomplete_days")]
+    out = active_months.join(graded, ["location_id", "month"], "left").select(
+        "location_id", "month", "active_days", *counts
+    )
+    return out.withColumn(
+        "quality_share", (F.col("complete_days") + F.col("good_days")) / F.col("active_days")
+    )
+
+
 def regional_plausibility(daily: DataFrame, locations: DataFrame, zone_limits: DataFrame) -> DataFrame:
     """Daily rows implausible for the location's climate zone, with the first failing test."""
     limits = location_limits(
@@ -201,6 +241,7 @@ __all__ = [
     "late_arrivals",
     "location_register_checks",
     "missing_batches",
+    "monthly_completeness",
     "orphan_location_readings",
     "quality_scorecard_by_location",
     "refetched_readings",
@@ -305,6 +346,31 @@ WHERE NOT EXISTS (SELECT 1 FROM historical_weather_data r
                   WHERE r.location_id = e.location_id AND r.fetch_date = e.missing_date)
 """
 
+MONTHLY_COMPLETENESS_SQL = _daily() + """
+, a AS (
+    SELECT location_id,
+           CAST(unnest(generate_series(greatest(active_from, DATE '2023-01-01'),
+                                       least(coalesce(active_to, DATE '2024-12-31'), DATE '2024-12-31'),
+                                       INTERVAL 1 DAY)) AS DATE) AS d
+    FROM weather_locations
+    WHERE greatest(active_from, DATE '2023-01-01') <= least(coalesce(active_to, DATE '2024-12-31'), DATE '2024-12-31')
+), m AS (
+    SELECT location_id, CAST(date_trunc('month', d) AS DATE) AS month, count(*) AS active_days FROM a GROUP BY 1, 2
+), g AS (
+    SELECT x.location_id, CAST(date_trunc('month', x.data_date) AS DATE) AS month, count(*) AS delivered_days,
+           count(*) FILTER (WHERE data_quality_flag = 'complete') AS complete_days,
+           count(*) FILTER (WHERE data_quality_flag = 'good') AS good_days,
+           count(*) FILTER (WHERE data_quality_flag = 'incomplete') AS incomplete_days
+    FROM daily x JOIN a ON a.location_id = x.location_id AND a.d = x.data_date
+    GROUP BY 1, 2
+)
+SELECT m.location_id, m.month, active_days, coalesce(delivered_days, 0) AS delivered_days,
+       coalesce(complete_days, 0) AS complete_days, coalesce(good_days, 0) AS good_days,
+       coalesce(incomplete_days, 0) AS incomplete_days,
+       (coalesce(complete_days, 0) + coalesce(good_days, 0)) / active_days AS quality_share
+FROM m LEFT JOIN g USING (location_id, month)
+"""
+
 REGIONAL_PLAUSIBILITY_SQL = _daily() + f"""
 , lim AS (
     SELECT l.location_id, z.zone_code, z.min_daily_mean, z.max_daily_mean, z.max_daily_range

@@ -376,6 +376,10 @@ def missing_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingestion_ops.missing_batches(raw_table(spark, base_dir), locations_table(spark, base_dir))
 
 
+def monthly_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingestion_ops.monthly_completeness(daily_table(spark, base_dir), locations_table(spark, base_dir))
+
+
 def regional_plausibility(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingestion_ops.regional_plausibility(
         daily_table(spark, base_dir), locations_table(spark, base_dir), zone_limits_table(spark, base_dir)
