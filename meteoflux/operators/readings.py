@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from meteoflux.functions import cents, from_cents
 from meteoflux.functions.exact import rounded_quotient
 from meteoflux.operators.daily import hour_bit
-from meteoflux.operators.rollups import hour_start
 from meteoflux.operators.staging import in_range, required_present
 from meteoflux.schemas import DEFAULT_MAX_TEMP, DEFAULT_MIN_TEMP, RAW_COLUMNS, STAGED_COLUMNS
 

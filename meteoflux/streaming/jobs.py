@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflux.functions import cents, exact_mean
-from meteoflux.operators.daily import daily_summary
 from meteoflux.operators.quality import freshness_status
 from meteoflux.operators.rollups import hour_start
 from meteoflux.operators.staging import quarantine_rejected_rows, stage_observations
