@@ -47,9 +47,9 @@ def test_staging_text_hour_weekday(spark):
 
 
 def test_staging_keeps_tabs_and_no_break_spaces(spark):
-    rows = [(1, "2024-01-07 00:00", 1.0, "\tFog  ", "2024-01-07")]
+    rows = [(1, "2024-01-07 00:00", 1.0, "\tFog\u00a0 ", "2024-01-07")]
     staged = stage_observations(raw_rows(spark, rows)).first()
-    assert staged.weather_condition == "\tFog "
+    assert staged.weather_condition == "\tFog\u00a0"
 
 
 def test_nan_and_sentinels_are_rejected(spark):
