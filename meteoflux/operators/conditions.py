@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoflux.functions import normalize_text
+from meteoflux.operators.joins import join_small
 from meteoflux.operators.rollups import with_zone
 
 
@@ -45,7 +46,7 @@ def approx_condition_heavy_hitters(
     """Condition phrases holding at least `share` of a climate zone's readings.
 
     Counts are pre-aggregated per (location, condition) before the register is joined, then
-    per (zone, condition); the zone totals come from a window over those few rows. The counts
+    per (zone, condition); the zone totals are a second, tiny aggregation joined back. The counts
     reported are exact, which meets any approximation bound; the pre-aggregation keeps the
     shuffle proportional to the distinct phrases per location, not to the readings.
     """
@@ -59,9 +60,11 @@ def approx_condition_heavy_hitters(
         .groupBy("zone", "weather_condition")
         .agg(F.sum("_n").alias("est_readings"))
     )
-    total = F.sum("est_readings").over(Window.partitionBy("zone"))
+    # Zone totals come from an aggregation (one row per zone), not a window over all phrases of
+    # a zone, so a zone with millions of distinct free-text notes never lands in one task.
+    totals = per_zone.groupBy("zone").agg(F.sum("est_readings").alias("_total"))
     return (
-        per_zone.withColumn("_total", total)
+        join_small(per_zone, totals, "zone")
         .where(F.col("est_readings") >= F.lit(share) * F.col("_total"))
         .select("zone", "weather_condition", "est_readings")
     )
