@@ -16,30 +16,30 @@ from meteoflux.operators.staging import in_range, required_present
 from meteoflux.schemas import DEFAULT_MAX_TEMP, DEFAULT_MIN_TEMP, RAW_COLUMNS, STAGED_COLUMNS
 
 
-def minute_start(ts: str) -> Column:
-    """Timestamp truncated to the minute on the wall clock."""
+def time_bucket(ts: str, minutes: int) -> Column:
+    """Timestamp truncated to a multiple of `minutes` within the hour, on the wall clock."""
     t = F.col(ts)
-    return F.make_timestamp_ntz(
-        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.lit(0)
-    )
+    minute = (F.floor(F.minute(t) / minutes) * minutes).cast("int")
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), minute, F.lit(0))
 
 
-def condition_transitions(staged: DataFrame) -> DataFrame:
+def condition_transitions(staged: DataFrame, bucket_minutes: int = 10) -> DataFrame:
     """Changes of condition between consecutive readings of each location day.
 
     Ordering a whole location day in one window would put all readings of a dense location's
-    day into one task. Instead the readings are ordered within minute buckets (a window over
-    (location, day, minute)), each bucket reports its row count, its inner transitions, its
-    first and last condition and its set of conditions, and a second window over the buckets
-    of a day (at most one per minute present) counts the changes across bucket boundaries.
-    Readings are ordered by observation time, ties by condition text, in both steps.
+    day into one task. Instead the readings are ordered within short time buckets (a window
+    over (location, day, bucket)); each bucket reports its row count, its inner transitions and
+    its first and last condition, and a second window over the buckets of a day (at most 144 a
+    day) counts the changes across bucket boundaries. Readings are ordered by observation time,
+    ties by condition text, in both steps. Distinct conditions are a separate partial-combined
+    aggregation joined on the day.
     """
     rows = staged.where(F.col("weather_condition").isNotNull()).select(
         "location_id",
         "data_date",
         "observation_timestamp",
         "weather_condition",
-        minute_start("observation_timestamp").alias("_bucket"),
+        time_bucket("observation_timestamp", bucket_minutes).alias("_bucket"),
     )
     inner = Window.partitionBy("location_id", "data_date", "_bucket").orderBy(
         "observation_timestamp", "weather_condition"
@@ -54,19 +54,22 @@ def condition_transitions(staged: DataFrame) -> DataFrame:
             F.count_if("_changed").alias("_inner"),
             F.min_by("weather_condition", order).alias("_first"),
             F.max_by("weather_condition", order).alias("_last"),
-            F.collect_set("weather_condition").alias("_set"),
         )
     )
     across = Window.partitionBy("location_id", "data_date").orderBy("_bucket")
     before = F.lag("_last").over(across)
-    stitched = buckets.select(
-        "*", (before.isNotNull() & (before != F.col("_first"))).alias("_boundary")
+    counted = (
+        buckets.select("*", (before.isNotNull() & (before != F.col("_first"))).alias("_boundary"))
+        .groupBy("location_id", "data_date")
+        .agg(
+            F.sum("_n").alias("readings"),
+            (F.sum("_inner") + F.count_if("_boundary")).alias("transitions"),
+        )
     )
-    return stitched.groupBy("location_id", "data_date").agg(
-        F.sum("_n").alias("readings"),
-        (F.sum("_inner") + F.count_if("_boundary")).alias("transitions"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_set")))).cast("long").alias("distinct_conditions"),
+    distinct = rows.groupBy("location_id", "data_date").agg(
+        F.size(F.collect_set("weather_condition")).cast("long").alias("distinct_conditions")
     )
+    return counted.join(distinct, ["location_id", "data_date"])
 
 
 def dedupe_raw_rows(raw: DataFrame) -> DataFrame:

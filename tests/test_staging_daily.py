@@ -158,6 +158,9 @@ def test_transitions_across_minute_buckets_and_ties(spark):
         (7, "2024-01-07 00:05:00", 1.0, "C", "2024-01-07"),
         (8, "2024-01-07 00:05:00", 1.0, None, "2024-01-07"),
     ]
-    r = condition_transitions(stage_observations(raw_rows(spark, rows))).first()
-    # A->B, B->B, B->A, A->A, A->C, C->D: four changes.
-    assert (r.readings, r.transitions, r.distinct_conditions) == (7, 4, 4)
+    staged = stage_observations(raw_rows(spark, rows))
+    # A->B, B->B, B->A, A->A, A->C, C->D: four changes, whether the day is cut into one-minute
+    # buckets (changes across bucket edges) or ten-minute buckets (changes inside one bucket).
+    for minutes in (1, 10):
+        r = condition_transitions(staged, bucket_minutes=minutes).first()
+        assert (r.readings, r.transitions, r.distinct_conditions) == (7, 4, 4), minutes
