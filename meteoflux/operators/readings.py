@@ -185,11 +185,13 @@ def gap_fill_hourly(hourly: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     """Complete each location's hourly series; interpolate gaps of at most max_gap_hours hours.
 
     Each observed hour is paired with the next observed hour of its location (lead over a
-    window ordered by hour, bounded by the calendar), and the hours between them are generated
-    with sequence(). Interpolated values are exact: in cents, the value k hours into a gap of g
-    missing hours is (a * (g + 1 - k) + b * k) / (g + 1), rounded half away from zero.
+    window ordered by hour, bounded by the calendar) and expands, in one pass, into itself
+    (position 0) followed by the missing hours before the next one. Interpolated values are
+    exact: in cents, the value k hours into a gap of g missing hours is
+    (a * (g + 1 - k) + b * k) / (g + 1), rounded half away from zero.
     """
     w = Window.partitionBy("location_id").orderBy("hour_start")
+    one_hour = F.expr("INTERVAL 1 HOUR")
     base = hourly.select(
         "location_id",
         "hour_start",
@@ -197,38 +199,26 @@ def gap_fill_hourly(hourly: DataFrame, max_gap_hours: int = 6) -> DataFrame:
         F.lead("hour_start").over(w).alias("_next"),
         F.lead("mean_temperature").over(w).alias("_next_temp"),
     )
-    observed = base.select(
-        "location_id",
-        "hour_start",
-        F.col("mean_temperature").alias("temperature"),
-        F.lit("observed").alias("source"),
-    )
-    gap_hours = (F.timestamp_diff("HOUR", F.col("hour_start"), F.col("_next")) - 1).cast("long")
-    gaps = base.where(gap_hours > 0).select(
+    last = F.when(F.col("_next").isNull(), F.col("hour_start")).otherwise(F.col("_next") - one_hour)
+    expanded = base.select(
         "location_id",
         "mean_temperature",
         "_next_temp",
-        gap_hours.alias("_g"),
-        F.posexplode(
-            F.sequence(
-                F.col("hour_start") + F.expr("INTERVAL 1 HOUR"),
-                F.col("_next") - F.expr("INTERVAL 1 HOUR"),
-                F.expr("INTERVAL 1 HOUR"),
-            )
-        ).alias("_pos", "hour_start"),
+        (F.timestamp_diff("HOUR", F.col("hour_start"), F.col("_next")) - 1).alias("_g"),
+        F.posexplode(F.sequence(F.col("hour_start"), last, one_hour)).alias("_k", "hour_start"),
     )
-    k = F.col("_pos") + 1
-    g = F.col("_g")
+    k, g = F.col("_k"), F.col("_g")
     num = cents("mean_temperature") * (g + 1 - k) + cents("_next_temp") * k
     interpolated = from_cents(rounded_quotient(num, g + 1), 6)
     short = g <= max_gap_hours
-    filled = gaps.select(
+    return expanded.select(
         "location_id",
         "hour_start",
-        F.when(short, interpolated).alias("temperature"),
-        F.when(short, "interpolated").otherwise("missing").alias("source"),
+        F.when(k == 0, F.col("mean_temperature").cast("decimal(6,2)"))
+        .when(short, interpolated)
+        .alias("temperature"),
+        F.when(k == 0, "observed").when(short, "interpolated").otherwise("missing").alias("source"),
     )
-    return observed.unionByName(filled)
 
 
 def hourly_coverage_gaps(staged: DataFrame) -> DataFrame:
