@@ -93,7 +93,7 @@ CASE_VARIANTS_SQL = _staged() + f"""
     SELECT weather_condition, count(*) AS readings, {NORMALIZED_SQL} AS normalized
     FROM stg WHERE weather_condition IS NOT NULL GROUP BY weather_condition
 )
-SELECT normalized, list_sort(list(weather_condition)) AS spellings, sum(readings) AS readings
+SELECT normalized, list_sort(list(weather_condition)) AS spellings, CAST(sum(readings) AS BIGINT) AS readings
 FROM v GROUP BY normalized HAVING count(*) >= 2
 """
 

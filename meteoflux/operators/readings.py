@@ -368,7 +368,7 @@ FROM g WHERE group_sd > 0 AND abs(CAST(temperature_celsius AS DOUBLE) - group_me
 COVERAGE_GAPS_SQL = _staged() + """
 , h AS (SELECT location_id, data_date, list(DISTINCT observation_hour) AS hours FROM stg GROUP BY 1, 2)
 SELECT location_id, data_date, CAST(len(hours) AS BIGINT) AS hours_present,
-       list_filter(range(0, 24), lambda x: NOT list_contains(hours, x)) AS missing_hours
+       CAST(list_filter(range(0, 24), lambda x: NOT list_contains(hours, x)) AS INTEGER[]) AS missing_hours
 FROM h WHERE len(hours) < 24
 """
 

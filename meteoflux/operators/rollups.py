@@ -306,7 +306,7 @@ SELECT location_id, CAST(date_trunc('month', data_date) AS DATE) AS month, count
        count(*) FILTER (WHERE data_quality_flag = 'incomplete') AS incomplete_days,
        CAST(sum(avg_temperature) AS DOUBLE) / count(*) AS mean_of_daily_means,
        min(min_temperature) AS month_min, max(max_temperature) AS month_max,
-       sum(total_observations) AS total_observations
+       CAST(sum(total_observations) AS BIGINT) AS total_observations
 FROM daily GROUP BY 1, 2
 """
 

@@ -329,7 +329,7 @@ ROLLING_MIN_SQL = _window_col("min7 AS rolling_min")
 ROLLING_MAX_SQL = _window_col("max7 AS rolling_max")
 LAG_DAY_SQL = _window_col("prev1 AS prev_day_avg")
 LAG_WEEK_SQL = _window_col("prev7 AS same_day_last_week_avg")
-DAY_SEQUENCE_SQL = _window_col("seq AS day_sequence")
+DAY_SEQUENCE_SQL = _window_col("CAST(seq AS INTEGER) AS day_sequence")
 LATEST_DAY_SQL = _over(
     _DAILY,
     "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY data_date DESC) rn "
