@@ -88,3 +88,30 @@ def compare(spark_df, sql: str, base_dir: str, tol: float = 1e-9, digits: int =
             if len(problems) > 5:
                 break
     return problems
+
+
+SPARK_TO_DUCK = {
+    "bigint": "BIGINT",
+    "int": "INTEGER",
+    "double": "DOUBLE",
+    "string": "VARCHAR",
+    "date": "DATE",
+    "timestamp_ntz": "TIMESTAMP",
+    "boolean": "BOOLEAN",
+    "array<int>": "INTEGER[]",
+    "array<string>": "VARCHAR[]",
+}
+
+
+def type_differences(spark_df, sql: str, base_dir: str) -> list[tuple[str, str, str]]:
+    """(column, spark type, DuckDB type) for every column whose types differ."""
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
+    duck_types = [r[1] for r in con.execute(f"DESCRIBE {sql}").fetchall()]
+    out = []
+    for field, dt_ in zip(spark_df.schema.fields, duck_types):
+        want = SPARK_TO_DUCK.get(field.dataType.simpleString(), field.dataType.simpleString().upper())
+        if want != dt_:
+            out.append((field.name, want, dt_))
+    return out

@@ -96,3 +96,13 @@ def test_distribution_counts_all_days_in_the_last_year(spark):
     kept = ["13.01", "10.00", "10.00", "14.34", "20.00", "5.00", "9.73", "40.00"]
     assert rows[0].days == len(kept)
     assert abs(rows[0].avg_temp - float(sum(Decimal(v) for v in kept) / len(kept))) < 1e-12
+
+
+def test_retention_never_changes_a_kept_row(spark):
+    from meteoflux.operators.trends import trend_rows
+
+    daily = daily_rows(spark)
+    full = trend_rows(daily)
+    for as_of in (dt.date(2024, 1, 31), dt.date(2024, 4, 9), dt.date(2024, 4, 11)):
+        kept = daily_trends(daily, as_of)
+        assert kept.exceptAll(full).count() == 0
