@@ -2,8 +2,8 @@
 
 Without a transactional table format, an upsert is: read the rows of the touched partitions,
 drop the ones whose key is being replaced, add the new rows, and overwrite just those
-partitions (dynamic partition overwrite). The merged rows are first written to a staging
-folder so that the final write never reads the files it replaces. The result depends only on
+partitions (dynamic partition overwrite). The merged rows are first checkpointed, so that the
+final write never reads the files it replaces. The result depends only on
 the inputs, so replaying the same upsert after a failure writes the same partitions.
 """
 
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meteoflux.sources.tables import new_run_dir
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -55,11 +54,11 @@ def merge_partitions(
         .where(F.col(partition_col).isin(touched))
         .join(updates.select(*keys), keys, "left_anti")
     )
-    staging = new_run_dir(spark, "merge-staging")
-    carried.unionByName(updates).write.parquet(staging)
+    # A reliable checkpoint (in the shared checkpoint folder) cuts the lineage to the files
+    # about to be replaced, so the overwrite never reads what it deletes.
+    merged = carried.unionByName(updates).checkpoint(eager=True)
     (
-        spark.read.parquet(staging)
-        .select(*columns)
+        merged.select(*columns)
         .hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
