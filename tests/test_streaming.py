@@ -61,3 +61,21 @@ def test_stream_latest_and_hourly(spark, scratch):
     assert (r.location_id, r.id, str(r.temperature_celsius)) == (1, 20, "-1.01")
     hourly = streams.stream_hourly_resample(spark, f"{scratch}/landing", scratch)
     assert hourly.count() == stage_observations(raw).select(F.date_trunc("hour", "observation_timestamp")).distinct().count()
+
+
+def test_stream_freshness_counts_every_row(spark, scratch):
+    from meteoflux.operators.quality import freshness_status
+
+    raw = land(spark, f"{scratch}/landing")
+    got = streams.stream_freshness_monitor(spark, f"{scratch}/landing", scratch)
+    want = (
+        raw.where(F.col("fetch_date").isNotNull())
+        .groupBy("location_id", "fetch_date")
+        .agg(
+            F.count(F.lit(1)).alias("data_count"),
+            F.min("observation_date").alias("min_obs"),
+            F.max("observation_date").alias("max_obs"),
+        )
+        .withColumn("status", freshness_status(F.col("data_count")))
+    )
+    assert same(got, want.select(*got.columns))
