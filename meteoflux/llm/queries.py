@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflux.llm import decontamination, personal_data, sharding, substring_dedup, suffix_dedup
+from meteoflux.llm import decontamination, personal_data, sharding, substring_dedup, suffix_dedup, toxicity
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -50,3 +50,11 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without byte strings of 200 or more that occur elsewhere."""
     kept = suffix_dedup.remove_repeated_strings(_read(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels; the rest is held out."""
+    documents, labels = _read(spark, folder, "documents"), _read(spark, folder, "labels")
+    third = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(3))
+    scored = toxicity.score_toxicity(documents, toxicity.train(documents, labels.where(third != 1)))
+    return scored.select("doc_id", (third == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans")
