@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflux.llm import decontamination, personal_data, sharding, substring_dedup, suffix_dedup, toxicity
+from meteoflux.llm import decontamination, personal_data, quality, sharding, substring_dedup, suffix_dedup, toxicity
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -58,3 +58,10 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     third = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(3))
     scored = toxicity.score_toxicity(documents, toxicity.train(documents, labels.where(third != 1)))
     return scored.select("doc_id", (third == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, from heuristic labellers alone; good ones score 0.5 or more."""
+    documents = _read(spark, folder, "documents")
+    scored = quality.score_quality(documents, quality.train(documents))
+    return scored.select("doc_id", "score", (F.col("score") >= 0.5).alias("keep"), "bad_votes")
