@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflux.llm import decontamination, personal_data, quality, sharding, substring_dedup, suffix_dedup, toxicity
+from meteoflux.llm import decontamination, near_duplicates, personal_data, quality, sharding, substring_dedup, suffix_dedup, toxicity
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -65,3 +65,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     documents = _read(spark, folder, "documents")
     scored = quality.score_quality(documents, quality.train(documents))
     return scored.select("doc_id", "score", (F.col("score") >= 0.5).alias("keep"), "bad_votes")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of nearly equal texts of every document."""
+    return near_duplicates.near_duplicate_classes(_read(spark, folder, "documents"))
