@@ -23,7 +23,7 @@ def _starts(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """use(value), with the value computed once per row, even where a lambda inside refers to it."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
@@ -38,7 +38,7 @@ def _grams(hashes: Column, size: int) -> Column:
     def all_runs(given: Column) -> Column:
         return F.transform(_starts(F.size(given) - size + 1), lambda start: F.xxhash64(*(F.get(given, start - 1 + i) for i in range(size))))
 
-    return _once(hashes, all_runs)
+    return evaluate_once(hashes, all_runs)
 
 
 def _prints(words: Column, window: int, short: list[int]) -> Column:
@@ -48,9 +48,9 @@ def _prints(words: Column, window: int, short: list[int]) -> Column:
     def least(grams: Column) -> Column:
         return F.transform(_starts(F.size(grams) - span + 1), lambda start: F.array_min(F.slice(grams, start, span)))
 
-    return _once(
+    return evaluate_once(
         _hashes(words),
-        lambda hashes: F.array_distinct(F.concat(_once(_grams(hashes, GRAM), least), *(_grams(hashes, size) for size in short))),
+        lambda hashes: F.array_distinct(F.concat(evaluate_once(_grams(hashes, GRAM), least), *(_grams(hashes, size) for size in short))),
     )
 
 
@@ -67,27 +67,25 @@ def _shared_passages(words: Column, shared: Column, window: int, short: list[int
         return F.filter(_starts(F.size(grams) - (window - GRAM)), hit)
 
     def found(given: Column) -> Column:
-        near = _passages(given, _once(_grams(_hashes(given), GRAM), touched), window)
+        near = _passages(given, evaluate_once(_grams(_hashes(given), GRAM), touched), window)
         return F.concat(near, *(_passages(given, _starts(F.size(given) - size + 1), size) for size in short))
 
-    return _once(words, found)
+    return evaluate_once(words, found)
 
 
-def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, *, window: int = 10) -> DataFrame:
-    """Words of each document that lie in a `window`-word passage of a benchmark item.
+def _text_key(text: Column) -> list[Column]:
+    """Two hashes that name a text."""
+    return [F.xxhash64(text).alias("_k1"), F.xxhash64(F.lit(1), text).alias("_k2")]
 
-    documents needs doc_id and text, benchmark item_id and text. An item with fewer words is one
-    passage; one without words has none. Of every window only the least 5-word hash is compared at
-    first, which still finds every shared window; around these hits whole windows are compared
-    word by word. Returns one row per document row: doc_id, n_words, n_hit (words inside shared
-    windows) and items (their distinct ids as sorted strings). Null texts have no words.
-    """
+
+def _leaks(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """Words hit and items found of every text with a shared passage, by text key."""
     if window <= GRAM:
         raise ValueError(f"window must be above {GRAM} words")
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
     short = sorted(row[0] for row in items.where(F.size("words") < window).select(F.size("words")).distinct().collect())
     passages = (
-        items.select("item", F.explode(_once(F.col("words"), lambda words: _passages(words, _starts(F.size(words) - F.least(F.size(words), F.lit(window)) + 1), F.least(F.size(words), F.lit(window))))).alias("at"))
+        items.select("item", F.explode(evaluate_once(F.col("words"), lambda words: _passages(words, _starts(F.size(words) - F.least(F.size(words), F.lit(window)) + 1), F.least(F.size(words), F.lit(window))))).alias("at"))
         .groupBy("at.passage")
         .agg(F.collect_set("item").alias("found"))
     )
@@ -98,20 +96,38 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, *, windo
 
     # Equal texts share one answer, so hits are keyed by two hashes of the text.
     text = F.col("text")
-    keyed = documents.where(text.isNotNull()).select(F.xxhash64(text).alias("k1"), F.xxhash64(F.lit(1), text).alias("k2"), "text")
-    prints = keyed.select("k1", "k2", F.explode(_prints(words_of(text), window, short)).alias("print"))
-    hits = prints.join(item_prints.distinct(), "print").groupBy("k1", "k2").agg(F.collect_set("print").alias("shared"))
+    keyed = documents.where(text.isNotNull()).select(*_text_key(text), "text")
+    prints = keyed.select("_k1", "_k2", F.explode(_prints(words_of(text), window, short)).alias("print"))
+    hits = prints.join(item_prints.distinct(), "print").groupBy("_k1", "_k2").agg(F.collect_set("print").alias("shared"))
 
-    near = keyed.join(hits, ["k1", "k2"]).select("k1", "k2", F.explode(_shared_passages(words_of(text), F.col("shared"), window, short)).alias("at"))
+    near = keyed.join(hits, ["_k1", "_k2"]).select("_k1", "_k2", F.explode(_shared_passages(words_of(text), F.col("shared"), window, short)).alias("at"))
     covered = F.flatten(F.transform("runs", lambda run: F.sequence(run["start"], run["start"] + run["size"] - 1)))
-    matched = (
-        near.select("k1", "k2", "at.start", "at.passage")
+    return (
+        near.select("_k1", "_k2", "at.start", "at.passage")
         .join(passages, "passage")
-        .groupBy("k1", "k2")
+        .groupBy("_k1", "_k2")
         .agg(F.collect_set(F.struct("start", F.size("passage").alias("size"))).alias("runs"), F.collect_set("found").alias("found"))
-        .select("k1", "k2", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten("found"))).alias("items"))
+        .select("_k1", "_k2", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten("found"))).alias("items"))
     )
-    counted = documents.select("doc_id", F.xxhash64(text).alias("k1"), F.xxhash64(F.lit(1), text).alias("k2"), F.size(words_of(text)).cast("long").alias("n_words"))
-    return counted.join(matched, ["k1", "k2"], "left").select(
+
+
+def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, *, window: int = 10) -> DataFrame:
+    """Words of each document that lie in a `window`-word passage of a benchmark item.
+
+    documents needs doc_id and text, benchmark item_id and text. An item with fewer words is one
+    passage; one without words has none. Of every window only the least 5-word hash is compared at
+    first, which still finds every shared window; around these hits whole windows are compared
+    word by word. Returns one row per document row: doc_id, n_words, n_hit (words inside shared
+    windows) and items (their distinct ids as sorted strings). Null texts have no words.
+    """
+    text = F.col("text")
+    counted = documents.select("doc_id", *_text_key(text), F.size(words_of(text)).cast("long").alias("n_words"))
+    return counted.join(_leaks(documents, benchmark, window), ["_k1", "_k2"], "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
     )
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, *, window: int = 10) -> DataFrame:
+    """The documents, with all their columns, that share no `window`-word passage with a benchmark item."""
+    keyed = documents.select(*documents.columns, *_text_key(F.col("text")))
+    return keyed.join(_leaks(documents, benchmark, window), ["_k1", "_k2"], "left_anti").drop("_k1", "_k2")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflux.llm import decontamination, near_duplicates, personal_data, quality, sharding, substring_dedup, suffix_dedup, toxicity
+from meteoflux.llm import decontamination, mixing, near_duplicates, neighbours, personal_data, quality, sharding, substring_dedup, suffix_dedup, toxicity
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -70,3 +70,22 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Class of nearly equal texts of every document."""
     return near_duplicates.near_duplicate_classes(_read(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = _read(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+LANGUAGE_SHARES = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
+
+
+def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document so that the languages get their target shares of all words."""
+    documents = _read(spark, folder, "documents")
+    labelled = documents.join(_read(spark, folder, "labels").select("doc_id"), "doc_id", "left_semi")
+    judged, domains = mixing.with_domain_chances(documents, labelled, "lang")
+    rated = mixing.with_rates(judged.select("doc_id", "words", "chances").checkpoint(), domains, LANGUAGE_SHARES)
+    chances = [F.round(F.col("chances")[number], 6).alias(f"chance_{name}") for number, name in enumerate(domains)]
+    return rated.select("doc_id", F.col("words").cast("long").alias("n_words"), *chances, "rate", mixing.copies(F.col("doc_id")).alias("copies"))

@@ -39,10 +39,10 @@ def interleave_by_source(documents: DataFrame, shards: int, *, seed: int = 0, so
     Rows are shuffled by a seeded hash within each source; a row's rank as a fraction of its
     source's size is its place in the whole. Cutting that order into equal runs gives each shard
     its share of every source, to within one row or so. Adds `shard` and `slot`, the position within the
-    shard, gapless from 0. Null sources are one source; repeated rows are dealt like any others.
+    shard, gapless from 0, in place of columns of these names. Null sources are one source; repeated rows are dealt like any others.
     """
     total = documents.count()
-    data = [name for name in documents.columns]
+    data = [name for name in documents.columns if name not in ("shard", "slot")]
     tag = F.xxhash64(F.lit(seed), *data)
     rows = documents.select(F.struct(*data).alias("_row"), F.col(source).alias("_source"), tag.alias("_tag"))
     spread = (F.shiftrightunsigned("_tag", 11).cast("double")) / F.lit(2.0**53)

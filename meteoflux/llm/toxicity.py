@@ -194,15 +194,34 @@ def score_toxicity(documents: DataFrame, model: SpanModel) -> DataFrame:
         for batch in batches:
             for rows, texts in small_batches(batch):
                 words = Words(texts)
-                marginals = _marginals(shared.value, words)
-                logit = _evidence(marginals, words.firsts) @ shared.value.calibration
+                score, marginals = _score(shared.value, words)
                 spans = _spans(words, marginals)
                 ids = batch["doc_id"].slice(rows.start, rows.stop - rows.start)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(1 / (1 + np.exp(-np.clip(logit, -30, 30)))), pa.array(spans, span)], ["doc_id", "score", "spans"])
+                yield pa.RecordBatch.from_arrays([ids, pa.array(score), pa.array(spans, span)], ["doc_id", "score", "spans"])
 
     return documents.select("doc_id", "text").mapInArrow(work, schema)
 
 
+def drop_toxic(documents: DataFrame, model: SpanModel, *, threshold: float = 0.7) -> DataFrame:
+    """The documents, with all their columns, that score below `threshold`."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in small_batches(batch):
+                clean = _score(shared.value, Words(texts))[0] < threshold
+                yield batch.slice(rows.start, rows.stop - rows.start).filter(pa.array(clean))
+
+    return documents.mapInArrow(work, documents.schema)
+
+
+def _score(model: SpanModel, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Score of each text and chance of each word to be toxic."""
+    marginals = _marginals(model, words)
+    logit = _evidence(marginals, words.firsts) @ model.calibration
+    return 1 / (1 + np.exp(-np.clip(logit, -30, 30))), marginals
+
+
 def _spans(words: Words, marginals: np.ndarray) -> list[list[dict]]:
     out: list[list[dict]] = [[] for _ in range(len(words.firsts) - 1)]
     toxic = np.flatnonzero(marginals > 0.5)
