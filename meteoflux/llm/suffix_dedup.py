@@ -104,7 +104,7 @@ class _Shard:
         heads = np.flatnonzero(new)
         self.starts = starts[heads]  # first window of each segment
         self.counts = np.diff(np.append(heads, len(starts)))  # windows in it
-        self.grams = grams[at[heads]]
+        self.grams = mix(grams[at[heads]])  # least hashes are small; mixed again, they spread over all ranges
         self.keys = mix(self.hashes.slices(self.starts, self.counts + window - 1) ^ self.grams) & ~np.uint64(3)
 
     def marked(self, answers: np.ndarray, flag: np.uint64) -> np.ndarray:
