@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -125,18 +126,30 @@ def _shingled(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(work, "content binary, shingles array<int>")
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows, written below the shared checkpoint folder and read back.
+
+    Unlike a checkpoint this also drops what the planner has inferred about the rows, which would
+    otherwise pile up from turn to turn.
+    """
+    spark = rows.sparkSession
+    path = f"{spark.sparkContext.getCheckpointDir()}/links-{uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _components(edges: DataFrame) -> DataFrame:
     """The least node (root) reachable from every node of an undirected graph with columns a and b.
 
     Labels move to neighbours and then jump to their label's label, which halves the way each time.
     """
-    both = edges.union(edges.select("b", "a")).distinct().checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("root")).select(F.col("a").alias("node"), "root").checkpoint()
+    both = _stored(edges.union(edges.select("b", "a")).distinct())
+    labels = _stored(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("root")).select(F.col("a").alias("node"), "root"))
     while True:
         near = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("root").alias("near"))
         moved = labels.join(near, labels["node"] == near["a"]).select("node", "root", F.least("root", "near").alias("next"))
         jump = labels.select(F.col("node").alias("next"), F.col("root").alias("beyond"))
-        moved = moved.join(jump, "next", "left").select("node", "root", F.least("next", "beyond").alias("next")).checkpoint()
+        moved = _stored(moved.join(jump, "next", "left").select("node", "root", F.least("next", "beyond").alias("next")))
         labels = moved.select("node", F.col("next").alias("root"))
         if moved.where("root != next").isEmpty():
             return labels
@@ -155,12 +168,12 @@ def _similar(pairs: DataFrame, shingled: DataFrame, similarity: float) -> DataFr
 def _classes(documents: DataFrame, similarity: float) -> DataFrame:
     """Doc_id, row tag and class (the name of one of its contents) of each row."""
     tagged = documents.select("doc_id", F.xxhash64(*documents.columns).alias("row"), "text")
-    signed = _signed(tagged).checkpoint()
+    signed = _stored(_signed(tagged))
     in_bands = signed.where("content is not null").select("content", F.explode("bands").alias("band"))
     shared = in_bands.groupBy("band").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low != high")
-    members = in_bands.join(shared.select("band"), "band").distinct().checkpoint()
+    members = _stored(in_bands.join(shared.select("band"), "band").distinct())
     involved = members.select("content").distinct()
-    shingled = _shingled(documents).join(involved, "content").dropDuplicates(["content"]).checkpoint()
+    shingled = _stored(_shingled(documents).join(involved, "content").dropDuplicates(["content"]))
 
     labels = involved.select("content", F.col("content").alias("class"))
     turn = 0
@@ -182,11 +195,11 @@ def _classes(documents: DataFrame, similarity: float) -> DataFrame:
         )
         named = lambda side: labels.select(F.col("content").alias(side), F.col("class").alias(f"class_{side}"))
         links = _similar(pairs, shingled, similarity).select("a", "b").join(named("a"), "a").join(named("b"), "b")
-        links = links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct().checkpoint()
+        links = _stored(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct())
         if turn and links.isEmpty():
             break
         roots = _components(links).select(F.col("node").alias("class"), "root")
-        labels = labels.join(roots, "class", "left").select("content", F.coalesce("root", "class").alias("class")).checkpoint()
+        labels = _stored(labels.join(roots, "class", "left").select("content", F.coalesce("root", "class").alias("class")))
         turn += 1
     alone = F.concat(F.lit("row"), F.col("row").cast("string")).cast("binary")
     return signed.join(labels, "content", "left").select("doc_id", "row", F.coalesce("class", "content", alone).alias("class"))

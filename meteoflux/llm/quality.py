@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from meteoflux.llm.hashing import mix
-from meteoflux.llm.tokens import PRINTED, Words, sample_rows, small_batches
+from meteoflux.llm.tokens import PRINTED, Words, in_parts, sample_rows, small_batches
 
 FEATURES = 1 << 16
 ABSTAIN, BAD, GOOD = 0, 1, 2
@@ -146,11 +146,16 @@ def _scores(weights: np.ndarray, words: Words) -> np.ndarray:
 
 def fit_scorer(texts: list[bytes], good: np.ndarray, *, rounds: int = 150) -> np.ndarray:
     """Weights of a logistic scorer on hashed word features, fitted to chances instead of labels."""
-    words = Words(texts, PRINTED)
-    numbers, owners = _features(words)
-    count = np.maximum(np.diff(words.firsts), 1)
-    # one entry per text and feature
-    keys, times = np.unique(owners * FEATURES + numbers, return_counts=True)
+    entries, repeats, count = [], [], []
+    for rows in in_parts(texts):
+        words = Words(texts[rows], PRINTED)
+        numbers, owners = _features(words)
+        # one entry per text and feature
+        keys, times = np.unique((owners + rows.start) * FEATURES + numbers, return_counts=True)
+        entries.append(keys)
+        repeats.append(times)
+        count.append(np.maximum(np.diff(words.firsts), 1))
+    keys, times, count = np.concatenate(entries), np.concatenate(repeats), np.concatenate(count)
     owners, numbers = keys // FEATURES, keys % FEATURES
     values = times / count[owners]
     weights, scale = np.zeros(FEATURES + 1), np.full(FEATURES + 1, 1e-8)
@@ -183,7 +188,10 @@ def train(documents: DataFrame, *, limit: int = 6_000) -> QualityModel:
     chance[numbers] = good
     rows = sample_rows(documents.where("text is not null").select("doc_id", "text"), limit).select("text").toArrow()
     texts = rows["text"].cast(pa.binary()).to_pylist()
-    weights = fit_scorer(texts, chance[_pattern_numbers(votes(Words(texts, PRINTED)))]) if texts else np.zeros(FEATURES + 1)
+    if not texts:
+        return QualityModel(dict(zip(LABELLERS, accuracies.tolist(), strict=True)), share, np.zeros(FEATURES + 1))
+    cast = np.concatenate([votes(Words(texts[rows], PRINTED)) for rows in in_parts(texts)])
+    weights = fit_scorer(texts, chance[_pattern_numbers(cast)])
     return QualityModel(dict(zip(LABELLERS, accuracies.tolist(), strict=True)), share, weights)
 
 

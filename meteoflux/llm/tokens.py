@@ -36,17 +36,23 @@ class Words:
         return self.hashes.slices(self.starts, np.minimum(self.ends - self.starts, length))
 
 
-def small_batches(batch: pa.RecordBatch, limit: int = 2_000_000) -> Iterator[tuple[slice, list[bytes]]]:
-    """The batch's texts in runs of about `limit` bytes, with the rows they come from; nulls are empty."""
-    texts = [text or b"" for text in batch["text"].cast(pa.binary()).to_pylist()]
+def in_parts(texts: list[bytes], limit: int = 2_000_000) -> Iterator[slice]:
+    """Runs of about `limit` bytes, so that memory does not grow with the number of texts."""
     first, size = 0, 0
     for row, text in enumerate(texts):
         size += len(text)
         if size >= limit or row == len(texts) - 1:
-            yield slice(first, row + 1), texts[first : row + 1]
+            yield slice(first, row + 1)
             first, size = row + 1, 0
 
 
+def small_batches(batch: pa.RecordBatch) -> Iterator[tuple[slice, list[bytes]]]:
+    """The batch's texts in small runs, with the rows they come from; nulls are empty."""
+    texts = [text or b"" for text in batch["text"].cast(pa.binary()).to_pylist()]
+    for rows in in_parts(texts):
+        yield rows, texts[rows]
+
+
 def sample_rows(rows: DataFrame, limit: int, key: str = "doc_id") -> DataFrame:
     """About `limit` rows, chosen by a hash of their key, the same ones in every run."""
     share = min(1.0, limit / max(1, rows.count()))

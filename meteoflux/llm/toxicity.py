@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoflux.llm.tokens import Words, sample_rows, small_batches
+from meteoflux.llm.tokens import Words, in_parts, sample_rows, small_batches
 
 CHAIN = 256  # words per chain; longer texts are several chains
 FEATURES = 1 << 18
@@ -63,13 +63,14 @@ def _forward_backward(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.n
     return marginals, np.array([(pair / total).sum() for pair in pairs])
 
 
-def _marginals(model: SpanModel, words: Words) -> np.ndarray:
-    slots = _chains(words.firsts)
+def _marginals(model: SpanModel, features: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Chance of each word to be toxic."""
+    slots = _chains(firsts)
     if not len(slots):
         return np.zeros(0)
-    chains = int(np.ceil(np.diff(words.firsts) / CHAIN).sum())
+    chains = int(np.ceil(np.diff(firsts) / CHAIN).sum())
     grid = np.full(CHAIN * chains, -30.0)
-    grid[slots] = model.weights[_features(words)].sum(axis=1)
+    grid[slots] = model.weights[features].sum(axis=1)
     return _forward_backward(grid.reshape(CHAIN, chains), model.transitions)[0].ravel()[slots]
 
 
@@ -110,6 +111,16 @@ def _label_words(features: np.ndarray, firsts: np.ndarray, toxic: np.ndarray) ->
     return telling & toxic[document]
 
 
+def _all_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Features of all words, and the index of each text's first word (one more at the end)."""
+    features, sizes = [np.zeros((0, len(PREFIXES)), np.int32)], [np.zeros(1, np.int64)]
+    for rows in in_parts(texts):
+        words = Words(texts[rows])
+        features.append(_features(words))
+        sizes.append(np.diff(words.firsts))
+    return np.concatenate(features), np.cumsum(np.concatenate(sizes))
+
+
 def fit_span_model(texts: list[bytes], toxic: np.ndarray, *, rounds: int = 60) -> SpanModel:
     """Fit on whole documents labelled toxic or not.
 
@@ -119,16 +130,15 @@ def fit_span_model(texts: list[bytes], toxic: np.ndarray, *, rounds: int = 60) -
     calibrated on all given documents.
     """
     toxic = np.asarray(toxic, bool)
-    words = Words(texts)
-    features = _features(words)
+    features, firsts = _all_features(texts)
     model = SpanModel(np.zeros(FEATURES), np.array([0.1, 1.0, 1.0]), np.zeros(3))
     model.weights[:] = -1.0
     if not toxic.any() or not len(features):
         model.calibration[0] = -3.0
         return model
-    labels = _label_words(features, words.firsts, toxic)
-    slots = _chains(words.firsts)
-    chains = int(np.ceil(np.diff(words.firsts) / CHAIN).sum())
+    labels = _label_words(features, firsts, toxic)
+    slots = _chains(firsts)
+    chains = int(np.ceil(np.diff(firsts) / CHAIN).sum())
     chain = slots % chains
     marked = np.bincount(chain[labels], minlength=chains) > 0
     order = np.random.default_rng(0).permutation(np.flatnonzero(~marked))
@@ -139,6 +149,7 @@ def fit_span_model(texts: list[bytes], toxic: np.ndarray, *, rounds: int = 60) -
     mine = used[chain]
     width = int(used.sum())
     places = (slots[mine] // chains) * width + column[chain[mine]]
+    every = features
     features, truth = features[mine], labels[mine].astype(float)
     grid_truth = np.zeros(CHAIN * width)
     grid_truth[places] = truth
@@ -163,11 +174,11 @@ def fit_span_model(texts: list[bytes], toxic: np.ndarray, *, rounds: int = 60) -
         theta = np.clip(theta + 0.3 * slope_theta / np.sqrt(scale_theta + 1e-8), -8, 4)
     model.transitions = np.exp(theta)
     model.weights[np.setdiff1d(np.arange(FEATURES), known, assume_unique=True)] = -1.0
-    model.calibration = _logistic(_evidence(_marginals(model, words), words.firsts), toxic.astype(float))
+    model.calibration = _logistic(_evidence(_marginals(model, every, firsts), firsts), toxic.astype(float))
     return model
 
 
-def train(documents: DataFrame, labels: DataFrame, *, limit: int = 8_000) -> SpanModel:
+def train(documents: DataFrame, labels: DataFrame, *, limit: int = 5_000) -> SpanModel:
     """Fit on about `limit` labelled documents, chosen by a hash of doc_id.
 
     labels needs doc_id and toxic (0 or 1); null labels and labels without a document are ignored,
@@ -217,7 +228,7 @@ def drop_toxic(documents: DataFrame, model: SpanModel, *, threshold: float = 0.7
 
 def _score(model: SpanModel, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Score of each text and chance of each word to be toxic."""
-    marginals = _marginals(model, words)
+    marginals = _marginals(model, _features(words), words.firsts)
     logit = _evidence(marginals, words.firsts) @ model.calibration
     return 1 / (1 + np.exp(-np.clip(logit, -30, 30))), marginals
 
