@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,21 +52,24 @@ def completeness_flag(hours: Column | str, complete_at: int = 20, good_at: int =
     return F.when(h >= complete_at, "complete").when(h >= good_at, "good").otherwise("incomplete")
 
 
-def trend_label(change: Column | str, threshold: float = 3.0) -> Column:
+def _decimal(value: Decimal | str) -> Column:
+    # Differences of decimals are exact; a float threshold would turn the comparison into doubles.
+    return F.lit(Decimal(value))
+
+
+def trend_label(change: Column | str, threshold: Decimal | str = "3.00") -> Column:
     """'warming' above +threshold, 'cooling' below -threshold, else 'stable' (NULL change is stable)."""
-    c = _col(change)
-    return (
-        F.when(c > threshold, "warming").when(c < -threshold, "cooling").otherwise("stable")
-    )
+    c, limit = _col(change), _decimal(threshold)
+    return F.when(c > limit, "warming").when(c < -limit, "cooling").otherwise("stable")
 
 
 def vs_recent_label(
-    seq: Column | str, value: Column | str, rolling: Column | str, margin: float = 2.0, warmup: int = 7
+    seq: Column | str, value: Column | str, rolling: Column | str, margin: Decimal | str = "2.00", warmup: int = 7
 ) -> Column:
     """Position of a day's mean against its rounded rolling mean once the window is full."""
-    s, v, r = _col(seq), _col(value), _col(rolling)
+    s, above, limit = _col(seq), _col(value) - _col(rolling), _decimal(margin)
     return (
-        F.when((s >= warmup) & (v > r + margin), "above_average")
-        .when((s >= warmup) & (v < r - margin), "below_average")
+        F.when((s >= warmup) & (above > limit), "above_average")
+        .when((s >= warmup) & (above < -limit), "below_average")
         .otherwise("normal")
     )

@@ -209,7 +209,7 @@ def monthly_profiles(daily: DataFrame) -> DataFrame:
     )
 
 
-def climate_clusters(daily: DataFrame, k: int = 6, seed: int = 7, max_rounds: int = 50) -> DataFrame:
+def climate_clusters(daily: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """Group locations into k clusters of similar monthly temperature profiles (k-means).
 
     MLlib's distributed k-means finds the clustering; Lloyd rounds with DataFrame operations
@@ -239,15 +239,21 @@ def climate_clusters(daily: DataFrame, k: int = 6, seed: int = 7, max_rounds: in
         )
     assigned = assigned.checkpoint(eager=True)
     result = None
-    for _ in range(max_rounds):
+    while True:
         centroids = (
             assigned.groupBy("cluster")
             .agg(*[F.avg(F.col("profile")[i]).alias(f"m{i}") for i in range(12)])
             .orderBy("cluster")
             .collect()
         )
+        centres = [[float(r[f"m{i}"]) for i in range(12)] for r in centroids]
+        missing = k_eff - len(centres)
+        if missing and result is not None:
+            # A cluster that lost all its members starts again at the profile farthest from its centroid.
+            far = result.groupBy("profile").agg(F.max("distance").alias("distance")).orderBy(F.desc("distance"), "profile")
+            centres += [row["profile"] for row in far.limit(missing).collect()]
         table = F.array(
-            *[F.array(*[F.lit(float(r[f"m{i}"])) for i in range(12)]) for r in centroids]
+            *[F.array(*[F.lit(value) for value in centre]) for centre in centres]
         )
         dists = F.transform(
             table,
@@ -271,7 +277,7 @@ def climate_clusters(daily: DataFrame, k: int = 6, seed: int = 7, max_rounds: in
         ).checkpoint(eager=True)
         moved = result.where(F.col("_old") != F.col("cluster")).count()
         assigned = result.select("location_id", "profile", "cluster")
-        if moved == 0:
+        if moved == 0 and not missing:
             break
     return result.select("location_id", "cluster", "distance")
 

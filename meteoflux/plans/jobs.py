@@ -54,6 +54,11 @@ def daily_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_ops.daily_summary(staged_table(spark, base_dir))
 
 
+def stored_daily_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily mart for jobs that use it more than once: the raw table is read a single time."""
+    return daily_table(spark, base_dir).checkpoint()
+
+
 def trends_table(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     return trend_ops.daily_trends(daily_table(spark, base_dir), as_of)
 
@@ -81,7 +86,7 @@ def daily_trends(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) ->
 
 
 def business_summary(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    daily = daily_table(spark, base_dir)
+    daily = stored_daily_table(spark, base_dir)
     return report_ops.business_summary(daily, trend_ops.daily_trends(daily, as_of))
 
 
@@ -271,7 +276,7 @@ def changepoint_detection(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forecast_next_day_mean(spark: SparkSession, base_dir: str) -> DataFrame:
-    return forecast_ops.forecast_next_day_mean(daily_table(spark, base_dir))
+    return forecast_ops.forecast_next_day_mean(stored_daily_table(spark, base_dir))
 
 
 # Readings -------------------------------------------------------------------------------------
@@ -387,7 +392,7 @@ def regional_plausibility(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def neighbor_deviation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spatial_ops.neighbor_deviation(daily_table(spark, base_dir), locations_table(spark, base_dir))
+    return spatial_ops.neighbor_deviation(stored_daily_table(spark, base_dir), locations_table(spark, base_dir))
 
 
 def zone_pair_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -395,7 +400,7 @@ def zone_pair_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def climate_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spatial_ops.climate_clusters(daily_table(spark, base_dir))
+    return spatial_ops.climate_clusters(stored_daily_table(spark, base_dir))
 
 
 # Tables written by the jobs -------------------------------------------------------------------

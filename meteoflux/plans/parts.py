@@ -228,11 +228,11 @@ def win_rolling_max(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def win_lag_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _windows(spark, base_dir, "prev_day_avg")
+    return _windows(spark, base_dir, "mean_one_earlier")
 
 
 def win_lag_week(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _windows(spark, base_dir, "same_day_last_week_avg")
+    return _windows(spark, base_dir, "mean_seven_earlier")
 
 
 def win_day_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -268,8 +268,20 @@ def _trend_cols(*cols: str) -> str:
     return _over(_TRENDS, f"SELECT location_id, data_date, {', '.join(cols)} FROM trends")
 
 
-def _window_col(expr: str) -> str:
-    return _over(_TRENDS, f"SELECT location_id, data_date, {expr} FROM w")
+def _week_mean(column: str, name: str) -> str:
+    return _over(
+        _TRENDS,
+        f"SELECT today.location_id, today.data_date, {trend_ops.mean_sql(column)} AS {name} FROM graded today "
+        "JOIN graded week ON week.location_id = today.location_id AND today.place - week.place BETWEEN 0 AND 6 GROUP BY ALL",
+    )
+
+
+def _earlier_mean(rows: int, name: str) -> str:
+    return _over(
+        _TRENDS,
+        f"SELECT today.location_id, today.data_date, past.avg_temperature AS {name} FROM graded today "
+        f"LEFT JOIN graded past ON past.location_id = today.location_id AND past.place + {rows} = today.place",
+    )
 
 
 RAW_SQL = "SELECT * FROM historical_weather_data"
@@ -324,12 +336,12 @@ BATCH_PROFILE_SQL = (
     "SELECT count(*) AS data_count, min(observation_date) AS min_obs, max(observation_date) AS max_obs "
     "FROM historical_weather_data WHERE fetch_date = DATE '2024-12-31'"
 )
-ROLLING_AVG_SQL = _window_col("avg7 AS rolling_avg")
-ROLLING_MIN_SQL = _window_col("min7 AS rolling_min")
-ROLLING_MAX_SQL = _window_col("max7 AS rolling_max")
-LAG_DAY_SQL = _window_col("prev1 AS prev_day_avg")
-LAG_WEEK_SQL = _window_col("prev7 AS same_day_last_week_avg")
-DAY_SEQUENCE_SQL = _window_col("CAST(seq AS INTEGER) AS day_sequence")
+ROLLING_AVG_SQL = _week_mean("avg_temperature", "rolling_avg")
+ROLLING_MIN_SQL = _week_mean("min_temperature", "rolling_min")
+ROLLING_MAX_SQL = _week_mean("max_temperature", "rolling_max")
+LAG_DAY_SQL = _earlier_mean(1, "mean_one_earlier")
+LAG_WEEK_SQL = _earlier_mean(7, "mean_seven_earlier")
+DAY_SEQUENCE_SQL = _over(_TRENDS, "SELECT location_id, data_date, CAST(place AS INTEGER) AS day_sequence FROM graded")
 LATEST_DAY_SQL = _over(
     _DAILY,
     "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY data_date DESC) rn "

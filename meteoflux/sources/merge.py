@@ -43,6 +43,7 @@ def merge_partitions(
     partition_col: str,
 ) -> None:
     """Replace rows of `path` whose keys appear in `updates` (which must carry partition_col)."""
+    updates = updates.checkpoint(eager=True)  # used three times below
     columns = updates.columns
     schema = updates.schema
     # The touched partition values (dates or hash buckets) are few; filtering on them as

@@ -106,3 +106,14 @@ def test_retention_never_changes_a_kept_row(spark):
     for as_of in (dt.date(2024, 1, 31), dt.date(2024, 4, 9), dt.date(2024, 4, 11)):
         kept = daily_trends(daily, as_of)
         assert kept.exceptAll(full).count() == 0
+
+
+def test_thresholds_are_strict_in_decimals(spark):
+    from meteoflux.functions.labels import trend_label, vs_recent_label
+
+    rows = [("15.76", "17.76", "-3.00"), ("15.75", "17.76", "-3.01"), ("17.76", "15.76", "3.00"), ("17.77", "15.76", "3.01")]
+    frame = spark.createDataFrame(rows, "mean string, rolling string, change string").selectExpr(
+        "7 AS seq", *(f"CAST({name} AS DECIMAL(6,2)) AS {name}" for name in ("mean", "rolling", "change"))
+    )
+    got = frame.select(vs_recent_label("seq", "mean", "rolling"), trend_label("change")).collect()
+    assert [tuple(row) for row in got] == [("normal", "stable"), ("below_average", "cooling"), ("normal", "stable"), ("above_average", "warming")]
