@@ -176,7 +176,7 @@ def _classes(documents: DataFrame, similarity: float) -> DataFrame:
     shingled = _stored(_shingled(documents).join(involved, "content").dropDuplicates(["content"]))
 
     labels = involved.select("content", F.col("content").alias("class"))
-    turn = 0
+    turn, every = 0, None
     while True:
         placed = members.join(labels, "content")
         unsettled = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
@@ -194,15 +194,18 @@ def _classes(documents: DataFrame, similarity: float) -> DataFrame:
             .distinct()
         )
         named = lambda side: labels.select(F.col("content").alias(side), F.col("class").alias(f"class_{side}"))
-        links = _similar(pairs, shingled, similarity).select("a", "b").join(named("a"), "a").join(named("b"), "b")
-        links = _stored(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct())
+        links = _stored(_similar(pairs, shingled, similarity).select("a", "b").join(named("a"), "a").join(named("b"), "b"))
         if turn and links.isEmpty():
             break
-        roots = _components(links).select(F.col("node").alias("class"), "root")
-        labels = _stored(labels.join(roots, "class", "left").select("content", F.coalesce("root", "class").alias("class")))
+        every = links.select("a", "b") if every is None else every.union(links.select("a", "b"))
+        # Each linked class joins the least one next to it, which is enough to skip settled pairs in later turns.
+        joined = links.select(F.greatest("class_a", "class_b").alias("class"), F.least("class_a", "class_b").alias("root"))
+        joined = joined.groupBy("class").agg(F.min("root").alias("root"))
+        labels = _stored(labels.join(joined, "class", "left").select("content", F.coalesce("root", "class").alias("class")))
         turn += 1
+    roots = _components(every).select(F.col("node").alias("content"), F.col("root").alias("class"))
     alone = F.concat(F.lit("row"), F.col("row").cast("string")).cast("binary")
-    return signed.join(labels, "content", "left").select("doc_id", "row", F.coalesce("class", "content", alone).alias("class"))
+    return signed.join(roots, "content", "left").select("doc_id", "row", F.coalesce("class", "content", alone).alias("class"))
 
 
 def near_duplicate_classes(documents: DataFrame, *, similarity: float = 0.8) -> DataFrame:
