@@ -7,7 +7,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoflux.llm.hashing import SequenceHash, mix
@@ -16,7 +16,7 @@ from meteoflux.llm.tokens import PRINTED, Words, small_batches
 SHINGLE = 5  # words
 BANDS, PER_BAND = 22, 6  # texts of similarity 0.8 share a band with a chance of 0.998
 REGISTERS = BANDS * PER_BAND
-CENTRES = 16  # members of a bucket that all others are compared with, in each round
+CENTRES = 32  # members of a bucket that others are compared with, in each turn
 
 
 def shingles_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -155,14 +155,37 @@ def _components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def _fits(size: Column, other: Column, similarity: float) -> Column:
+    """Whether bags of these sizes can be alike enough at all."""
+    return F.least(size, other) >= similarity * F.greatest(size, other)
+
+
 def _similar(pairs: DataFrame, shingled: DataFrame, similarity: float) -> DataFrame:
     """The pairs (columns a and b) whose shingle bags overlap by `similarity` of their union or more."""
     left = shingled.select(F.col("content").alias("a"), F.col("shingles").alias("of_a"))
     right = shingled.select(F.col("content").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
-    # a size ratio below the bound rules a pair out before the bags are compared
-    sizes = F.least(F.size("of_a"), F.size("of_b")) >= similarity * F.greatest(F.size("of_a"), F.size("of_b"))
-    return pairs.join(left, "a").join(right, "b").where(sizes).where(common >= similarity * (F.size("of_a") + F.size("of_b") - common))
+    fitting = pairs.join(left, "a").join(right, "b").where(_fits(F.size("of_a"), F.size("of_b"), similarity))
+    return fitting.where(common >= similarity * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+
+
+def _similar_centres(placed: DataFrame, centres: DataFrame, shingled: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b, class_a, class_b) from texts to similar centres of other classes in their buckets.
+
+    A bucket's centres travel as one row, so a text meets all of them at once.
+    """
+    gathered = centres.join(shingled, "content").groupBy("band").agg(F.collect_list(F.struct("content", "class", "shingles")).alias("centres"))
+    size = F.size("shingles")
+
+    def compared(centre: Column) -> Column:
+        fits = (centre["class"] != F.col("class")) & _fits(size, F.size(centre["shingles"]), similarity)
+        common = F.when(fits, F.size(F.array_intersect("shingles", centre["shingles"])))
+        return F.struct(centre["content"].alias("b"), centre["class"].alias("class_b"), F.size(centre["shingles"]).alias("size"), common.alias("common"))
+
+    alike = lambda centre: centre["common"] >= similarity * (size + centre["size"] - centre["common"])
+    met = placed.join(shingled, "content").join(_stored(gathered), "band")
+    found = met.select(F.col("content").alias("a"), F.col("class").alias("class_a"), F.explode(F.filter(F.transform("centres", compared), alike)).alias("to"))
+    return found.select("a", "to.b", "class_a", "to.class_b").distinct()
 
 
 def _classes(documents: DataFrame, similarity: float) -> DataFrame:
@@ -170,39 +193,38 @@ def _classes(documents: DataFrame, similarity: float) -> DataFrame:
     tagged = documents.select("doc_id", F.xxhash64(*documents.columns).alias("row"), "text")
     signed = _stored(_signed(tagged))
     in_bands = signed.where("content is not null").select("content", F.explode("bands").alias("band"))
-    shared = in_bands.groupBy("band").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low != high")
-    members = _stored(in_bands.join(shared.select("band"), "band").distinct())
-    involved = members.select("content").distinct()
-    shingled = _stored(_shingled(documents).join(involved, "content").dropDuplicates(["content"]))
-
-    labels = involved.select("content", F.col("content").alias("class"))
-    turn, every = 0, None
-    while True:
-        placed = members.join(labels, "content")
-        unsettled = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-        placed = placed.join(unsettled.select("band"), "band")
-        # At first all compare with the least content, the same one in every band they share; then with
-        # other members each turn. A bucket of up to CENTRES texts is compared in full.
-        order = F.col("content") if turn == 0 else F.xxhash64("content", F.lit(turn))
-        rank = F.row_number().over(Window.partitionBy("band").orderBy(order))
-        centres = placed.withColumn("rank", rank).where(F.col("rank") <= (CENTRES if turn else 1))
-        centres = centres.select("band", F.col("content").alias("centre"), F.col("class").alias("centre_class"))
-        pairs = (
-            placed.join(centres, "band")
-            .where("class != centre_class")
-            .select(F.least("content", "centre").alias("a"), F.greatest("content", "centre").alias("b"))
-            .distinct()
-        )
-        named = lambda side: labels.select(F.col("content").alias(side), F.col("class").alias(f"class_{side}"))
-        links = _stored(_similar(pairs, shingled, similarity).select("a", "b").join(named("a"), "a").join(named("b"), "b"))
-        if turn and links.isEmpty():
-            break
-        every = links.select("a", "b") if every is None else every.union(links.select("a", "b"))
-        # Each linked class joins the least one next to it, which is enough to skip settled pairs in later turns.
+    shared = in_bands.groupBy("band").agg(F.min("content").alias("low"), F.max("content").alias("high"), F.count("*").alias("size")).where("low != high")
+    members = _stored(in_bands.join(shared.select("band", "size"), "band").distinct())
+    # Classes are named so that the text with the most others in its buckets comes first: in a
+    # large group that is its common origin or close to it, and most others are similar to it.
+    rarity = F.lpad(F.hex(F.lit(2**62) - F.sum("size")), 16, "0")
+    labels = _stored(members.groupBy("content").agg(rarity.alias("rarity")).select("content", F.concat("rarity", F.hex("content")).alias("class")))
+    shingled = _stored(_shingled(documents).join(labels.select("content"), "content").dropDuplicates(["content"]))
+    members = members.select("band", "content")
+
+    first = members.join(labels, "content").groupBy("band").agg(F.min_by("content", "class").alias("centre"))
+    pairs = members.join(first, "band").where("content != centre").select(F.col("content").alias("a"), F.col("centre").alias("b")).distinct()
+    named = lambda side: labels.select(F.col("content").alias(side), F.col("class").alias(f"class_{side}"))
+    links = _stored(_similar(pairs, shingled, similarity).join(named("a"), "a").join(named("b"), "b").select("a", "b", "class_a", "class_b"))
+    every, turn = links.select("a", "b"), 0
+    placed = members.join(labels, "content")
+    while turn == 0 or not links.isEmpty():
+        turn += 1
+        # Each linked class joins the first one next to it, which is enough to skip settled pairs in
+        # later turns. Classes only grow, so a bucket that holds a single one is settled for good.
         joined = links.select(F.greatest("class_a", "class_b").alias("class"), F.least("class_a", "class_b").alias("root"))
         joined = joined.groupBy("class").agg(F.min("root").alias("root"))
-        labels = _stored(labels.join(joined, "class", "left").select("content", F.coalesce("root", "class").alias("class")))
-        turn += 1
+        placed = placed.join(joined, "class", "left").select("band", "content", F.coalesce("root", "class").alias("class"))
+        sizes = placed.groupBy("band", "class").count().groupBy("band")
+        unsettled = sizes.agg(F.max_by("class", F.struct("count", "class")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
+        open_still = _stored(placed.join(unsettled.select("band", "largest"), "band"))
+        placed = open_still.drop("largest")
+        # There, all but the largest class meet up to CENTRES members, other ones each turn. A bucket
+        # of no more texts is thereby compared in full.
+        rank = F.row_number().over(Window.partitionBy("band").orderBy(F.xxhash64("content", F.lit(turn))))
+        centres = placed.withColumn("rank", rank).where(F.col("rank") <= CENTRES).drop("rank")
+        links = _stored(_similar_centres(open_still.where("class != largest"), centres, shingled, similarity))
+        every = every.union(links.select("a", "b"))
     roots = _components(every).select(F.col("node").alias("content"), F.col("root").alias("class"))
     alone = F.concat(F.lit("row"), F.col("row").cast("string")).cast("binary")
     return signed.join(roots, "content", "left").select("doc_id", "row", F.coalesce("class", "content", alone).alias("class"))
