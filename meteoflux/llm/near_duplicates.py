@@ -236,7 +236,8 @@ def near_duplicate_classes(documents: DataFrame, *, similarity: float = 0.8) ->
     documents needs doc_id and text; other columns only tell repeated rows apart. Texts are bags
     of five-word shingles (a shorter text is one shingle), words being separated by white space
     and compared without ASCII case. Texts whose bags share `similarity` of their union are linked,
-    and linked texts, directly or by way of others, are one class. Returns one row per input row:
+    and linked texts, directly or by way of others, are one class. Where more than CENTRES texts share
+    a bucket, one that is similar to only a few of them may be missed. Returns one row per input row:
     doc_id and class_id, the least doc_id of the class. Texts without words, null or not, are
     classes of their own.
     """
