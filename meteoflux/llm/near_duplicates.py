@@ -17,6 +17,7 @@ SHINGLE = 5  # words
 BANDS, PER_BAND = 22, 6  # texts of similarity 0.8 share a band with a chance of 0.998
 REGISTERS = BANDS * PER_BAND
 CENTRES = 32  # members of a bucket that others are compared with, in each turn
+COUNTERS = 1 << 16  # shingles are counted by this many values of their hash
 
 
 def shingles_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -188,6 +189,45 @@ def _similar_centres(placed: DataFrame, centres: DataFrame, shingled: DataFrame,
     return found.select("a", "to.b", "class_a", "to.class_b").distinct()
 
 
+def _rarest_shingles(texts: DataFrame, similarity: float) -> DataFrame:
+    """Content, class, size and one of the rarest shingles, for as many of these as similar texts must share one of.
+
+    A text that overlaps with another by `similarity` lacks at most the rest of its own shingles
+    there. So whatever the order of shingles, if it is the same for all texts, the first ones of
+    both meet. Rare ones first makes for few meetings.
+    """
+    slot = F.col("shingle").bitwiseAND(F.lit(COUNTERS - 1)).alias("slot")
+    seen = np.zeros(COUNTERS, np.int64)
+    for row in texts.select(F.explode("shingles").alias("shingle")).groupBy(slot).count().collect():  # COUNTERS rows at most
+        seen[row["slot"]] = row["count"]
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                items = batch["shingles"][row].values.to_numpy()
+                needed = len(items) - int(np.ceil(similarity * len(items) - 1e-9)) + 1
+                first = items[np.lexsort((items, seen[items & (COUNTERS - 1)]))[:needed]]
+                named = [pa.repeat(value, len(first)) for value in (batch["content"][row], batch["class"][row], len(items))]
+                yield pa.RecordBatch.from_arrays([*named, pa.array(first)], ["content", "class", "size", "shingle"])
+
+    return texts.select("content", "class", "shingles").mapInArrow(work, "content binary, class string, size long, shingle int")
+
+
+def _links_of_large_buckets(placed: DataFrame, shingled: DataFrame, similarity: float) -> DataFrame:
+    """All links (a, b) between texts of different classes in buckets of more than CENTRES texts."""
+    large = placed.groupBy("band").count().where(F.col("count") > CENTRES)
+    texts = _stored(placed.join(large, "band", "left_semi").select("content", "class").distinct().join(shingled, "content"))
+    rare = _stored(_rarest_shingles(texts, similarity))
+    sizes = rare.groupBy("shingle", "class").count().groupBy("shingle")
+    mixed = sizes.agg(F.max_by("class", F.struct("count", "class")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
+    met = _stored(rare.join(mixed.select("shingle", "largest"), "shingle"))
+    left = met.where("class != largest").select("shingle", F.col("content").alias("a"), F.col("class").alias("class_a"), F.col("size").alias("size_a"))
+    right = met.select("shingle", F.col("content").alias("b"), F.col("class").alias("class_b"), F.col("size").alias("size_b"))
+    fitting = (F.col("class_a") != F.col("class_b")) & _fits(F.col("size_a"), F.col("size_b"), similarity)
+    pairs = left.join(right, "shingle").where(fitting).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return _similar(pairs.distinct(), shingled, similarity)
+
+
 def _classes(documents: DataFrame, similarity: float) -> DataFrame:
     """Doc_id, row tag and class (the name of one of its contents) of each row."""
     tagged = documents.select("doc_id", F.xxhash64(*documents.columns).alias("row"), "text")
@@ -225,6 +265,8 @@ def _classes(documents: DataFrame, similarity: float) -> DataFrame:
         centres = placed.withColumn("rank", rank).where(F.col("rank") <= CENTRES).drop("rank")
         links = _stored(_similar_centres(open_still.where("class != largest"), centres, shingled, similarity))
         every = every.union(links.select("a", "b"))
+    # Classes that are still apart in larger buckets may hold similar texts that were never centres.
+    every = every.union(_links_of_large_buckets(placed, shingled, similarity))
     roots = _components(every).select(F.col("node").alias("content"), F.col("root").alias("class"))
     alone = F.concat(F.lit("row"), F.col("row").cast("string")).cast("binary")
     return signed.join(roots, "content", "left").select("doc_id", "row", F.coalesce("class", "content", alone).alias("class"))
@@ -236,8 +278,7 @@ def near_duplicate_classes(documents: DataFrame, *, similarity: float = 0.8) ->
     documents needs doc_id and text; other columns only tell repeated rows apart. Texts are bags
     of five-word shingles (a shorter text is one shingle), words being separated by white space
     and compared without ASCII case. Texts whose bags share `similarity` of their union are linked,
-    and linked texts, directly or by way of others, are one class. Where more than CENTRES texts share
-    a bucket, one that is similar to only a few of them may be missed. Returns one row per input row:
+    and linked texts, directly or by way of others, are one class. Returns one row per input row:
     doc_id and class_id, the least doc_id of the class. Texts without words, null or not, are
     classes of their own.
     """
