@@ -17,7 +17,7 @@ SHINGLE = 5  # words
 BANDS, PER_BAND = 22, 6  # texts of similarity 0.8 share a band with a chance of 0.998
 REGISTERS = BANDS * PER_BAND
 CENTRES = 32  # members of a bucket that others are compared with, in each turn
-COUNTERS = 1 << 16  # shingles are counted by this many values of their hash
+COUNTERS = 256  # shingles are counted by the square of this many values of their hash
 
 
 def shingles_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -189,43 +189,64 @@ def _similar_centres(placed: DataFrame, centres: DataFrame, shingled: DataFrame,
     return found.select("a", "to.b", "class_a", "to.class_b").distinct()
 
 
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How often shingles occur, by the last 16 bits of their hash. Each task sends sums only."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(COUNTERS**2, np.int64)
+        for batch in batches:
+            sums += np.bincount(batch["shingles"].flatten().to_numpy() & (COUNTERS**2 - 1), minlength=COUNTERS**2)
+        if sums.any():
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(COUNTERS + 1, dtype=np.int32) * COUNTERS), pa.array(sums))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(COUNTERS, dtype=np.int32)), lists], ["part", "counts"])
+
+    parts = texts.select("shingles").mapInArrow(work, "part int, counts array<long>")
+    total = parts.groupBy("part").agg(F.array(*(F.sum(F.col("counts")[number]) for number in range(COUNTERS))).alias("counts"))
+    counts = np.zeros((COUNTERS, COUNTERS), np.int64)
+    for row in total.collect():  # COUNTERS rows at most
+        counts[row["part"]] = row["counts"]
+    return counts.ravel()
+
+
 def _rarest_shingles(texts: DataFrame, similarity: float) -> DataFrame:
-    """Content, class, size and one of the rarest shingles, for as many of these as similar texts must share one of.
+    """Content, class, size and one of the rarest shingles with its place, for as many as similar texts must share one of.
 
     A text that overlaps with another by `similarity` lacks at most the rest of its own shingles
     there. So whatever the order of shingles, if it is the same for all texts, the first ones of
     both meet. Rare ones first makes for few meetings.
     """
-    slot = F.col("shingle").bitwiseAND(F.lit(COUNTERS - 1)).alias("slot")
-    seen = np.zeros(COUNTERS, np.int64)
-    for row in texts.select(F.explode("shingles").alias("shingle")).groupBy(slot).count().collect():  # COUNTERS rows at most
-        seen[row["slot"]] = row["count"]
+    seen = _shingle_counts(texts)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 items = batch["shingles"][row].values.to_numpy()
                 needed = len(items) - int(np.ceil(similarity * len(items) - 1e-9)) + 1
-                first = items[np.lexsort((items, seen[items & (COUNTERS - 1)]))[:needed]]
+                first = items[np.lexsort((items, seen[items & (COUNTERS**2 - 1)]))[:needed]]
                 named = [pa.repeat(value, len(first)) for value in (batch["content"][row], batch["class"][row], len(items))]
-                yield pa.RecordBatch.from_arrays([*named, pa.array(first)], ["content", "class", "size", "shingle"])
+                yield pa.RecordBatch.from_arrays([*named, pa.array(first), pa.array(np.arange(len(first)))], ["content", "class", "size", "shingle", "place"])
+
+    return texts.select("content", "class", "shingles").mapInArrow(work, "content binary, class string, size long, shingle int, place long")
 
-    return texts.select("content", "class", "shingles").mapInArrow(work, "content binary, class string, size long, shingle int")
+
+def _meetings(rare: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of texts of different classes at shingles that can be the first they share, if they are similar."""
+    sizes = rare.groupBy("shingle", "class").count().groupBy("shingle")
+    mixed = sizes.agg(F.max_by("class", F.struct("count", "class")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
+    met = _stored(rare.join(mixed.select("shingle", "largest"), "shingle"))
+    named = lambda side: [F.col(old).alias(new) for old, new in (("content", side), *((name, f"{name}_{side}") for name in ("class", "size", "place")))]
+    left, right = met.where("class != largest").select("shingle", *named("a")), met.select("shingle", *named("b"))
+    # No more can be shared than what follows the first shared shingle in either text, and itself.
+    most = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    enough = most + 1e-6 >= similarity / (1 + similarity) * (F.col("size_a") + F.col("size_b"))
+    return left.join(right, "shingle").where((F.col("class_a") != F.col("class_b")) & enough).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def _links_of_large_buckets(placed: DataFrame, shingled: DataFrame, similarity: float) -> DataFrame:
     """All links (a, b) between texts of different classes in buckets of more than CENTRES texts."""
     large = placed.groupBy("band").count().where(F.col("count") > CENTRES)
     texts = _stored(placed.join(large, "band", "left_semi").select("content", "class").distinct().join(shingled, "content"))
-    rare = _stored(_rarest_shingles(texts, similarity))
-    sizes = rare.groupBy("shingle", "class").count().groupBy("shingle")
-    mixed = sizes.agg(F.max_by("class", F.struct("count", "class")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
-    met = _stored(rare.join(mixed.select("shingle", "largest"), "shingle"))
-    left = met.where("class != largest").select("shingle", F.col("content").alias("a"), F.col("class").alias("class_a"), F.col("size").alias("size_a"))
-    right = met.select("shingle", F.col("content").alias("b"), F.col("class").alias("class_b"), F.col("size").alias("size_b"))
-    fitting = (F.col("class_a") != F.col("class_b")) & _fits(F.col("size_a"), F.col("size_b"), similarity)
-    pairs = left.join(right, "shingle").where(fitting).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return _similar(pairs.distinct(), shingled, similarity)
+    return _similar(_meetings(_stored(_rarest_shingles(texts, similarity)), similarity).distinct(), shingled, similarity)
 
 
 def _classes(documents: DataFrame, similarity: float) -> DataFrame:
