@@ -2,9 +2,9 @@
 
 Without a transactional table format, an upsert is: read the rows of the touched partitions,
 drop the ones whose key is being replaced, add the new rows, and overwrite just those
-partitions (dynamic partition overwrite). The merged rows are first checkpointed, so that the
-final write never reads the files it replaces. The result depends only on
-the inputs, so replaying the same upsert after a failure writes the same partitions.
+partitions (dynamic partition overwrite). An overwrite deletes old files before the new ones are
+in place, so the merged rows are first published as a table of their own next to the target. A
+run that stops inside the overwrite therefore loses nothing: the next upsert finishes it first.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meteoflux.sources.marts import latest_version_path, publish
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -35,6 +36,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def _replace_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
+    (
+        rows.hint("rebalance", partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+
+
+def _apply_merge(spark: SparkSession, merged_path: str, path: str, partition_col: str) -> None:
+    """Put published merged rows in place and record that this is done."""
+    _replace_partitions(spark.read.parquet(merged_path), path, partition_col)
+    publish(spark.createDataFrame([(merged_path,)], "merged string"), f"{path}_state", "applied")
+
+
+def finish_stopped_merge(spark: SparkSession, path: str, partition_col: str) -> None:
+    """Put the merged rows of an upsert in place that stopped before it was done, if there is one."""
+    merged = latest_version_path(spark, f"{path}_state", "merged")
+    if merged is None:
+        return
+    applied = latest_version_path(spark, f"{path}_state", "applied")
+    if applied is None or spark.read.parquet(applied).first()["merged"] != merged:
+        _apply_merge(spark, merged, path, partition_col)
+
+
 def merge_partitions(
     spark: SparkSession,
     updates: DataFrame,
@@ -43,26 +70,18 @@ def merge_partitions(
     partition_col: str,
 ) -> None:
     """Replace rows of `path` whose keys appear in `updates` (which must carry partition_col)."""
+    finish_stopped_merge(spark, path, partition_col)
     updates = updates.checkpoint(eager=True)  # used three times below
-    columns = updates.columns
-    schema = updates.schema
     # The touched partition values (dates or hash buckets) are few; filtering on them as
     # literals prunes the read to those partition folders.
     touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+    if not touched:
+        return
     carried = (
-        read_or_empty(spark, path, schema)
-        .select(*columns)
+        read_or_empty(spark, path, updates.schema)
+        .select(*updates.columns)
         .where(F.col(partition_col).isin(touched))
         .join(updates.select(*keys), keys, "left_anti")
     )
-    # A reliable checkpoint (in the shared checkpoint folder) cuts the lineage to the files
-    # about to be replaced, so the overwrite never reads what it deletes.
-    merged = carried.unionByName(updates).checkpoint(eager=True)
-    (
-        merged.select(*columns)
-        .hint("rebalance", partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    merged = publish(carried.unionByName(updates), f"{path}_state", "merged")
+    _apply_merge(spark, merged, path, partition_col)

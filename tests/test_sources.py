@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meteoflux.schemas import RAW_SCHEMA
+from meteoflux.sources import merge
 from meteoflux.sources.ingest import SchemaMismatch, ingest_raw_observations
 from meteoflux.sources.jdbc import id_slices, scan_jdbc_source
 from meteoflux.sources.marts import latest_version_path, publish, read_published
@@ -63,3 +64,23 @@ def test_published_tables_switch_atomically(spark, scratch):
     publish(raw_rows(spark), scratch, "t")
     assert read_published(spark, scratch, "t").count() == raw_rows(spark).count()
     assert latest_version_path(spark, scratch, "missing") is None
+
+
+def test_upsert_stopped_inside_the_overwrite_loses_no_row(spark, scratch, monkeypatch):
+    path = f"{scratch}/readings"
+    schema = "id int, value string, day int"
+    merge.merge_partitions(spark, spark.createDataFrame([(1, "old", 7), (2, "kept", 7)], schema), path, ["id"], "day")
+    batch = spark.createDataFrame([(1, "new", 7)], schema)
+
+    def stop_after_deleting(rows, target, partition_col):
+        rows.limit(0).write.mode("overwrite").parquet(target)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(merge, "_replace_partitions", stop_after_deleting)
+        with pytest.raises(RuntimeError, match="stopped"):
+            merge.merge_partitions(spark, batch, path, ["id"], "day")
+    assert spark.read.schema(schema).parquet(path).count() == 0
+    merge.merge_partitions(spark, batch, path, ["id"], "day")
+    rows = spark.read.parquet(path).select("id", "value", "day").collect()
+    assert sorted(map(tuple, rows)) == [(1, "new", 7), (2, "kept", 7)]
