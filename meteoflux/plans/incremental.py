@@ -4,7 +4,7 @@ The daily mart is stored partitioned by data_date. New rows (created_at after th
 watermark) name the affected (location_id, data_date) keys; those days are recomputed from all
 of their raw rows (a semi-join, so only the affected days' rows are aggregated) and replace
 their mart rows, while the other rows of the affected date partitions are carried over. Only
-the affected partitions are rewritten (meteoflux.sources.merge), from a staging copy, so a plan
+the affected partitions are rewritten (meteoflux.sources.merge), from published merged rows, so a plan
 never overwrites the files it reads. The created_at watermark is committed next to the mart. Every step is deterministic, so a rerun after a stop
 writes the same partitions again.
 """
