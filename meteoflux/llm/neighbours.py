@@ -25,8 +25,8 @@ PART = 2_000  # rows of a list that one task compares at a time
 class ListIndex:
     """Centroids, their neighbour graph and entry points, and the longest vector's length.
 
-    With one more coordinate, sqrt(longest^2 - length^2), all vectors are equally long, so that the
-    nearest by distance is the one of largest inner product.
+    With one more coordinate, sqrt(longest^2 - length^2), all vectors are equally long. A query has 0
+    there, so that the nearest by distance is the one of largest inner product.
     """
 
     centroids: np.ndarray
@@ -38,6 +38,13 @@ class ListIndex:
         rest = np.maximum(self.longest**2 - (vectors**2).sum(axis=1), 0)
         return np.column_stack([vectors, np.sqrt(rest)])
 
+    def aim(self, queries: np.ndarray) -> np.ndarray:
+        """Queries as points to search from: their length does not change which vectors are best."""
+        largest = np.abs(queries).max(axis=1, keepdims=True)
+        scaled = queries / largest  # squares of very small or large numbers would leave the range
+        lengths = np.sqrt((scaled**2).sum(axis=1, keepdims=True))
+        return np.column_stack([scaled * (self.longest / lengths), np.zeros(len(queries))])
+
     def nearest(self, points: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """The `beam` closest centroids found for each point, closest first, and squared distances."""
         beam = min(beam, len(self.centroids))
@@ -107,7 +114,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return values.reshape(len(column), -1) if len(column) else np.zeros((0, 1))
 
 
-def _posted(rows: DataFrame, index: ListIndex, ratio: float, fewest: int, most: int) -> DataFrame:
+def _posted(rows: DataFrame, index: ListIndex, ratio: float, fewest: int, most: int, *, queries: bool = False) -> DataFrame:
     """Each row once per list whose centroid is at most `ratio` times as far as the closest one.
 
     A row gets `fewest` lists at least: the closest centroid may be the row itself.
@@ -118,7 +125,8 @@ def _posted(rows: DataFrame, index: ListIndex, ratio: float, fewest: int, most:
         for batch in batches:
             if not len(batch):
                 continue
-            lists, far = shared.value.nearest(shared.value.extend(_matrix(batch["vector"])), most)
+            place = shared.value.aim if queries else shared.value.extend
+            lists, far = shared.value.nearest(place(_matrix(batch["vector"])), most)
             near = far <= far[:, :1] * ratio**2
             near[:, :fewest] = True
             row, column = np.nonzero(near)
@@ -136,7 +144,8 @@ def nearest_neighbours(
     Both tables need vec_id and embedding; other columns are ignored. Rows with a null id, or a
     vector that is null, zero, of another length than most, or holds null or non-finite numbers
     take no part. The index is fitted to about `sample` vectors and then holds all of them.
-    `reach` prunes lists by the ratio of centroid distances. Returns query_id, rank (from 1),
+    `reach` prunes lists by the ratio of centroid distances; a query reads at most `most_lists` of
+    every `lists` lists, as uneven vectors are split into more. Returns query_id, rank (from 1),
     vec_id and score, in double precision; ties go to the smaller vec_id.
     """
 
@@ -164,7 +173,8 @@ def nearest_neighbours(
     kept = rows.distinct().withColumn("least", least).where(F.col("least") <= wanted).drop("least")
     posted = _posted(kept, index, 1.2, 1, 6).checkpoint()
     once = asked.groupBy("vector").agg(F.min("id").alias("id"))
-    reading = _posted(once.select("id", "vector"), index, reach, 32, most_lists)
+    most = max(most_lists, -(-most_lists * len(index.centroids) // lists))
+    reading = _posted(once.select("id", "vector"), index, reach, 32, most, queries=True)
     parts = posted.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
     dealt = posted.join(parts, "list").select("list", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"), "id", "vector")
     reading = reading.join(parts, "list").select("list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "id", "vector")

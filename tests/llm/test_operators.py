@@ -83,6 +83,17 @@ def test_nearest_vectors_of_few_rows(spark):
     assert [(row.rank, row.vec_id, row.score) for row in found] == [(1, 1, 1.0), (2, 2, 0.5), (3, 6, -1.0)]
 
 
+def test_nearest_vectors_of_mixed_lengths(spark):
+    random_numbers = np.random.default_rng(3)
+    vectors = random_numbers.normal(size=(10_000, 16)) * random_numbers.lognormal(size=(10_000, 1))
+    table = spark.createDataFrame([(number, row.tolist()) for number, row in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id % 200 = 0")).collect()
+    scores = vectors[::200] @ vectors.T
+    scores[np.arange(50), np.arange(0, 10_000, 200)] = -np.inf
+    best = {(200 * query, int(row)) for query, order in enumerate(np.argsort(-scores, axis=1)) for row in order[:20]}
+    assert len(best & {(row.query_id, row.vec_id) for row in found}) > 0.97 * len(best)
+
+
 def test_toxic_words_are_found_in_unseen_texts():
     texts = [f"{_prose(40)} {'grumbleface' if number % 3 == 0 else ''} {_prose(20)}".encode() for number in range(300)]  # an insult made up for the test
     model = toxicity.fit_span_model(texts, np.arange(300) % 3 == 0)
