@@ -73,16 +73,16 @@ class _Lookalikes(dict):
 
 # Cyrillic and Greek letters drawn like Latin ones
 _LOOKALIKES = _Lookalikes(str.maketrans("авекмнорстухіјѕԁАВЕКМНОРСТУХІЈЅαορνιΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "abekmhopctyxijsdABEKMHOPCTYXIJSaopviABEZHIKMNOPTYX"))
-_FOREIGN = re.compile("[^\x00-ɏ]")
 
 _DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 _DIGIT = rf"(?:{'|'.join(_DIGIT_WORDS)}|[0-9])"
 _SPELLED = re.compile(rf"\b(?=[a-z]){_DIGIT}(?:[ ,.-]{{1,3}}{_DIGIT})+\b|(?<=\+){_DIGIT}(?:[ ,.-]{{1,3}}{_DIGIT})+\b", re.IGNORECASE)
 _DIGIT_TOKEN = re.compile(_DIGIT, re.IGNORECASE)
 _PLUS = re.compile(rf"\bplus[ ]{{1,3}}(?={_DIGIT}\b)", re.IGNORECASE)
-_AT = re.compile(r"\s{0,3}[(\[{<]\s{0,3}(?:at|@)\s{0,3}[)\]}>]\s{0,3}|(?<=\w)\s{1,3}at\s{1,3}(?=[a-z0-9-]{1,63}\s{0,3}[(\[{<]?\s{0,3}dot\b)", re.IGNORECASE)
+_AT = re.compile(r"\s{0,3}[(\[{<]\s{0,3}(?:at|@)\s{0,3}[)\]}>]\s{0,3}|(?<=\w)\s{1,3}at\s{1,3}(?=[a-z0-9-]{1,63}\s{0,3}[(\[{<]?\s{0,3}\bdot\b)", re.IGNORECASE)
 _DOT = re.compile(r"\s{0,3}[(\[{<]\s{0,3}(?:dot|\.)\s{0,3}[)\]}>]\s{0,3}|(?<=\w)\s{1,3}dot\s{1,3}(?=\w)", re.IGNORECASE)
-_HINT = re.compile(r"\bdot\b|[(\[{<]\s{0,3}(?:at|@|\.)\s{0,3}[)\]}>]|\b(?:zero|oh|one|two|three|four|five|six|seven|eight|nine)[ ,.-]", re.IGNORECASE)
+# Matches wherever one of the patterns above does, at less cost
+_HINT = re.compile(r"\b(?:dot\b|plus[ ]|(?:zero|oh|one|two|three|four|five|six|seven|eight|nine)[ ,.-])|[(\[{<]\s{0,3}(?:at|@|\.)\s{0,3}[)\]}>]|\+[0-9][ ,.-]", re.IGNORECASE)
 
 Tape = tuple[str, np.ndarray, np.ndarray]  # text, and where each character starts and ends in the source
 
@@ -118,11 +118,16 @@ def undisguise(text: str) -> Tape:
     return _rewrite(tape, _DOT, lambda match: [(".", match.start(), match.end())])
 
 
+def _disguises(text: str) -> bool:
+    """Whether `undisguise` would change the text."""
+    return (not text.isascii() and text.translate(_LOOKALIKES) != text) or _HINT.search(text) is not None
+
+
 def find_all(text: str) -> list[tuple[int, int, int, bool]]:
     """(start, kind number, end, disguised), in order of start."""
     plain = find_plain(text)
     spans = [(*span, False) for span in plain]
-    if _FOREIGN.search(text) or _HINT.search(text):
+    if _disguises(text):
         reading, starts, ends = undisguise(text)
         for start, kind, end in find_plain(reading):
             first, last = int(starts[start]), int(ends[end - 1])

@@ -24,6 +24,7 @@ def _prose(size):
         ("über: ann at example dot org", [("email", "ann at example dot org", True)]),
         ("host 10.0.0.256 or 10.0.0.7", [("ip", "10.0.0.7", False)]),
         ("card ４１１１ 1111 1111 1111", [("card", "４１１１ 1111 1111 1111", True)]),
+        ("card 4111\xa01111\xa01111\xa01111", [("card", "4111\xa01111\xa01111\xa01111", True)]),
         ("plus one two one two 555 0 1 0 0 please", []),
         ("call +1 (212) 555-0100", [("phone", "+1 (212) 555-0100", False)]),
         ("look at the dot", []),
@@ -35,6 +36,13 @@ def test_personal_data(text, found):
     assert [span for span in spans if span[0] != "phone" or not span[2]] == found
 
 
+@pytest.mark.parametrize("number", ["+33\xa06\xa012\xa034\xa056\xa078", "plus 3 3 6 1 2 3 4 5 6 7 8", "+3,3,6,1,2,3,4,5,6,7,8"])
+def test_disguised_phone_numbers_need_no_other_sign(number):
+    """The numbers are made up for the test."""
+    for text in (f"call {number}", f"“call” {number}"):
+        assert [(text[start:end], disguised) for start, _, end, disguised in personal_data.find_all(text)] == [(number, True)]
+
+
 def test_shards_hold_the_mixture(spark):
     rows = [(number, "big" if number % 3 else None) for number in range(500)] + [(7, "big")] * 4
     dealt = sharding.interleave_by_source(spark.createDataFrame(rows, "doc_id long, source string"), 7).collect()
