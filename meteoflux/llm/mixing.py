@@ -63,41 +63,59 @@ def with_rates(judged: DataFrame, domains: list[str], targets: dict[str, float],
     """Add `rate`, how often to use each document, so that expected words per domain meet the targets.
 
     judged comes from with_domain_chances and should be stored, as every round reads it. targets
-    are shares of all words by domain; they are scaled to one, and a domain without a target gets
-    none. Rates minimise the squared relative errors of the domains' expected word totals, by
-    projected gradient steps from a rate of 1; no rate falls below `least`. The total is that of
-    the input if `least` is 0, else the smallest that leaves no domain with less than it has.
-    A document's rate depends on its chances alone, so the state is one number per domain.
+    are shares of all words by domain, scaled to one. No rate falls below `least`; of all rates that
+    meet the targets, those nearest to 1 are taken. If `least` is 0, the total is that of the input
+    and a domain without a target gets none; else the total follows from the rates, and a domain
+    without a target is left as it is and does not count. Raises ValueError if a target is not met.
+
+    A document's rate depends on its chances alone, so the state is one number per domain. It is
+    found by Newton steps, which rare domains do not slow down.
     """
+    missing = sorted(name for name, target in targets.items() if target > 0 and name not in domains)
+    if missing:
+        raise ValueError(f"no labelled documents of domains with a target: {', '.join(missing)}")
     share = np.array([max(0.0, targets.get(name, 0.0)) for name in domains])
     if not share.sum():
         raise ValueError("no target names a domain of the labelled documents")
-    share = share / share.sum()
-    steps = np.zeros(len(domains))
+    counted = np.flatnonzero(share) if least else np.arange(len(domains))
+    share = share[counted] / share.sum()
+    chances = [F.col("chances")[int(number)] for number in counted]
+    first, second = np.triu_indices(len(counted))
 
-    def rate() -> Column:
-        pull = sum((F.col("chances")[number] * float(step) for number, step in enumerate(steps)), F.lit(0.0))
-        return F.greatest(F.lit(float(least)), 1.0 - pull)
+    def pull(steps: np.ndarray) -> Column:
+        return sum((chance * float(step) for chance, step in zip(chances, steps, strict=True)), F.lit(0.0))
 
-    def totals() -> np.ndarray:
-        used = F.col("words") * rate()
-        row = judged.agg(*(F.sum(used * F.col("chances")[number]) for number in range(len(domains)))).first()
+    def sums(columns: list[Column]) -> np.ndarray:
+        row = judged.agg(*(F.sum(F.col("words") * column) for column in columns)).first()
         return np.array([value or 0.0 for value in row])
 
-    present = totals()
-    if not present.sum():
-        return judged.withColumn("rate", F.lit(1.0))
-    wanted = share * (present.sum() if not least else least * (present[share > 0] / share[share > 0]).max())
-    scale = np.maximum(wanted, 0.001 * wanted.sum())
-    pace = 1 / (present / scale).max()
-    reached = present
+    steps, total = np.zeros(len(counted)), None
     for _ in range(rounds):
-        error = (reached - wanted) / scale
-        if np.abs(error).max() < tolerance:
-            break
-        steps = steps + pace * error
-        reached = totals()
-    return judged.withColumn("rate", rate())
+        free = 1.0 - pull(steps)
+        rate = F.greatest(F.lit(float(least)), free)
+        moving = (free >= least).cast("double")
+        found = sums([rate * chance for chance in chances] + [moving * chances[a] * chances[b] for a, b in zip(first, second, strict=True)])
+        reached = found[: len(counted)]
+        total = reached.sum() if least or total is None else total
+        if not total:
+            return judged.withColumn("rate", F.lit(1.0))
+        wanted = share * total
+        if (np.abs(reached - wanted) < tolerance * np.maximum(wanted, 0.001 * total)).all():
+            return judged.withColumn("rate", rate)
+        slopes = np.zeros((len(counted) + 1, len(counted) + 1))
+        slopes[first, second] = slopes[second, first] = found[len(counted) :] / total
+        slopes[:-1, :-1] += 1e-9 * np.eye(len(counted))  # a domain whose rates are all at `least` has no slope
+        # the last row keeps the total free to change, or leaves it alone
+        slopes[-1, :-1] = slopes[:-1, -1] = share if least else 0.0
+        slopes[-1, -1] = 0.0 if least else 1.0
+        step = np.linalg.solve(slopes, np.append((reached - wanted) / total, 0.0))[:-1]
+        # The rates sought have the least cost; a full step can miss it where rates meet `least`.
+        lengths = 4.0 ** -np.arange(16)
+        rates = [free - pull(step) * float(length) for length in lengths]
+        costs = sums([least * rate + F.pow(F.greatest(F.lit(0.0), rate - least), F.lit(2.0)) / 2 for rate in rates])
+        steps = steps + lengths[np.argmin(costs + lengths * (wanted @ step))] * step
+    shares = ", ".join(f"{domains[number]} {part:.4f} instead of {target:.4f}" for number, part, target in zip(counted, reached / total, share, strict=True))
+    raise ValueError(f"the targets cannot be met: {shares}")
 
 
 def copies(key: Column) -> Column:

@@ -128,3 +128,24 @@ def test_mixture_meets_targets(spark):
         rated = mixing.with_rates(judged.checkpoint(), domains, {"en": 0.5, "de": 0.5}, least=least).collect()
         german = sum(row.words * row.rate * row.chances[0] for row in rated) / sum(row.words * row.rate for row in rated)
         assert abs(german - 0.5) < 0.01 and min(row.rate for row in rated) >= least
+
+
+@pytest.mark.parametrize("least", [0.0, 1.0])
+def test_mixture_meets_targets_of_rare_domains(spark, least):
+    targets = {"de": 0.18, "en": 0.5, "es": 0.14, "fr": 0.18}
+    random_numbers = np.random.default_rng(4)
+    homes = np.append(random_numbers.choice([0, 1, 3], 1_997, p=[0.2, 0.6, 0.2]), [2, 2, 2])
+    chances = 0.97 * np.eye(4)[homes] + 0.03 * random_numbers.dirichlet(np.ones(4) / 9, 2_000)
+    chances[:, 2] *= np.where(homes == 2, 1, 0.01)
+    chances /= chances.sum(axis=1, keepdims=True)
+    judged = spark.createDataFrame([(100, row.tolist()) for row in chances], "words int, chances array<double>")
+    rates = np.array([row.rate for row in mixing.with_rates(judged, sorted(targets), targets, least=least).collect()])
+    assert np.allclose(rates @ chances / rates.sum(), [0.18, 0.5, 0.14, 0.18], atol=0.001) and rates.min() >= least
+
+
+def test_mixture_refuses_targets_out_of_reach(spark):
+    judged = spark.createDataFrame([(10, [0.6, 0.4]), (10, [0.5, 0.5])], "words int, chances array<double>")
+    with pytest.raises(ValueError, match="cannot be met"):
+        mixing.with_rates(judged, ["de", "en"], {"de": 0.1, "en": 0.9}, rounds=5)
+    with pytest.raises(ValueError, match="fr"):
+        mixing.with_rates(judged, ["de", "en"], {"de": 0.5, "fr": 0.5})
