@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoflux.llm.decontamination import evaluate_once, words_of
+from meteoflux.llm.tokens import in_share
 
 BUCKETS = 4_096
 
@@ -31,7 +32,7 @@ def with_domain_chances(documents: DataFrame, labelled: DataFrame, domain: str,
     """
     usable = labelled.where(F.col("text").isNotNull() & F.col(domain).isNotNull()).select("text", F.col(domain).cast("string").alias("domain"))
     share = min(1.0, limit / max(1, usable.count()))
-    chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = usable.where(in_share(F.xxhash64("text"), share))
     words = chosen.select("domain", F.explode(_buckets(F.col("text"))).alias("bucket"))
     seen = {(row["domain"], row["bucket"]): row["count"] for row in words.groupBy("domain", "bucket").count().collect()}  # BUCKETS per domain at most
     texts = {row["domain"]: row["count"] for row in chosen.groupBy("domain").count().collect()}

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoflux.llm.hashing import BYTE_CODES, SequenceHash
@@ -53,7 +53,12 @@ def small_batches(batch: pa.RecordBatch) -> Iterator[tuple[slice, list[bytes]]]:
         yield rows, texts[rows]
 
 
+def in_share(hashed: Column, share: float) -> Column:
+    """Whether a 64-bit hash falls into this share of all hashes, however small the share is."""
+    return F.lit(True) if share >= 1 else hashed.bitwiseAND(F.lit(2**63 - 1)) < F.lit(int(share * 2**63))
+
+
 def sample_rows(rows: DataFrame, limit: int, key: str = "doc_id") -> DataFrame:
     """About `limit` rows, chosen by a hash of their key, the same ones in every run."""
     share = min(1.0, limit / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
+    return rows.where(in_share(F.xxhash64(key, F.lit("sample")), share))

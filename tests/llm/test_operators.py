@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from meteoflux.llm import decontamination, mixing, near_duplicates, neighbours, personal_data, quality, sharding, toxicity
+from meteoflux.llm import decontamination, mixing, near_duplicates, neighbours, personal_data, quality, sharding, tokens, toxicity
 
 DRAW = random.Random(5)
 WORDS = [f"word{number}" for number in range(300)]
@@ -110,6 +110,10 @@ def test_toxic_words_are_found_in_unseen_texts():
     assert scores[1] > 0.7 > max(scores[0], scores[2]) and chances[words.firsts[1] + 2] < 0.5
 
 
+def test_samples_of_many_rows_are_not_empty(spark):
+    assert 2 <= tokens.sample_rows(spark.range(20_000_000), 10, "id").count() <= 25
+
+
 def test_labeller_accuracies_are_recovered():
     random_numbers = np.random.default_rng(2)
     good = random_numbers.random(20_000) < 0.8
