@@ -255,7 +255,8 @@ def _nearest_earlier_fn():
 
         By Cauchy-Schwarz, the distance between two profiles is at least sqrt(24) times the
         difference of their means, so candidates are visited in order of mean difference and the
-        scan stops once that bound exceeds the best distance found.
+        scan stops once that bound exceeds the best distance found by more than rounding can. Of
+        equally near days the latest wins.
         """
         pdf = pdf.sort_values("data_date").reset_index(drop=True)
         prof = np.vstack(pdf["profile"].to_numpy()).astype("float64")
@@ -268,7 +269,7 @@ def _nearest_earlier_fn():
             order = np.argsort(gaps, kind="stable")
             best, best_j = np.inf, -1
             for j in order:
-                if gaps[j] > best:
+                if gaps[j] > best * (1 + 1e-9):
                     break
                 d = float(np.sqrt(((prof[j] - prof[i]) ** 2).sum()))
                 if d < best or (d == best and j > best_j):

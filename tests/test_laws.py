@@ -4,9 +4,11 @@ sampled and learned queries."""
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from meteoflux.operators import readings
 from meteoflux.operators.daily import daily_summary
 from meteoflux.operators.readings import condition_transitions, sample_readings_by_location
 from meteoflux.operators.rollups import approx_daily_quantiles, condition_frequency_by_month
@@ -152,3 +154,12 @@ def test_forecast_beats_persistence(spark):
                           "whose best linear forecast sits at about 0.95 of persistence", strict=False)
 def test_forecast_reaches_the_quality_bar(spark):
     assert _forecast_ratio(spark, "sf0.01") <= 0.95
+
+
+def test_latest_of_equally_near_days_wins():
+    search = readings._nearest_earlier_fn()
+    hours = np.arange(24) * 37 % 101
+    for shift in range(1, 200):
+        profiles = [hours / 100, hours / 100, (hours + shift) / 100]
+        found = search(pd.DataFrame({"location_id": 1, "data_date": [0, 1, 2], "profile": profiles}))
+        assert found["analog_date"].tolist() == [0, 1]
