@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflux.llm import decontamination, mixing, near_duplicates, neighbours, personal_data, quality, sharding, substring_dedup, suffix_dedup, toxicity
+from meteoflux.llm import decontamination, encoding, mixing, near_duplicates, neighbours, personal_data, quality, search, sharding, substring_dedup, suffix_dedup, toxicity
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -89,3 +91,16 @@ def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
     rated = mixing.with_rates(judged.select("doc_id", "words", "chances").checkpoint(), domains, LANGUAGE_SHARES)
     chances = [F.round(F.col("chances")[number], 6).alias(f"chance_{name}") for number, name in enumerate(domains)]
     return rated.select("doc_id", F.col("words").cast("long").alias("n_words"), *chances, "rate", mixing.copies(F.col("doc_id")).alias("copies"))
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they stand for."""
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = encoding.decode_documents(encoding.encode_documents(_read(spark, folder, "documents"), tokenizer_file), tokenizer_file)
+    tokens = F.expr("octet_length(ids) div 4").alias("n_tokens")
+    return texts.select("doc_id", tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return search.rank_documents(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
