@@ -17,7 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -26,6 +26,7 @@ from meteoflux.llm.hashing import BYTE_CODES, SequenceHash
 
 WINDOW = 16  # bytes that decide about a cut
 CHUNK = 1024  # bytes between cuts, on average; a power of two
+AT_ONCE = 100  # texts that the tokenizer is given
 APART = 64  # a cut this close to another candidate is left out
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, 0x0A]] = True
@@ -42,12 +43,13 @@ class Vocabulary:
     sizes: np.ndarray
     special: re.Pattern[bytes] | None
 
-    def encode(self, texts: list[bytes]) -> list[list[int]]:
-        found = self.tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return [one.ids for one in found]
-
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, ids.tolist()))
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Ids of each text; a few texts at a time, as the tokenizer's own results are large."""
+        out = []
+        for first in range(0, len(texts), AT_ONCE):
+            part = [text.decode() for text in texts[first : first + AT_ONCE]]
+            out += [np.array(one.ids, np.uint32) for one in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        return out
 
 
 @lru_cache(maxsize=2)
@@ -70,6 +72,12 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(tokenizer, pieces, np.array([len(piece) for piece in pieces]), special)
 
 
+def _in_order(*places: np.ndarray) -> np.ndarray:
+    """The distinct places of a few sorted arrays."""
+    merged = np.sort(np.concatenate(places), kind="stable")
+    return merged[np.diff(merged, prepend=-1) > 0]
+
+
 class Chunks:
     """Texts laid end to end, the chunks that they fall into, and the places where a token surely begins."""
 
@@ -84,19 +92,25 @@ class Chunks:
         cuts = cuts[(signs[cuts] & 0xC0) != 0x80]
         text = np.searchsorted(self.heads, cuts, side="right") - 1
         cuts = cuts[cuts - self.heads[text] >= WINDOW]
-        # No token reaches from a printed character into the white space after it.
-        sure = np.flatnonzero(SPACES[signs[1:]] & PRINTED[signs[:-1]]) + 1
-        edges = [self.heads]
+        self.edges = self.heads
         spans = [match.span() for match in special.finditer(self.data)] if special else []
         spans = np.array([span for span in spans if self._in_one_text(*span)], np.int64).reshape(-1, 2)
         if len(spans):
-            edges.append(spans.ravel())
-            cuts, sure = (places[~self._inside(places, spans)] for places in (cuts, sure))
-        self.starts = np.unique(np.concatenate([*edges, cuts]))
-        self.sure = np.unique(np.concatenate([*edges, sure]))
+            self.edges = np.concatenate([self.heads, spans.ravel()])
+            cuts = cuts[~self._inside(cuts, spans)]
+        self.spans = spans
+        self.starts = _in_order(self.edges, cuts)
         self.starts, self.ends = self.starts[:-1], self.starts[1:]
         self.names = hashes.slices(self.starts, self.ends - self.starts).view(np.int64)
 
+    def sure_places(self) -> np.ndarray:
+        """Where a token begins whatever stands before: none reaches from a printed character into white space."""
+        signs = np.frombuffer(self.data, np.uint8)
+        sure = np.flatnonzero(SPACES[signs[1:]] & PRINTED[signs[:-1]]) + 1
+        if len(self.spans):
+            sure = sure[~self._inside(sure, self.spans)]
+        return _in_order(self.edges, sure)
+
     def _in_one_text(self, start: int, end: int) -> bool:
         return np.searchsorted(self.heads, start, side="right") == np.searchsorted(self.heads, end, side="left")
 
@@ -109,10 +123,14 @@ class Chunks:
         return [self.data[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
 
 
-def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """All ids in one array, and the number in each list."""
-    counts = np.array([len(one) for one in lists], np.int64)
-    return np.fromiter((number for one in lists for number in one), np.int64, int(counts.sum())), counts
+def _joined(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in one array, and the number in each part."""
+    return np.concatenate([np.zeros(0, np.uint32), *parts]), np.array([len(part) for part in parts], np.int64)
+
+
+def bytes_of(ids: np.ndarray, pieces: list[bytes]) -> bytes:
+    """What the tokens stand for."""
+    return b"".join(map(pieces.__getitem__, ids.tolist()))
 
 
 def encode_texts(texts: list[bytes], vocabulary: Vocabulary, known: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -122,23 +140,24 @@ def encode_texts(texts: list[bytes], vocabulary: Vocabulary, known: dict[int, np
     own = chunks.texts(chunks.starts[first], chunks.ends[first])
     # Equal names of different chunks are most unlikely, but a foreign result is only used if it gives this text.
     given = [known.get(name) for name in names.tolist()]
-    fits = [ids is not None and vocabulary.decode(ids) == text for ids, text in zip(given, own, strict=True)]
+    fits = [ids is not None and bytes_of(ids, vocabulary.pieces) == text for ids, text in zip(given, own, strict=True)]
     fresh = iter(vocabulary.encode([text for text, fit in zip(own, fits, strict=True) if not fit]))
-    ids, counts = _flat([old.tolist() if fit else next(fresh) for old, fit in zip(given, fits, strict=True)])
+    ids, counts = _joined([old if fit else next(fresh) for old, fit in zip(given, fits, strict=True)])
     begins, many = (np.cumsum(counts) - counts)[which], counts[which]
     ids = ids[np.repeat(begins - np.cumsum(many) + many, many) + np.arange(many.sum())]
     places = np.cumsum(vocabulary.sizes[ids]) - vocabulary.sizes[ids]
 
-    torn = np.searchsorted(chunks.sure, chunks.starts, side="right") - 1
-    torn = np.unique(torn[chunks.sure[torn] != chunks.starts])
-    again = np.zeros(len(chunks.sure), bool)
+    sure = chunks.sure_places()
+    torn = np.searchsorted(sure, chunks.starts, side="right") - 1
+    torn = np.unique(torn[sure[torn] != chunks.starts])
+    again = np.zeros(len(sure), bool)
     again[torn] = True
-    kept = ~again[np.searchsorted(chunks.sure, places, side="right") - 1] if len(places) else np.zeros(0, bool)
-    whole = chunks.texts(chunks.sure[torn], chunks.sure[torn + 1])
-    mended, counts = _flat(vocabulary.encode(whole))
+    kept = ~again[np.searchsorted(sure, places, side="right") - 1]
+    starts, ends = sure[torn], sure[torn + 1] if len(torn) else torn
+    mended, counts = _joined(vocabulary.encode(chunks.texts(starts, ends)))
     lengths = vocabulary.sizes[mended]
     runs = np.cumsum(lengths) - lengths
-    base = chunks.sure[torn] - (np.cumsum(chunks.sure[torn + 1] - chunks.sure[torn]) - (chunks.sure[torn + 1] - chunks.sure[torn]))
+    base = starts - np.cumsum(ends - starts) + (ends - starts)
     ids, places = np.concatenate([ids[kept], mended]), np.concatenate([places[kept], runs + np.repeat(base, counts)])
     order = np.argsort(places, kind="stable")
     return ids[order], np.searchsorted(places[order], chunks.heads)
@@ -165,7 +184,9 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
         return pa.table({"block": pa.array(np.full(len(names), rows["block"][0].as_py(), np.int32)), "chunk": pa.array(names)})
 
     held = by_block.applyInArrow(list_chunks, "block int, chunk long")
-    shared = held.groupBy("chunk").agg(F.min("block").alias("block"), F.count("*").alias("blocks")).where("blocks > 1").select("block", "chunk")
+    holders = Window.partitionBy("chunk")
+    shared = held.select("*", F.min("block").over(holders).alias("first"), F.max("block").over(holders).alias("last")).where("first < last")
+    asked = shared.where("block = first").select("block", "chunk")
 
     def encode_shared(rows: pa.Table, asked: pa.Table) -> pa.Table:
         vocabulary = load_vocabulary(tokenizer_file)
@@ -174,17 +195,17 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
         chunks = Chunks(_binary_texts(rows), vocabulary.special)
         names, first = np.unique(chunks.names, return_index=True)
         mine = first[np.searchsorted(names, np.sort(asked["chunk"].to_numpy()))]
-        ids, counts = _flat(vocabulary.encode(chunks.texts(chunks.starts[mine], chunks.ends[mine])))
-        return pa.table({"chunk": pa.array(chunks.names[mine]), "ids": as_binary(ids.astype(np.uint32), counts)})
+        ids, counts = _joined(vocabulary.encode(chunks.texts(chunks.starts[mine], chunks.ends[mine])))
+        return pa.table({"chunk": pa.array(chunks.names[mine]), "ids": as_binary(ids, counts)})
 
-    encoded = by_block.cogroup(shared.groupBy("block")).applyInArrow(encode_shared, "chunk long, ids binary")
-    given = held.join(encoded, "chunk")
+    encoded = by_block.cogroup(asked.groupBy("block")).applyInArrow(encode_shared, "chunk long, ids binary")
+    given = shared.select("block", "chunk").join(encoded, "chunk")
 
     def encode_block(rows: pa.Table, given: pa.Table) -> pa.Table:
         ids, counts = from_binary(given["ids"], np.uint32)
         known = dict(zip(given["chunk"].to_pylist(), np.split(ids, np.cumsum(counts)[:-1]), strict=True)) if len(given) else {}
         ids, firsts = encode_texts(_binary_texts(rows), load_vocabulary(tokenizer_file), known)
-        return pa.table({"doc_id": rows["doc_id"], "ids": as_binary(ids.astype(np.uint32), np.diff(firsts))})
+        return pa.table({"doc_id": rows["doc_id"], "ids": as_binary(ids, np.diff(firsts))})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return by_block.cogroup(given.groupBy("block")).applyInArrow(encode_block, f"doc_id {kind}, ids binary")
@@ -192,11 +213,11 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """The texts (column text) of encoded documents, next to their other columns; null ids give an empty text."""
+    pieces = encoded.sparkSession.sparkContext.broadcast(load_vocabulary(tokenizer_file).pieces)  # one per token of the vocabulary
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = load_vocabulary(tokenizer_file)
         for batch in batches:
-            texts = [vocabulary.decode(np.frombuffer(ids or b"", "<u4")).decode(errors="replace") for ids in batch["ids"].to_pylist()]
+            texts = [bytes_of(np.frombuffer(ids or b"", "<u4"), pieces.value).decode(errors="replace") for ids in batch["ids"].to_pylist()]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
     fields = [field for field in encoded.schema.fields if field.name != "text"]
