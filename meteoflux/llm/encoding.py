@@ -23,10 +23,12 @@ from tokenizers import Tokenizer
 
 from meteoflux.llm.blocks import as_binary, from_binary, in_blocks
 from meteoflux.llm.hashing import BYTE_CODES, SequenceHash
+from meteoflux.llm.tokens import in_parts
 
 WINDOW = 16  # bytes that decide about a cut
 CHUNK = 1024  # bytes between cuts, on average; a power of two
-AT_ONCE = 100  # texts that the tokenizer is given
+PART_BYTES = 300_000  # text that is cut and put together at a time
+AT_ONCE = 100  # texts that are encoded or decoded at a time
 APART = 64  # a cut this close to another candidate is left out
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, 0x0A]] = True
@@ -134,7 +136,10 @@ def bytes_of(ids: np.ndarray, pieces: list[bytes]) -> bytes:
 
 
 def encode_texts(texts: list[bytes], vocabulary: Vocabulary, known: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts, and where each text's begin (one more at the end); `known` holds chunks encoded elsewhere."""
+    """Ids of all texts, and where each text's begin (one more at the end).
+
+    `known` holds the ids of chunks that were encoded before, and takes up those of new ones.
+    """
     chunks = Chunks(texts, vocabulary.special)
     names, first, which = np.unique(chunks.names, return_index=True, return_inverse=True)
     own = chunks.texts(chunks.starts[first], chunks.ends[first])
@@ -142,7 +147,9 @@ def encode_texts(texts: list[bytes], vocabulary: Vocabulary, known: dict[int, np
     given = [known.get(name) for name in names.tolist()]
     fits = [ids is not None and bytes_of(ids, vocabulary.pieces) == text for ids, text in zip(given, own, strict=True)]
     fresh = iter(vocabulary.encode([text for text, fit in zip(own, fits, strict=True) if not fit]))
-    ids, counts = _joined([old if fit else next(fresh) for old, fit in zip(given, fits, strict=True)])
+    used = [old if fit else next(fresh) for old, fit in zip(given, fits, strict=True)]
+    known.update(zip(names.tolist(), used, strict=True))
+    ids, counts = _joined(used)
     begins, many = (np.cumsum(counts) - counts)[which], counts[which]
     ids = ids[np.repeat(begins - np.cumsum(many) + many, many) + np.arange(many.sum())]
     places = np.cumsum(vocabulary.sizes[ids]) - vocabulary.sizes[ids]
@@ -180,7 +187,9 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     by_block = blocks.groupBy("block")
 
     def list_chunks(rows: pa.Table) -> pa.Table:
-        names = np.unique(Chunks(_binary_texts(rows), load_vocabulary(tokenizer_file).special).names)
+        special = load_vocabulary(tokenizer_file).special
+        texts = _binary_texts(rows)
+        names = np.unique(np.concatenate([Chunks(texts[part], special).names for part in in_parts(texts, PART_BYTES)]))
         return pa.table({"block": pa.array(np.full(len(names), rows["block"][0].as_py(), np.int32)), "chunk": pa.array(names)})
 
     held = by_block.applyInArrow(list_chunks, "block int, chunk long")
@@ -192,11 +201,14 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
         vocabulary = load_vocabulary(tokenizer_file)
         if not len(asked):
             return pa.table({"chunk": pa.array([], pa.int64()), "ids": pa.array([], pa.binary())})
-        chunks = Chunks(_binary_texts(rows), vocabulary.special)
-        names, first = np.unique(chunks.names, return_index=True)
-        mine = first[np.searchsorted(names, np.sort(asked["chunk"].to_numpy()))]
-        ids, counts = _joined(vocabulary.encode(chunks.texts(chunks.starts[mine], chunks.ends[mine])))
-        return pa.table({"chunk": pa.array(chunks.names[mine]), "ids": as_binary(ids, counts)})
+        texts, wanted = _binary_texts(rows), set(asked["chunk"].to_pylist())
+        found: dict[int, bytes] = {}
+        for part in in_parts(texts, PART_BYTES):
+            chunks = Chunks(texts[part], vocabulary.special)
+            mine = np.flatnonzero([name in wanted for name in chunks.names.tolist()])
+            found.update(zip(chunks.names[mine].tolist(), chunks.texts(chunks.starts[mine], chunks.ends[mine]), strict=True))
+        ids, counts = _joined(vocabulary.encode(list(found.values())))
+        return pa.table({"chunk": pa.array(list(found), pa.int64()), "ids": as_binary(ids, counts)})
 
     encoded = by_block.cogroup(asked.groupBy("block")).applyInArrow(encode_shared, "chunk long, ids binary")
     given = shared.select("block", "chunk").join(encoded, "chunk")
@@ -204,8 +216,12 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     def encode_block(rows: pa.Table, given: pa.Table) -> pa.Table:
         ids, counts = from_binary(given["ids"], np.uint32)
         known = dict(zip(given["chunk"].to_pylist(), np.split(ids, np.cumsum(counts)[:-1]), strict=True)) if len(given) else {}
-        ids, firsts = encode_texts(_binary_texts(rows), load_vocabulary(tokenizer_file), known)
-        return pa.table({"doc_id": rows["doc_id"], "ids": as_binary(ids, np.diff(firsts))})
+        texts, ids, counts = _binary_texts(rows), [], []
+        for part in in_parts(texts, PART_BYTES):
+            some, firsts = encode_texts(texts[part], load_vocabulary(tokenizer_file), known)
+            ids.append(some)
+            counts.append(np.diff(firsts))
+        return pa.table({"doc_id": rows["doc_id"], "ids": as_binary(np.concatenate(ids), np.concatenate(counts))})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return by_block.cogroup(given.groupBy("block")).applyInArrow(encode_block, f"doc_id {kind}, ids binary")
@@ -216,7 +232,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     pieces = encoded.sparkSession.sparkContext.broadcast(load_vocabulary(tokenizer_file).pieces)  # one per token of the vocabulary
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (large.slice(first, AT_ONCE) for large in batches for first in range(0, len(large), AT_ONCE)):
             texts = [bytes_of(np.frombuffer(ids or b"", "<u4"), pieces.value).decode(errors="replace") for ids in batch["ids"].to_pylist()]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
