@@ -45,6 +45,11 @@ class Vocabulary:
     sizes: np.ndarray
     special: re.Pattern[bytes] | None
 
+    @property
+    def stored_as(self) -> type:
+        """The smallest integers that hold all ids."""
+        return np.uint16 if len(self.sizes) <= 1 << 16 else np.uint32
+
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Ids of each text; a few texts at a time, as the tokenizer's own results are large."""
         out = []
@@ -208,17 +213,19 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
             mine = np.flatnonzero([name in wanted for name in chunks.names.tolist()])
             found.update(zip(chunks.names[mine].tolist(), chunks.texts(chunks.starts[mine], chunks.ends[mine]), strict=True))
         ids, counts = _joined(vocabulary.encode(list(found.values())))
-        return pa.table({"chunk": pa.array(list(found), pa.int64()), "ids": as_binary(ids, counts)})
+        return pa.table({"chunk": pa.array(list(found), pa.int64()), "ids": as_binary(ids.astype(vocabulary.stored_as), counts)})
 
     encoded = by_block.cogroup(asked.groupBy("block")).applyInArrow(encode_shared, "chunk long, ids binary")
     given = shared.select("block", "chunk").join(encoded, "chunk")
 
     def encode_block(rows: pa.Table, given: pa.Table) -> pa.Table:
-        ids, counts = from_binary(given["ids"], np.uint32)
+        vocabulary = load_vocabulary(tokenizer_file)
+        ids, counts = from_binary(given["ids"], vocabulary.stored_as)
+        ids = ids.astype(np.uint32)
         known = dict(zip(given["chunk"].to_pylist(), np.split(ids, np.cumsum(counts)[:-1]), strict=True)) if len(given) else {}
         texts, ids, counts = _binary_texts(rows), [], []
         for part in in_parts(texts, PART_BYTES):
-            some, firsts = encode_texts(texts[part], load_vocabulary(tokenizer_file), known)
+            some, firsts = encode_texts(texts[part], vocabulary, known)
             ids.append(some)
             counts.append(np.diff(firsts))
         return pa.table({"doc_id": rows["doc_id"], "ids": as_binary(np.concatenate(ids), np.concatenate(counts))})
