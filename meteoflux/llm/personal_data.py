@@ -47,7 +47,7 @@ def find_plain(text: str) -> list[tuple[int, int, int]]:
             last = match.end()
             spans.append((start, 0, last))
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in match.group().split(".")):
+        if all(len(part) < 4 and int(part or 0) <= 255 for part in (part.lstrip("0") for part in match.group().split("."))):
             spans.append((match.start(), 1, match.end()))
     for match in _CARD.finditer(text):
         if match.end() - match.start() >= 12:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoflux.llm.tokens import Words, in_parts, sample_rows, small_batches
+from meteoflux.llm.tokens import Words, in_parts, in_share, sample_rows, small_batches
 
 CHAIN = 256  # words per chain; longer texts are several chains
 FEATURES = 1 << 18
@@ -178,16 +178,28 @@ def fit_span_model(texts: list[bytes], toxic: np.ndarray, *, rounds: int = 60) -
     return model
 
 
-def train(documents: DataFrame, labels: DataFrame, *, limit: int = 5_000) -> SpanModel:
-    """Fit on about `limit` labelled documents, chosen by a hash of doc_id.
+def train(documents: DataFrame, labels: DataFrame, *, limit: int = 5_000, most_bytes: int = 40_000_000) -> SpanModel:
+    """Fit on about `limit` labelled documents, or on as many as have `most_bytes` of text, chosen by a hash of doc_id.
 
     labels needs doc_id and toxic (0 or 1); null labels and labels without a document are ignored,
-    and a document labelled more than once is toxic if any label says so.
+    and a document labelled more than once is toxic if any label says so. The sample is fitted in
+    one task, which returns only the model. Without labelled texts, nothing is found toxic.
     """
     labelled = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
     chosen = F.broadcast(sample_rows(labelled, limit))  # at most about `limit` rows
-    rows = documents.where("text is not null").select("doc_id", "text").join(chosen, "doc_id").select("text", "_toxic").toArrow()
-    return fit_span_model(rows["text"].cast(pa.binary()).to_pylist(), rows["_toxic"].to_numpy() > 0)
+    rows = documents.where("text is not null").select("doc_id", "text").join(chosen, "doc_id")
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    rows = rows.where(in_share(F.xxhash64("doc_id", F.lit("bytes")), most_bytes / size))
+
+    def fit(table: pa.Table) -> pa.Table:
+        texts, toxic = table["text"].cast(pa.binary()).to_pylist(), table["_toxic"].to_numpy() > 0
+        order = sorted(range(len(texts)), key=texts.__getitem__)  # whatever the order in which rows arrive
+        model = fit_span_model([texts[row] for row in order], toxic[order])
+        return pa.table({"part": ["weights", "transitions", "calibration"], "numbers": [model.weights, model.transitions, model.calibration]})
+
+    parts = rows.select("text", "_toxic").groupBy().applyInArrow(fit, "part string, numbers array<double>")
+    fitted = {row["part"]: np.array(row["numbers"]) for row in parts.collect()}  # FEATURES numbers and a few
+    return SpanModel(**fitted) if fitted else fit_span_model([], np.zeros(0, bool))
 
 
 def score_toxicity(documents: DataFrame, model: SpanModel) -> DataFrame:

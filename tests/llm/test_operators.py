@@ -28,6 +28,7 @@ def _prose(size):
         ("plus one two one two 555 0 1 0 0 please", []),
         ("call +1 (212) 555-0100", [("phone", "+1 (212) 555-0100", False)]),
         ("look at the dot", []),
+        ("1.2.3." + "0" * 5_000 + "1", [("ip", "1.2.3." + "0" * 5_000 + "1", False)]),
         ("", []),
     ],
 )
@@ -110,6 +111,15 @@ def test_toxic_words_are_found_in_unseen_texts():
     assert scores[1] > 0.7 > max(scores[0], scores[2]) and chances[words.firsts[1] + 2] < 0.5
 
 
+def test_toxicity_is_learned_from_labelled_rows(spark, documents):
+    texts = [f"{_prose(30)} {'grumbleface' if number % 3 == 0 else ''} {_prose(9)}" for number in range(240)]  # an insult made up for the test
+    table = documents([*texts, None, ""])
+    labels = spark.createDataFrame([(number, int(number % 3 == 0)) for number in range(180)] + [(240, 1), (999, 0), (5, None), (None, 1)], "doc_id long, toxic int")
+    kept = toxicity.drop_toxic(table, toxicity.train(table, labels)).collect()
+    assert {row.doc_id for row in kept} == {number for number in range(242) if number % 3 or number == 240}
+    assert toxicity.drop_toxic(table, toxicity.train(table, labels.limit(0))).count() == 242
+
+
 def test_samples_of_many_rows_are_not_empty(spark):
     assert 2 <= tokens.sample_rows(spark.range(20_000_000), 10, "id").count() <= 25
 
