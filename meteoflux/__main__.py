@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--run-date", type=dt.date.fromisoformat, default=dt.date.today(), help="day of the run (today)")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today(), help="last day of the trends (today)")
-    parser.add_argument("--on-check-failure", choices=("raise", "warn"), default="raise", help="what failed data tests do to the daily run")
+    parser.add_argument("--on-failed-check", choices=("stop", "report"), default="stop", help="what failed data tests do to the daily run")
     parser.add_argument("--list", action="store_true", help="list the available jobs")
     args = parser.parse_args(argv)
     runnable = available()
@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"meteoflux-{args.job}").getOrCreate()
     accepted = inspect.signature(runnable[args.job]).parameters
-    options = {name: getattr(args, name) for name in ("run_date", "as_of", "on_check_failure") if name in accepted}
+    options = {name: getattr(args, name) for name in ("run_date", "as_of", "on_failed_check") if name in accepted}
     result = runnable[args.job](spark, args.base_dir, **options)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflux.schemas import RAW_COLUMNS, RAW_SCHEMA
-from meteoflux.sources.marts import latest_group_paths, publish_tables
+from meteoflux.sources.marts import latest_paths, publish_tables
 
 GROUP = "raw_store"
 
 
 def current_tables(spark: SparkSession, root: str, initial_live: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(live, archive) of the newest commit; the initial raw table and an empty archive before any."""
-    paths = latest_group_paths(spark, root, GROUP)
+    paths = latest_paths(spark, f"{root}/{GROUP}")
     if paths is None:
         return initial_live.select(*RAW_COLUMNS), spark.createDataFrame([], RAW_SCHEMA)
     return (
@@ -39,14 +39,12 @@ def archive_old_observations(
     old = F.col("fetch_date") < F.lit(cutoff)
     moved = live.where(old)
     kept = live.where(~old | F.col("fetch_date").isNull())
-    paths = publish_tables({"live": kept, "archive": archive.unionByName(moved)}, root, GROUP)
-    return archive_counts(spark, paths)
+    written = publish_tables({"live": kept, "archive": archive.unionByName(moved)}, f"{root}/{GROUP}")
+    return archive_counts(written["live"], written["archive"])
 
 
-def archive_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    live = spark.read.schema(RAW_SCHEMA).parquet(paths["live"])
-    arch = spark.read.schema(RAW_SCHEMA).parquet(paths["archive"])
-    a = arch.groupBy("location_id").agg(F.count(F.lit(1)).alias("archived_rows"))
+def archive_counts(live: DataFrame, archive: DataFrame) -> DataFrame:
+    a = archive.groupBy("location_id").agg(F.count(F.lit(1)).alias("archived_rows"))
     l_ = live.groupBy("location_id").agg(F.count(F.lit(1)).alias("live_rows"))
     zero = F.lit(0).cast("long")
     return a.join(l_, "location_id", "full").select(

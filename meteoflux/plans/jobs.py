@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the input tables
 (historical_weather_data, weather_locations, climate_zone_limits as <name>.parquet) and returns
 the job's result DataFrame. Jobs that write tables write them below the cluster's shared folder
-(spark.checkpoint.dir), in a fresh folder per run, and return what they read back.
+(spark.checkpoint.dir) and return what they read back. Marts have a fixed home there, where readers
+open them by name and a later run replaces them; other tables get a fresh folder per run.
 
 The date arguments default to the run that follows the last fetch batch of the history
 (run date and as-of date 2025-01-01); every job accepts its own dates as keyword arguments.
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from meteoflux.operators import conditions as condition_ops
 from meteoflux.operators import daily as daily_ops
 from meteoflux.operators import forecast as forecast_ops
+from meteoflux.operators import gaps as gap_ops
+from meteoflux.operators import history as history_ops
 from meteoflux.operators import ingestion as ingestion_ops
 from meteoflux.operators import quality as quality_ops
 from meteoflux.operators import readings as reading_ops
@@ -25,10 +28,11 @@ from meteoflux.operators import series as series_ops
 from meteoflux.operators import spatial as spatial_ops
 from meteoflux.operators import staging as staging_ops
 from meteoflux.operators import trends as trend_ops
+from meteoflux.operators.catalog import profile_tables
 from meteoflux.plans import refresh as refresh_plan
 from meteoflux.sources import tables
-from meteoflux.sources.marts import publish
-from meteoflux.sources.tables import new_run_dir
+from meteoflux.sources.marts import open_tables, publish_tables
+from meteoflux.sources.tables import marts_home, new_run_dir
 
 RUN_DATE = dt.date(2025, 1, 1)
 AS_OF = dt.date(2025, 1, 1)
@@ -59,6 +63,10 @@ def stored_daily_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_table(spark, base_dir).checkpoint()
 
 
+def _published(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    return publish_tables({name: rows}, marts_home(spark))[name]
+
+
 def trends_table(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     return trend_ops.daily_trends(daily_table(spark, base_dir), as_of)
 
@@ -72,17 +80,13 @@ def stage_observations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The daily mart, published as a table and read back."""
-    path = publish(daily_table(spark, base_dir), new_run_dir(spark, "daily"), refresh_plan.DAILY_MART)
-    return spark.read.parquet(path)
+    """The daily mart, replaced in full under its name and read back."""
+    return _published(spark, refresh_plan.DAILY_MART, daily_table(spark, base_dir))
 
 
 def daily_trends(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """The trends mart for `as_of`, published as a table and read back."""
-    path = publish(
-        trends_table(spark, base_dir, as_of), new_run_dir(spark, "trends"), refresh_plan.TRENDS_MART
-    )
-    return spark.read.parquet(path)
+    """The trends mart for `as_of`, replaced in full under its name and read back."""
+    return _published(spark, refresh_plan.TRENDS_MART, trends_table(spark, base_dir, as_of))
 
 
 def business_summary(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -116,9 +120,50 @@ def check_freshness(spark: SparkSession, base_dir: str, run_date: dt.date = RUN_
     )
 
 
-def check_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    raw = raw_table(spark, base_dir)
-    return quality_ops.check_report(raw, daily_ops.daily_summary(staging_ops.stage_observations(raw)))
+def check_report(
+    spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF, on_failed_check: str = "stop"
+) -> DataFrame:
+    """Publish both marts, then count the failures of the six data tests. A failed test ends the run
+    with an error and leaves the new marts in place; with on_failed_check='report' it goes on."""
+    marts = _publish_marts(spark, base_dir, as_of)
+    report = quality_ops.check_report(raw_table(spark, base_dir), marts[refresh_plan.DAILY_MART]).checkpoint()
+    refresh_plan.report_failures(report, on_failed_check)
+    return report
+
+
+def _publish_marts(spark: SparkSession, base_dir: str, as_of: dt.date) -> dict[str, DataFrame]:
+    daily = stored_daily_table(spark, base_dir)
+    marts = {refresh_plan.DAILY_MART: daily, refresh_plan.TRENDS_MART: trend_ops.daily_trends(daily, as_of)}
+    return publish_tables(marts, marts_home(spark))
+
+
+def publish_mart_catalog(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Replace both marts together, then profile every column of the tables that readers find by name."""
+    _publish_marts(spark, base_dir, as_of)
+    return profile_tables(open_tables(spark, marts_home(spark), refresh_plan.DAILY_MART, refresh_plan.TRENDS_MART))
+
+
+def daily_mart_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each daily row that scheduled runs published, written as a table."""
+    versions = history_ops.mart_versions(raw_table(spark, base_dir))
+    return _published(spark, "daily_mart_versions", versions.select(*history_ops.VERSION_COLUMNS))
+
+
+def run_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each scheduled run saw, and how the data tests stood at that moment."""
+    return history_ops.run_history(raw_table(spark, base_dir))
+
+
+def forecast_training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily means next to what the marts showed a day earlier, written as a table."""
+    return _published(spark, "forecast_training_rows", history_ops.forecast_training_rows(raw_table(spark, base_dir)))
+
+
+def restate_by_observed_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily temperatures by the day of the readings next to the published means, written as a table."""
+    staged = staged_table(spark, base_dir)
+    restated = history_ops.restate_by_observed_day(staged, daily_ops.daily_summary(staged))
+    return _published(spark, "restated_days", restated)
 
 
 def refresh_marts(
@@ -126,18 +171,17 @@ def refresh_marts(
     base_dir: str,
     run_date: dt.date = RUN_DATE,
     as_of: dt.date = AS_OF,
-    on_check_failure: str = "warn",
+    on_failed_check: str = "stop",
 ) -> DataFrame:
-    """The daily run. The test tables carry dirty rows on purpose, so failed data tests are
-    reported as warnings here; pass on_check_failure='raise' for a production gate."""
+    """The daily run: stops at a missing batch and, unless told to report them only, at failed checks."""
     return refresh_plan.refresh_marts(
         spark,
         raw_table(spark, base_dir),
         locations_table(spark, base_dir),
-        new_run_dir(spark, "refresh"),
+        marts_home(spark),
         run_date,
         as_of,
-        on_check_failure=on_check_failure,
+        on_failed_check=on_failed_check,
     )
 
 
@@ -146,6 +190,7 @@ def refresh_marts_rerun(
     base_dir: str,
     run_date: dt.date = RUN_DATE,
     as_of: dt.date = AS_OF,
+    on_failed_check: str = "stop",
     stop_after: str = "daily",
 ) -> DataFrame:
     """A run stopped after `stop_after`, then started again with the same arguments."""
@@ -153,11 +198,11 @@ def refresh_marts_rerun(
         spark,
         raw_table(spark, base_dir),
         locations_table(spark, base_dir),
-        new_run_dir(spark, "refresh-rerun"),
+        marts_home(spark),
         run_date,
         as_of,
         stop_after=stop_after,
-        on_check_failure="warn",
+        on_failed_check=on_failed_check,
     )
 
 
@@ -317,6 +362,12 @@ def gap_fill_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     return reading_ops.gap_fill_hourly(rollup_ops.hourly_resample(staged_table(spark, base_dir)))
 
 
+def fill_long_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Learned temperatures for gaps too long for a straight line, with a test on hidden dates."""
+    hourly = rollup_ops.hourly_resample(staged_table(spark, base_dir)).checkpoint()
+    return gap_ops.fill_long_gaps(hourly)
+
+
 def hourly_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return reading_ops.hourly_coverage_gaps(staged_table(spark, base_dir))
 

@@ -20,8 +20,9 @@ from meteoflux.operators import staging as staging_ops
 from meteoflux.operators import trends as trend_ops
 from meteoflux.operators.reports import format_range as range_text
 from meteoflux.plans.jobs import AS_OF, RUN_DATE, daily_table, raw_table, staged_table
-from meteoflux.sources.marts import publish, read_published
-from meteoflux.sources.tables import new_run_dir
+from meteoflux.plans.refresh import DAILY_MART
+from meteoflux.sources.marts import open_tables, publish_tables
+from meteoflux.sources.tables import marts_home
 
 DAY = ["location_id", "data_date"]
 
@@ -48,9 +49,8 @@ def scan_source(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scan_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """A derived relation read back by name: the daily mart after publication."""
-    root = new_run_dir(spark, "model")
-    publish(daily_table(spark, base_dir), root, "daily_weather_summary")
-    return read_published(spark, root, "daily_weather_summary")
+    publish_tables({DAILY_MART: daily_table(spark, base_dir)}, marts_home(spark))
+    return open_tables(spark, marts_home(spark), DAILY_MART)[DAILY_MART]
 
 
 def sink_view(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,8 +61,7 @@ def sink_view(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sink_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily mart replaced in full as a stored table, read back."""
-    root = new_run_dir(spark, "sink")
-    return spark.read.parquet(publish(daily_table(spark, base_dir), root, "daily_weather_summary"))
+    return publish_tables({DAILY_MART: daily_table(spark, base_dir)}, marts_home(spark))[DAILY_MART]
 
 
 # Projections and filters ----------------------------------------------------------------------

@@ -1,9 +1,9 @@
 """The daily run as one Spark application: freshness gate, staging view, both marts, data tests
 and the business summary.
 
-Both marts are published as new versions (meteoflux.sources.marts), so a run stopped at any
-point leaves the previously committed marts as the readable tables, and running again with the
-same arguments publishes the same content. The daily mart is read back from storage for the
+Both marts are written as new versions (meteoflux.sources.marts) and then released together, so a
+run stopped at any point leaves readers either both old or both new marts, and running again with
+the same arguments publishes the same content. The daily mart is read back from storage for the
 trends, checks and summary, which cuts the lineage to the raw scan: a lost executor recomputes
 from the written mart, not from the raw table.
 """
@@ -25,7 +25,7 @@ from meteoflux.operators.quality import (
 from meteoflux.operators.reports import business_summary
 from meteoflux.operators.staging import stage_observations
 from meteoflux.operators.trends import daily_trends
-from meteoflux.sources.marts import publish
+from meteoflux.sources.marts import release, write_version
 
 log = logging.getLogger(__name__)
 
@@ -43,21 +43,22 @@ def refresh_marts(
     spark: SparkSession,
     raw: DataFrame,
     locations: DataFrame,
-    target: str,
+    home: str,
     run_date: dt.date,
     as_of: dt.date,
     retention_days: int = 90,
-    on_check_failure: str = "raise",
+    on_failed_check: str = "stop",
     stop_after: str | None = None,
 ) -> DataFrame:
     """Run the daily refresh and return the business summary over the freshly written marts.
 
-    on_check_failure: 'raise' stops before the summary (the new marts stay published), 'warn'
-    logs the failed checks and goes on. stop_after names a stage after which the run stops, to
+    home is the folder where readers find the marts. on_failed_check: 'stop' ends the run with an
+    error before the summary (the new marts stay published), 'report' logs the failed checks and goes
+    on. A missing batch ends the run in both modes, before any mart changes. stop_after names a stage after which the run stops, to
     rehearse a restart.
     """
-    if on_check_failure not in ("raise", "warn"):
-        raise ValueError("on_check_failure must be 'raise' or 'warn'")
+    if on_failed_check not in ("stop", "report"):
+        raise ValueError("on_failed_check must be 'stop' or 'report'")
 
     def checkpoint(stage: str) -> None:
         if stop_after == stage:
@@ -73,30 +74,35 @@ def refresh_marts(
     staged.createOrReplaceTempView(STAGED_VIEW)
     checkpoint("staging")
 
-    daily_path = publish(daily_summary(staged), target, DAILY_MART)
+    daily_path = write_version(daily_summary(staged), home, DAILY_MART)
     daily = spark.read.parquet(daily_path)
     checkpoint("daily")
 
-    trends_path = publish(daily_trends(daily, as_of, retention_days), target, TRENDS_MART)
+    trends_path = write_version(daily_trends(daily, as_of, retention_days), home, TRENDS_MART)
     trends = spark.read.parquet(trends_path)
     checkpoint("trends")
+    release(spark, {DAILY_MART: daily_path, TRENDS_MART: trends_path}, home)
 
-    failed = [r for r in check_report(raw, daily).collect() if not r["passed"]]
+    report_failures(check_report(raw, daily), on_failed_check)
     checkpoint("checks")
-    if failed:
-        detail = ", ".join(f"{r['check_name']}={r['failures']}" for r in failed)
-        if on_check_failure == "raise":
-            raise DataTestFailure(f"data tests failed after publishing: {detail}")
-        log.warning("data tests failed after publishing: %s", detail)
 
     return business_summary(daily, trends)
 
 
+def report_failures(report: DataFrame, on_failed_check: str) -> None:
+    """Log the failed checks of a report (six rows), or raise an error that names them."""
+    failed = ", ".join(f"{row['check_name']}={row['failures']}" for row in report.collect() if not row["passed"])
+    if failed and on_failed_check == "stop":
+        raise DataTestFailure(f"data tests failed after publishing: {failed}")
+    if failed:
+        log.warning("data tests failed after publishing: %s", failed)
+
+
 def refresh_after_stop(
     spark: SparkSession,
     raw: DataFrame,
     locations: DataFrame,
-    target: str,
+    home: str,
     run_date: dt.date,
     as_of: dt.date,
     stop_after: str,
@@ -104,10 +110,10 @@ def refresh_after_stop(
 ) -> DataFrame:
     """Stop a run after `stop_after`, then run again with the same arguments."""
     try:
-        refresh_marts(spark, raw, locations, target, run_date, as_of, stop_after=stop_after, **kwargs)
+        refresh_marts(spark, raw, locations, home, run_date, as_of, stop_after=stop_after, **kwargs)
     except RunStopped:
         log.info("run stopped after %s; running again", stop_after)
-    return refresh_marts(spark, raw, locations, target, run_date, as_of, **kwargs)
+    return refresh_marts(spark, raw, locations, home, run_date, as_of, **kwargs)
 
 
 __all__ = ["DAILY_MART", "STAGES", "TRENDS_MART", "RunStopped", "refresh_after_stop", "refresh_marts"]

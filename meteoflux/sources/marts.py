@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,36 +59,50 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def publish_tables(tables: dict[str, DataFrame], root: str, group: str) -> dict[str, str]:
-    """Write several tables and commit them together with one record.
+def write_version(df: DataFrame, home: str, name: str) -> str:
+    """Write `df` as a new version of table `name`, which readers do not see until it is released."""
+    path = f"{home.rstrip('/')}/data/{_version()}/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def release(spark: SparkSession, paths: dict[str, str], home: str) -> None:
+    """Let readers of `home` see these table versions, all from the same moment on.
 
-    Readers of the group follow the newest record, so they see either all old or all new
-    tables, never one table moved without the other.
+    One record names the current version of every table, so no reader sees one of them moved
+    without the others. Tables of the home that are not named stay as they are.
     """
-    version = _version()
-    base = f"{root.rstrip('/')}/{group}"
-    paths = {}
-    spark = None
-    for name, df in tables.items():
-        path = f"{base}/data/{version}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        paths[name] = path
-        spark = df.sparkSession
-    record = spark.createDataFrame(
-        [(group, version, paths)], "name string, version string, paths map<string,string>"
-    )
-    record.coalesce(1).write.mode("errorifexists").json(f"{base}/_commits/{version}")
-    return paths
+    current = (latest_paths(spark, home) or {}) | paths
+    record = spark.createDataFrame([(_version(), current)], RELEASE)
+    record.coalesce(1).write.mode("errorifexists").json(f"{home.rstrip('/')}/_commits/{record.first()['version']}")
+
 
+RELEASE = "version string, paths map<string,string>"
 
-def latest_group_paths(spark: SparkSession, root: str, group: str) -> dict[str, str] | None:
-    """Table paths of the newest committed version of a group, or None."""
-    glob = f"{root.rstrip('/')}/{group}/_commits/*"
+
+def latest_paths(spark: SparkSession, home: str) -> dict[str, str] | None:
+    """Paths of the current version of every table of a home, or None before the first release."""
     try:
-        commits = spark.read.schema("name string, version string, paths map<string,string>").json(glob)
-        row = commits.orderBy(F.desc("version")).select("paths").first()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        row = spark.read.schema(RELEASE).json(f"{home.rstrip('/')}/_commits/*").orderBy(F.desc("version")).select("paths").first()
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
     return None if row is None else dict(row["paths"])
+
+
+def publish_tables(tables: dict[str, DataFrame], home: str) -> dict[str, DataFrame]:
+    """Replace several tables of a home together; returns them as written."""
+    spark = next(iter(tables.values())).sparkSession
+    paths = {name: write_version(df, home, name) for name, df in tables.items()}
+    release(spark, paths, home)
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
+
+
+def open_tables(spark: SparkSession, home: str, *names: str) -> dict[str, DataFrame]:
+    """The named tables of a home, all from the same release."""
+    paths = latest_paths(spark, home) or {}
+    missing = [name for name in names if name not in paths]
+    if missing:
+        raise FileNotFoundError(f"not published under {home}: {', '.join(missing)}")
+    return {name: spark.read.parquet(paths[name]) for name in names}

@@ -47,6 +47,11 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def marts_home(spark: SparkSession) -> str:
+    """Where the marts live from run to run: readers open them there by name, and later runs replace them."""
+    return f"{shared_dir(spark)}/meteoflux/marts"
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/meteoflux/{purpose}/{uuid.uuid4().hex}"
