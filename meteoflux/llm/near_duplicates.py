@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +10,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoflux.llm.hashing import SequenceHash, mix
+from meteoflux.llm.stored import stored
 from meteoflux.llm.tokens import PRINTED, Words, small_batches
 
 SHINGLE = 5  # words
 BANDS, PER_BAND = 22, 6  # texts of similarity 0.8 share a band with a chance of 0.998
 REGISTERS = BANDS * PER_BAND
 CENTRES = 32  # members of a bucket that others are compared with, in each turn
-COUNTERS = 256  # shingles are counted by the square of this many values of their hash
+SKETCH = -(-REGISTERS // 64)  # words that hold one bit of each register
+COUNTERS = 1 << 20  # shingles are counted by this many values of their hash
+PARTS = 256  # in which tasks send their counts
 
 
 def shingles_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +93,7 @@ def _contents(items: np.ndarray, weights: np.ndarray, owner: np.ndarray, owners:
 
 
 def _signed(documents: DataFrame) -> DataFrame:
-    """Doc_id, row tag, content name and band hashes of each row."""
+    """Doc_id, row tag, content name, band hashes and one bit of each register of each row."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,12 +105,17 @@ def _signed(documents: DataFrame) -> DataFrame:
                     bands = mix(bands ^ registers[:, :, part])
                 ends = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * BANDS)
                 lists = pa.ListArray.from_arrays(ends, pa.array(bands.view(np.int64).ravel()))
+                bits = np.zeros((len(texts), SKETCH * 64), np.uint8)
+                bits[:, :REGISTERS] = mix(registers.reshape(len(texts), REGISTERS)) >> np.uint64(63)
+                ends = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * SKETCH)
+                sketches = pa.ListArray.from_arrays(ends, pa.array(np.packbits(bits, axis=1).view(np.int64).ravel()))
                 ids = batch["doc_id"].slice(rows.start, rows.stop - rows.start)
                 tags = batch["row"].slice(rows.start, rows.stop - rows.start)
-                yield pa.RecordBatch.from_arrays([ids, tags, _contents(*bags, len(texts)), lists], ["doc_id", "row", "content", "bands"])
+                named = {"doc_id": ids, "row": tags, "content": _contents(*bags, len(texts)), "bands": lists, "sketch": sketches}
+                yield pa.RecordBatch.from_arrays(list(named.values()), list(named))
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.mapInArrow(work, f"doc_id {kind}, row long, content binary, bands array<long>")
+    return documents.mapInArrow(work, f"doc_id {kind}, row long, content binary, bands array<long>, sketch array<long>")
 
 
 def _shingled(documents: DataFrame) -> DataFrame:
@@ -127,30 +134,18 @@ def _shingled(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(work, "content binary, shingles array<int>")
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    """The rows, written below the shared checkpoint folder and read back.
-
-    Unlike a checkpoint this also drops what the planner has inferred about the rows, which would
-    otherwise pile up from turn to turn.
-    """
-    spark = rows.sparkSession
-    path = f"{spark.sparkContext.getCheckpointDir()}/links-{uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def _components(edges: DataFrame) -> DataFrame:
     """The least node (root) reachable from every node of an undirected graph with columns a and b.
 
     Labels move to neighbours and then jump to their label's label, which halves the way each time.
     """
-    both = _stored(edges.union(edges.select("b", "a")).distinct())
-    labels = _stored(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("root")).select(F.col("a").alias("node"), "root"))
+    both = stored(edges.union(edges.select("b", "a")).distinct())
+    labels = stored(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("root")).select(F.col("a").alias("node"), "root"))
     while True:
         near = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("root").alias("near"))
         moved = labels.join(near, labels["node"] == near["a"]).select("node", "root", F.least("root", "near").alias("next"))
         jump = labels.select(F.col("node").alias("next"), F.col("root").alias("beyond"))
-        moved = _stored(moved.join(jump, "next", "left").select("node", "root", F.least("next", "beyond").alias("next")))
+        moved = stored(moved.join(jump, "next", "left").select("node", "root", F.least("next", "beyond").alias("next")))
         labels = moved.select("node", F.col("next").alias("root"))
         if moved.where("root != next").isEmpty():
             return labels
@@ -167,44 +162,56 @@ def _similar(pairs: DataFrame, shingled: DataFrame, similarity: float) -> DataFr
     right = shingled.select(F.col("content").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     fitting = pairs.join(left, "a").join(right, "b").where(_fits(F.size("of_a"), F.size("of_b"), similarity))
-    return fitting.where(common >= similarity * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+    return fitting.where(common >= similarity * (F.size("of_a") + F.size("of_b") - common)).select(*pairs.columns)
 
 
-def _similar_centres(placed: DataFrame, centres: DataFrame, shingled: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b, class_a, class_b) from texts to similar centres of other classes in their buckets.
+def _may_be_similar(sketch: Column, other: Column, similarity: float) -> Column:
+    """Whether sketches differ in few enough bits.
 
-    A bucket's centres travel as one row, so a text meets all of them at once.
+    A register differs with a chance of 1 - similarity, its bit with half of that. Eight standard
+    deviations more are allowed, so that one similar pair in billions is taken for a different one.
     """
-    gathered = centres.join(shingled, "content").groupBy("band").agg(F.collect_list(F.struct("content", "class", "shingles")).alias("centres"))
-    size = F.size("shingles")
+    chance = (1 - similarity) / 2
+    limit = REGISTERS * chance + 8 * (REGISTERS * chance * (1 - chance)) ** 0.5
+    return sum(F.bit_count(sketch[word].bitwiseXOR(other[word])) for word in range(SKETCH)) <= limit
 
-    def compared(centre: Column) -> Column:
-        fits = (centre["class"] != F.col("class")) & _fits(size, F.size(centre["shingles"]), similarity)
-        common = F.when(fits, F.size(F.array_intersect("shingles", centre["shingles"])))
-        return F.struct(centre["content"].alias("b"), centre["class"].alias("class_b"), F.size(centre["shingles"]).alias("size"), common.alias("common"))
 
-    alike = lambda centre: centre["common"] >= similarity * (size + centre["size"] - centre["common"])
-    met = placed.join(shingled, "content").join(_stored(gathered), "band")
-    found = met.select(F.col("content").alias("a"), F.col("class").alias("class_a"), F.explode(F.filter(F.transform("centres", compared), alike)).alias("to"))
-    return found.select("a", "to.b", "class_a", "to.class_b").distinct()
+def _similar_centres(placed: DataFrame, centres: DataFrame, shingled: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b, class_a, class_b) from texts to similar centres of other classes in their buckets.
+
+    Only sketches are compared in the buckets. Of the pairs that may be similar, one is checked first
+    for any two classes, and the others only if that one is no link.
+    """
+    gathered = centres.groupBy("band").agg(F.collect_list(F.struct("content", "class", "sketch")).alias("centres"))
+    near = lambda centre: (centre["class"] != F.col("class")) & _may_be_similar(F.col("sketch"), centre["sketch"], similarity)
+    met = placed.join(gathered, "band").select("content", "class", F.explode(F.filter("centres", near)).alias("to"))
+    classes = ["class_a", "class_b"]
+    pairs = stored(met.select(F.col("content").alias("a"), F.col("to.content").alias("b"), F.col("class").alias("class_a"), F.col("to.class").alias("class_b")).distinct())
+    tried = pairs.groupBy(*classes).agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.a", "pair.b", *classes)
+    linked = stored(_similar(tried, shingled, similarity))
+    others = pairs.join(linked.select(*classes), classes, "left_anti").join(tried, ["a", "b", *classes], "left_anti")
+    return linked.union(_similar(others, shingled, similarity))
 
 
 def _shingle_counts(texts: DataFrame) -> np.ndarray:
-    """How often shingles occur, by the last 16 bits of their hash. Each task sends sums only."""
+    """How often shingles occur, by the last bits of their hash. Each task sends sums only."""
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(COUNTERS**2, np.int64)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            sums += np.bincount(batch["shingles"].flatten().to_numpy() & (COUNTERS**2 - 1), minlength=COUNTERS**2)
+            sums += np.bincount(batch["shingles"].flatten().to_numpy() & (COUNTERS - 1), minlength=COUNTERS)
         if sums.any():
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(COUNTERS + 1, dtype=np.int32) * COUNTERS), pa.array(sums))
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(COUNTERS, dtype=np.int32)), lists], ["part", "counts"])
-
-    parts = texts.select("shingles").mapInArrow(work, "part int, counts array<long>")
-    total = parts.groupBy("part").agg(F.array(*(F.sum(F.col("counts")[number]) for number in range(COUNTERS))).alias("counts"))
-    counts = np.zeros((COUNTERS, COUNTERS), np.int64)
-    for row in total.collect():  # COUNTERS rows at most
-        counts[row["part"]] = row["counts"]
+            rows = [part.astype(np.int32).tobytes() for part in np.minimum(sums, 2**30).reshape(PARTS, -1)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(PARTS, dtype=np.int32)), pa.array(rows)], ["part", "counts"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(row, np.int32).astype(np.int64) for row in rows["counts"].to_pylist())
+        return pa.table({"part": rows["part"][:1], "counts": [np.minimum(total, 2**30).astype(np.int32).tobytes()]})
+
+    parts = texts.select("shingles").mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, counts binary")
+    counts = np.zeros((PARTS, COUNTERS // PARTS), np.int32)
+    for row in parts.collect():  # PARTS rows at most
+        counts[row["part"]] = np.frombuffer(row["counts"], np.int32)
     return counts.ravel()
 
 
@@ -213,18 +220,23 @@ def _rarest_shingles(texts: DataFrame, similarity: float) -> DataFrame:
 
     A text that overlaps with another by `similarity` lacks at most the rest of its own shingles
     there. So whatever the order of shingles, if it is the same for all texts, the first ones of
-    both meet. Rare ones first makes for few meetings.
+    both meet. Rare ones first makes for few meetings, and those that occur once meet nothing and stay
+    out.
     """
-    seen = _shingle_counts(texts)
+    seen = texts.sparkSession.sparkContext.broadcast(_shingle_counts(texts))  # COUNTERS numbers
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 items = batch["shingles"][row].values.to_numpy()
                 needed = len(items) - int(np.ceil(similarity * len(items) - 1e-9)) + 1
-                first = items[np.lexsort((items, seen[items & (COUNTERS**2 - 1)]))[:needed]]
+                times = seen.value[items & (COUNTERS - 1)]
+                place = np.lexsort((items, times))[:needed]
+                single = int((times[place] == 1).sum())
+                first = items[place[single:]]
                 named = [pa.repeat(value, len(first)) for value in (batch["content"][row], batch["class"][row], len(items))]
-                yield pa.RecordBatch.from_arrays([*named, pa.array(first), pa.array(np.arange(len(first)))], ["content", "class", "size", "shingle", "place"])
+                places = pa.array(np.arange(single, single + len(first)))
+                yield pa.RecordBatch.from_arrays([*named, pa.array(first), places], ["content", "class", "size", "shingle", "place"])
 
     return texts.select("content", "class", "shingles").mapInArrow(work, "content binary, class string, size long, shingle int, place long")
 
@@ -233,7 +245,7 @@ def _meetings(rare: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) of texts of different classes at shingles that can be the first they share, if they are similar."""
     sizes = rare.groupBy("shingle", "class").count().groupBy("shingle")
     mixed = sizes.agg(F.max_by("class", F.struct("count", "class")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
-    met = _stored(rare.join(mixed.select("shingle", "largest"), "shingle"))
+    met = stored(rare.join(mixed.select("shingle", "largest"), "shingle"))
     named = lambda side: [F.col(old).alias(new) for old, new in (("content", side), *((name, f"{name}_{side}") for name in ("class", "size", "place")))]
     left, right = met.where("class != largest").select("shingle", *named("a")), met.select("shingle", *named("b"))
     # No more can be shared than what follows the first shared shingle in either text, and itself.
@@ -245,46 +257,47 @@ def _meetings(rare: DataFrame, similarity: float) -> DataFrame:
 def _links_of_large_buckets(placed: DataFrame, shingled: DataFrame, similarity: float) -> DataFrame:
     """All links (a, b) between texts of different classes in buckets of more than CENTRES texts."""
     large = placed.groupBy("band").count().where(F.col("count") > CENTRES)
-    texts = _stored(placed.join(large, "band", "left_semi").select("content", "class").distinct().join(shingled, "content"))
-    return _similar(_meetings(_stored(_rarest_shingles(texts, similarity)), similarity).distinct(), shingled, similarity)
+    texts = stored(placed.join(large, "band", "left_semi").select("content", "class").distinct().join(shingled, "content"))
+    return _similar(_meetings(stored(_rarest_shingles(texts, similarity)), similarity).distinct(), shingled, similarity)
 
 
 def _classes(documents: DataFrame, similarity: float) -> DataFrame:
     """Doc_id, row tag and class (the name of one of its contents) of each row."""
     tagged = documents.select("doc_id", F.xxhash64(*documents.columns).alias("row"), "text")
-    signed = _stored(_signed(tagged))
-    in_bands = signed.where("content is not null").select("content", F.explode("bands").alias("band"))
+    signed = stored(_signed(tagged))
+    in_bands = signed.where("content is not null").select("content", "sketch", F.explode("bands").alias("band"))
     shared = in_bands.groupBy("band").agg(F.min("content").alias("low"), F.max("content").alias("high"), F.count("*").alias("size")).where("low != high")
-    members = _stored(in_bands.join(shared.select("band", "size"), "band").distinct())
+    members = stored(in_bands.join(shared.select("band", "size"), "band").dropDuplicates(["band", "content"]))
     # Classes are named so that the text with the most others in its buckets comes first: in a
     # large group that is its common origin or close to it, and most others are similar to it.
     rarity = F.lpad(F.hex(F.lit(2**62) - F.sum("size")), 16, "0")
-    labels = _stored(members.groupBy("content").agg(rarity.alias("rarity")).select("content", F.concat("rarity", F.hex("content")).alias("class")))
-    shingled = _stored(_shingled(documents).join(labels.select("content"), "content").dropDuplicates(["content"]))
-    members = members.select("band", "content")
-
-    first = members.join(labels, "content").groupBy("band").agg(F.min_by("content", "class").alias("centre"))
-    pairs = members.join(first, "band").where("content != centre").select(F.col("content").alias("a"), F.col("centre").alias("b")).distinct()
-    named = lambda side: labels.select(F.col("content").alias(side), F.col("class").alias(f"class_{side}"))
-    links = _stored(_similar(pairs, shingled, similarity).join(named("a"), "a").join(named("b"), "b").select("a", "b", "class_a", "class_b"))
+    labels = stored(members.groupBy("content").agg(rarity.alias("rarity")).select("content", F.concat("rarity", F.hex("content")).alias("class")))
+    shingled = stored(_shingled(documents).join(labels.select("content"), "content").dropDuplicates(["content"]))
+    placed = stored(members.select("band", "content", "sketch").join(labels, "content"))
+
+    # Each text is first compared with the first text of all its buckets, if it may be similar.
+    first = placed.groupBy("band").agg(F.min(F.struct("class", "content", "sketch")).alias("first"))
+    near = placed.join(first, "band").where((F.col("content") != F.col("first.content")) & _may_be_similar(F.col("sketch"), F.col("first.sketch"), similarity))
+    pairs = near.groupBy("content", "class").agg(F.min("first").alias("first"))
+    pairs = pairs.select(F.col("content").alias("a"), F.col("first.content").alias("b"), F.col("class").alias("class_a"), F.col("first.class").alias("class_b"))
+    links = stored(_similar(pairs, shingled, similarity))
     every, turn = links.select("a", "b"), 0
-    placed = members.join(labels, "content")
     while turn == 0 or not links.isEmpty():
         turn += 1
         # Each linked class joins the first one next to it, which is enough to skip settled pairs in
         # later turns. Classes only grow, so a bucket that holds a single one is settled for good.
         joined = links.select(F.greatest("class_a", "class_b").alias("class"), F.least("class_a", "class_b").alias("root"))
         joined = joined.groupBy("class").agg(F.min("root").alias("root"))
-        placed = placed.join(joined, "class", "left").select("band", "content", F.coalesce("root", "class").alias("class"))
+        placed = placed.join(joined, "class", "left").select("band", "content", "sketch", F.coalesce("root", "class").alias("class"))
         sizes = placed.groupBy("band", "class").count().groupBy("band")
         unsettled = sizes.agg(F.max_by("class", F.struct("count", "class")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
-        open_still = _stored(placed.join(unsettled.select("band", "largest"), "band"))
+        open_still = stored(placed.join(unsettled.select("band", "largest"), "band"))
         placed = open_still.drop("largest")
         # There, all but the largest class meet up to CENTRES members, other ones each turn. A bucket
         # of no more texts is thereby compared in full.
         rank = F.row_number().over(Window.partitionBy("band").orderBy(F.xxhash64("content", F.lit(turn))))
         centres = placed.withColumn("rank", rank).where(F.col("rank") <= CENTRES).drop("rank")
-        links = _stored(_similar_centres(open_still.where("class != largest"), centres, shingled, similarity))
+        links = stored(_similar_centres(open_still.where("class != largest"), centres, shingled, similarity))
         every = every.union(links.select("a", "b"))
     # Classes that are still apart in larger buckets may hold similar texts that were never centres.
     every = every.union(_links_of_large_buckets(placed, shingled, similarity))
@@ -309,8 +322,12 @@ def near_duplicate_classes(documents: DataFrame, *, similarity: float = 0.8) ->
 
 
 def drop_near_duplicates(documents: DataFrame, *, similarity: float = 0.8) -> DataFrame:
-    """One document of each class of nearly equal texts, with all its columns: the one of least doc_id."""
+    """One document of each class of nearly equal texts, with all its columns: the one of least doc_id.
+
+    Texts without words, null or not, are all kept; of rows that are equal in every column, one is. An
+    empty table stays empty.
+    """
     rows = _classes(documents, similarity)
-    kept = rows.groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("_row"))
-    tagged = documents.withColumn("_row", F.xxhash64(*documents.columns))
-    return tagged.join(kept.select("_row"), "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    kept = rows.groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row"))
+    packed = documents.select(F.xxhash64(*documents.columns).alias("row"), F.struct(*documents.columns).alias("document"))
+    return packed.join(kept.select("row"), "row", "left_semi").dropDuplicates(["row"]).select("document.*")
