@@ -20,6 +20,7 @@ CENTRES = 32  # members of a bucket that others are compared with, in each turn
 SKETCH = -(-REGISTERS // 64)  # words that hold one bit of each register
 COUNTERS = 1 << 20  # shingles are counted by this many values of their hash
 PARTS = 256  # in which tasks send their counts
+MARKS = 1 << 19  # bits for the names that begin with one byte, 16 MB for all bytes together
 
 
 def shingles_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -118,8 +119,37 @@ def _signed(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(work, f"doc_id {kind}, row long, content binary, bands array<long>, sketch array<long>")
 
 
-def _shingled(documents: DataFrame) -> DataFrame:
-    """Content and its shingles; the n-th occurrence of a shingle is an item of its own, so sets suffice."""
+def _place(name: bytes) -> int:
+    return int.from_bytes(name[1:5], "big") % MARKS
+
+
+def _marks(contents: DataFrame) -> dict[int, np.ndarray]:
+    """A table of fixed size that has a mark for each of these contents, by the first byte of their name.
+
+    It lets most other contents be left out before a shuffle. The more contents there are, the more
+    others pass, so a join has to follow.
+    """
+
+    def mark(rows: pa.Table) -> pa.Table:
+        names = rows["content"].to_pylist()
+        bits = np.zeros(MARKS, np.uint8)
+        bits[[_place(name) for name in names]] = 1
+        return pa.table({"first": pa.array([names[0][0]], pa.int32()), "bits": [np.packbits(bits).tobytes()]})
+
+    marked = contents.groupBy(F.substring("content", 1, 1)).applyInArrow(mark, "first int, bits binary")
+    return {row["first"]: np.frombuffer(row["bits"], np.uint8) for row in marked.collect()}  # 256 rows of MARKS bits
+
+
+def _is_marked(name: bytes | None, marks: dict[int, np.ndarray]) -> bool:
+    return name is not None and name[0] in marks and bool(marks[name[0]][_place(name) >> 3] >> (7 - _place(name) % 8) & 1)
+
+
+def _shingled(documents: DataFrame, marks: dict[int, np.ndarray] | None = None) -> DataFrame:
+    """Content and its shingles; the n-th occurrence of a shingle is an item of its own, so sets suffice.
+
+    With marks, other contents than the marked ones are left out.
+    """
+    wanted = documents.sparkSession.sparkContext.broadcast(marks)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,7 +159,9 @@ def _shingled(documents: DataFrame) -> DataFrame:
                 items = mix(np.repeat(items, weights) + copy.astype(np.uint64)).astype(np.uint32).view(np.int32)
                 ends = np.searchsorted(np.repeat(owner, weights), np.arange(len(texts) + 1)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(items))
-                yield pa.RecordBatch.from_arrays([_contents(*bags, len(texts)), lists], ["content", "shingles"])
+                contents = _contents(*bags, len(texts))
+                found = pa.RecordBatch.from_arrays([contents, lists], ["content", "shingles"])
+                yield found if wanted.value is None else found.filter(pa.array([_is_marked(name, wanted.value) for name in contents.to_pylist()]))
 
     return documents.select("text").mapInArrow(work, "content binary, shingles array<int>")
 
@@ -184,9 +216,12 @@ def _similar_centres(placed: DataFrame, centres: DataFrame, shingled: DataFrame,
     """
     gathered = centres.groupBy("band").agg(F.collect_list(F.struct("content", "class", "sketch")).alias("centres"))
     near = lambda centre: (centre["class"] != F.col("class")) & _may_be_similar(F.col("sketch"), centre["sketch"], similarity)
-    met = placed.join(gathered, "band").select("content", "class", F.explode(F.filter("centres", near)).alias("to"))
+    named = lambda centre: F.struct(centre["content"].alias("content"), centre["class"].alias("class"))
+    met = placed.join(gathered, "band").select("content", "class", F.transform(F.filter("centres", near), named).alias("to")).where(F.size("to") > 0)
+    # Similar texts meet in many buckets, but each pair is listed once.
+    met = met.groupBy("content", "class").agg(F.array_distinct(F.flatten(F.collect_list("to"))).alias("to")).withColumn("to", F.explode("to"))
     classes = ["class_a", "class_b"]
-    pairs = stored(met.select(F.col("content").alias("a"), F.col("to.content").alias("b"), F.col("class").alias("class_a"), F.col("to.class").alias("class_b")).distinct())
+    pairs = stored(met.select(F.col("content").alias("a"), F.col("to.content").alias("b"), F.col("class").alias("class_a"), F.col("to.class").alias("class_b")))
     tried = pairs.groupBy(*classes).agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.a", "pair.b", *classes)
     linked = stored(_similar(tried, shingled, similarity))
     others = pairs.join(linked.select(*classes), classes, "left_anti").join(tried, ["a", "b", *classes], "left_anti")
@@ -265,15 +300,16 @@ def _classes(documents: DataFrame, similarity: float) -> DataFrame:
     """Doc_id, row tag and class (the name of one of its contents) of each row."""
     tagged = documents.select("doc_id", F.xxhash64(*documents.columns).alias("row"), "text")
     signed = stored(_signed(tagged))
-    in_bands = signed.where("content is not null").select("content", "sketch", F.explode("bands").alias("band"))
-    shared = in_bands.groupBy("band").agg(F.min("content").alias("low"), F.max("content").alias("high"), F.count("*").alias("size")).where("low != high")
-    members = stored(in_bands.join(shared.select("band", "size"), "band").dropDuplicates(["band", "content"]))
+    distinct = signed.where("content is not null").select("content", "bands", "sketch").dropDuplicates(["content"])
+    bucket = Window.partitionBy("band")
+    in_bands = distinct.select("content", F.explode("bands").alias("band")).withColumn("size", F.count("*").over(bucket))
+    members = stored(in_bands.where("size > 1"))
     # Classes are named so that the text with the most others in its buckets comes first: in a
     # large group that is its common origin or close to it, and most others are similar to it.
     rarity = F.lpad(F.hex(F.lit(2**62) - F.sum("size")), 16, "0")
     labels = stored(members.groupBy("content").agg(rarity.alias("rarity")).select("content", F.concat("rarity", F.hex("content")).alias("class")))
-    shingled = stored(_shingled(documents).join(labels.select("content"), "content").dropDuplicates(["content"]))
-    placed = stored(members.select("band", "content", "sketch").join(labels, "content"))
+    shingled = stored(_shingled(documents, _marks(labels)).join(labels.select("content"), "content").dropDuplicates(["content"]))
+    placed = stored(members.select("band", "content").join(labels.join(distinct.select("content", "sketch"), "content"), "content"))
 
     # Each text is first compared with the first text of all its buckets, if it may be similar.
     first = placed.groupBy("band").agg(F.min(F.struct("class", "content", "sketch")).alias("first"))
