@@ -78,6 +78,12 @@ def _text_key(text: Column) -> list[Column]:
     return [F.xxhash64(text).alias("_k1"), F.xxhash64(F.lit(1), text).alias("_k2")]
 
 
+def _row_key(columns: list[str]) -> list[Column]:
+    """The key of a row's text; rows without one go by these columns, so that they do not all meet in one task."""
+    own = F.xxhash64(*(F.col(f"`{name}`") for name in columns))
+    return [F.when(F.col("text").isNotNull(), key).otherwise(own).alias(name) for name, key in zip(("_k1", "_k2"), _text_key(F.col("text")), strict=True)]
+
+
 def _leaks(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """Words hit and items found of every text with a shared passage, by text key."""
     if window <= GRAM:
@@ -121,13 +127,16 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, *, windo
     windows) and items (their distinct ids as sorted strings). Null texts have no words.
     """
     text = F.col("text")
-    counted = documents.select("doc_id", *_text_key(text), F.size(words_of(text)).cast("long").alias("n_words"))
+    counted = documents.select("doc_id", *_row_key(["doc_id"]), F.size(words_of(text)).cast("long").alias("n_words"))
     return counted.join(_leaks(documents, benchmark, window), ["_k1", "_k2"], "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
     )
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, *, window: int = 10) -> DataFrame:
-    """The documents, with all their columns, that share no `window`-word passage with a benchmark item."""
-    keyed = documents.select(*documents.columns, *_text_key(F.col("text")))
-    return keyed.join(_leaks(documents, benchmark, window), ["_k1", "_k2"], "left_anti").drop("_k1", "_k2")
+    """The documents, with all their columns, that share no `window`-word passage with a benchmark item.
+
+    Null and empty texts stay, as do repeated rows. With an empty benchmark nothing goes.
+    """
+    keyed = documents.select(F.struct(*documents.columns).alias("document"), *_row_key(documents.columns))
+    return keyed.join(_leaks(documents, benchmark, window), ["_k1", "_k2"], "left_anti").select("document.*")

@@ -28,7 +28,8 @@ def with_domain_chances(documents: DataFrame, labelled: DataFrame, domain: str,
     A Bayes classifier on hashed words is trained on about `limit` rows of `labelled` (columns text
     and `domain`; rows with a null in either are left out). As words of a text are not independent,
     n of them count as much as the square root of n, which keeps memberships soft. Returns the table
-    and the domains in the order of `chances`. Texts without words get the domains' shares.
+    and the domains in the order of `chances`. Texts without words get the domains' shares. Without
+    labelled rows there are no domains, and `chances` is empty.
     """
     usable = labelled.where(F.col("text").isNotNull() & F.col(domain).isNotNull()).select("text", F.col(domain).cast("string").alias("domain"))
     share = min(1.0, limit / max(1, usable.count()))
@@ -38,7 +39,8 @@ def with_domain_chances(documents: DataFrame, labelled: DataFrame, domain: str,
     texts = {row["domain"]: row["count"] for row in chosen.groupBy("domain").count().collect()}
     domains = sorted(texts)
     if not domains:
-        raise ValueError("no labelled documents to learn the domains from")
+        size = F.size(_buckets(F.col("text")))
+        return documents.withColumn("words", size).withColumn("chances", F.array().cast("array<double>")), domains
     counts = np.array([[seen.get((name, bucket), 0) + 0.1 for bucket in range(1, BUCKETS + 1)] for name in domains])
     weights = np.log(counts / counts.sum(axis=1, keepdims=True))
     prior = np.log(np.array([texts[name] for name in domains]) / sum(texts.values()))
@@ -68,10 +70,13 @@ def with_rates(judged: DataFrame, domains: list[str], targets: dict[str, float],
     meet the targets, those nearest to 1 are taken. If `least` is 0, the total is that of the input
     and a domain without a target gets none; else the total follows from the rates, and a domain
     without a target is left as it is and does not count. Raises ValueError if a target is not met.
+    Without any domains, and for an empty table, all rates are 1.
 
     A document's rate depends on its chances alone, so the state is one number per domain. It is
     found by Newton steps, which rare domains do not slow down.
     """
+    if not domains:
+        return judged.withColumn("rate", F.lit(1.0))
     missing = sorted(name for name, target in targets.items() if target > 0 and name not in domains)
     if missing:
         raise ValueError(f"no labelled documents of domains with a target: {', '.join(missing)}")
