@@ -197,6 +197,11 @@ def _similar(pairs: DataFrame, shingled: DataFrame, similarity: float) -> DataFr
     return fitting.where(common >= similarity * (F.size("of_a") + F.size("of_b") - common)).select(*pairs.columns)
 
 
+def _distance(sketch: Column, other: Column) -> Column:
+    """Number of bits in which two sketches differ."""
+    return sum(F.bit_count(sketch[word].bitwiseXOR(other[word])) for word in range(SKETCH))
+
+
 def _may_be_similar(sketch: Column, other: Column, similarity: float) -> Column:
     """Whether sketches differ in few enough bits.
 
@@ -205,19 +210,22 @@ def _may_be_similar(sketch: Column, other: Column, similarity: float) -> Column:
     """
     chance = (1 - similarity) / 2
     limit = REGISTERS * chance + 8 * (REGISTERS * chance * (1 - chance)) ** 0.5
-    return sum(F.bit_count(sketch[word].bitwiseXOR(other[word])) for word in range(SKETCH)) <= limit
+    return _distance(sketch, other) <= limit
 
 
 def _similar_centres(placed: DataFrame, centres: DataFrame, shingled: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b, class_a, class_b) from texts to similar centres of other classes in their buckets.
 
     Only sketches are compared in the buckets. Of the pairs that may be similar, one is checked first
-    for any two classes, and the others only if that one is no link.
+    for any two classes, and the others only if that one is no link. Where a bucket has more texts
+    than centres, a text is only listed with the nearest centre; what that misses is found at the end.
     """
     gathered = centres.groupBy("band").agg(F.collect_list(F.struct("content", "class", "sketch")).alias("centres"))
     near = lambda centre: (centre["class"] != F.col("class")) & _may_be_similar(F.col("sketch"), centre["sketch"], similarity)
-    named = lambda centre: F.struct(centre["content"].alias("content"), centre["class"].alias("class"))
-    met = placed.join(gathered, "band").select("content", "class", F.transform(F.filter("centres", near), named).alias("to")).where(F.size("to") > 0)
+    named = lambda centre: F.struct(_distance(F.col("sketch"), centre["sketch"]).alias("distance"), centre["content"].alias("content"), centre["class"].alias("class"))
+    found = F.transform(F.filter("centres", near), named)
+    met = placed.join(gathered, "band").select("content", "class", F.size("centres").alias("centres"), found.alias("to")).where(F.size("to") > 0)
+    met = met.withColumn("to", F.when(F.col("centres") < CENTRES, F.col("to")).otherwise(F.array(F.array_min("to"))))
     # Similar texts meet in many buckets, but each pair is listed once.
     met = met.groupBy("content", "class").agg(F.array_distinct(F.flatten(F.collect_list("to"))).alias("to")).withColumn("to", F.explode("to"))
     classes = ["class_a", "class_b"]
@@ -290,8 +298,8 @@ def _meetings(rare: DataFrame, similarity: float) -> DataFrame:
 
 
 def _links_of_large_buckets(placed: DataFrame, shingled: DataFrame, similarity: float) -> DataFrame:
-    """All links (a, b) between texts of different classes in buckets of more than CENTRES texts."""
-    large = placed.groupBy("band").count().where(F.col("count") > CENTRES)
+    """All links (a, b) between texts of different classes in buckets of CENTRES texts or more."""
+    large = placed.groupBy("band").count().where(F.col("count") >= CENTRES)
     texts = stored(placed.join(large, "band", "left_semi").select("content", "class").distinct().join(shingled, "content"))
     return _similar(_meetings(stored(_rarest_shingles(texts, similarity)), similarity).distinct(), shingled, similarity)
 
@@ -330,7 +338,7 @@ def _classes(documents: DataFrame, similarity: float) -> DataFrame:
         open_still = stored(placed.join(unsettled.select("band", "largest"), "band"))
         placed = open_still.drop("largest")
         # There, all but the largest class meet up to CENTRES members, other ones each turn. A bucket
-        # of no more texts is thereby compared in full.
+        # of fewer texts is thereby compared in full.
         rank = F.row_number().over(Window.partitionBy("band").orderBy(F.xxhash64("content", F.lit(turn))))
         centres = placed.withColumn("rank", rank).where(F.col("rank") <= CENTRES).drop("rank")
         links = stored(_similar_centres(open_still.where("class != largest"), centres, shingled, similarity))
