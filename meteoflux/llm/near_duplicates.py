@@ -20,6 +20,7 @@ CENTRES = 32  # members of a bucket that others are compared with, in each turn
 SKETCH = -(-REGISTERS // 64)  # words that hold one bit of each register
 COUNTERS = 1 << 20  # shingles are counted by this many values of their hash
 PARTS = 256  # in which tasks send their counts
+TOP = 1 << 31  # above the numbers of classes there
 MARKS = 1 << 19  # bits for the names that begin with one byte, 16 MB for all bytes together
 
 
@@ -237,25 +238,36 @@ def _similar_centres(placed: DataFrame, centres: DataFrame, shingled: DataFrame,
 
 
 def _shingle_counts(texts: DataFrame) -> np.ndarray:
-    """How often shingles occur, by the last bits of their hash. Each task sends sums only."""
+    """How often shingles occur and whether texts of two classes hold them, by the last bits of their hash.
+
+    Each class has a number below TOP. The second row holds the largest number seen and the third the
+    largest of what is left to TOP, so the two add up to TOP where a single class was seen. Each task
+    sends sums only.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(COUNTERS, np.int64)
+        sums = np.zeros((3, COUNTERS), np.int64)
         for batch in batches:
-            sums += np.bincount(batch["shingles"].flatten().to_numpy() & (COUNTERS - 1), minlength=COUNTERS)
+            items = batch["shingles"].flatten().to_numpy() & (COUNTERS - 1)
+            number = np.repeat(batch["number"].to_numpy(), batch["shingles"].value_lengths().to_numpy())
+            sums[0] += np.bincount(items, minlength=COUNTERS)
+            np.maximum.at(sums[1], items, number)
+            np.maximum.at(sums[2], items, TOP - number)
         if sums.any():
-            rows = [part.astype(np.int32).tobytes() for part in np.minimum(sums, 2**30).reshape(PARTS, -1)]
+            rows = [part.tobytes() for part in np.minimum(sums, TOP - 1).astype(np.int32).reshape(3, PARTS, -1).transpose(1, 0, 2)]
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(PARTS, dtype=np.int32)), pa.array(rows)], ["part", "counts"])
 
     def add(rows: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(row, np.int32).astype(np.int64) for row in rows["counts"].to_pylist())
-        return pa.table({"part": rows["part"][:1], "counts": [np.minimum(total, 2**30).astype(np.int32).tobytes()]})
+        sent = np.stack([np.frombuffer(row, np.int32).reshape(3, -1) for row in rows["counts"].to_pylist()])
+        total = np.vstack([np.minimum(sent[:, 0].sum(axis=0, dtype=np.int64), TOP - 1)[None], sent[:, 1:].max(axis=0)])
+        return pa.table({"part": rows["part"][:1], "counts": [total.astype(np.int32).tobytes()]})
 
-    parts = texts.select("shingles").mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, counts binary")
-    counts = np.zeros((PARTS, COUNTERS // PARTS), np.int32)
-    for row in parts.collect():  # PARTS rows at most
-        counts[row["part"]] = np.frombuffer(row["counts"], np.int32)
-    return counts.ravel()
+    number = F.pmod(F.xxhash64("class"), F.lit(TOP - 1)) + 1
+    parts = texts.select("shingles", number.alias("number")).mapInArrow(count, "part int, counts binary")
+    counts = np.zeros((3, PARTS, COUNTERS // PARTS), np.int32)
+    for row in parts.groupBy("part").applyInArrow(add, "part int, counts binary").collect():  # PARTS rows at most
+        counts[:, row["part"]] = np.frombuffer(row["counts"], np.int32).reshape(3, -1)
+    return counts.reshape(3, COUNTERS)
 
 
 def _rarest_shingles(texts: DataFrame, similarity: float) -> DataFrame:
@@ -263,23 +275,22 @@ def _rarest_shingles(texts: DataFrame, similarity: float) -> DataFrame:
 
     A text that overlaps with another by `similarity` lacks at most the rest of its own shingles
     there. So whatever the order of shingles, if it is the same for all texts, the first ones of
-    both meet. Rare ones first makes for few meetings, and those that occur once meet nothing and stay
-    out.
+    both meet. Rare ones first makes for few meetings, and those that a single class holds stay out,
+    as they meet nothing.
     """
-    seen = texts.sparkSession.sparkContext.broadcast(_shingle_counts(texts))  # COUNTERS numbers
+    times, largest, rest = _shingle_counts(texts)
+    seen = texts.sparkSession.sparkContext.broadcast((times, largest.astype(np.int64) + rest != TOP))  # COUNTERS numbers each
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times, shared = seen.value
         for batch in batches:
             for row in range(len(batch)):
                 items = batch["shingles"][row].values.to_numpy()
                 needed = len(items) - int(np.ceil(similarity * len(items) - 1e-9)) + 1
-                times = seen.value[items & (COUNTERS - 1)]
-                place = np.lexsort((items, times))[:needed]
-                single = int((times[place] == 1).sum())
-                first = items[place[single:]]
-                named = [pa.repeat(value, len(first)) for value in (batch["content"][row], batch["class"][row], len(items))]
-                places = pa.array(np.arange(single, single + len(first)))
-                yield pa.RecordBatch.from_arrays([*named, pa.array(first), places], ["content", "class", "size", "shingle", "place"])
+                first = items[np.lexsort((items, times[items & (COUNTERS - 1)]))[:needed]]
+                places = np.flatnonzero(shared[first & (COUNTERS - 1)])
+                named = [pa.repeat(value, len(places)) for value in (batch["content"][row], batch["class"][row], len(items))]
+                yield pa.RecordBatch.from_arrays([*named, pa.array(first[places]), pa.array(places)], ["content", "class", "size", "shingle", "place"])
 
     return texts.select("content", "class", "shingles").mapInArrow(work, "content binary, class string, size long, shingle int, place long")
 
