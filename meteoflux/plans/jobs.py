@@ -22,6 +22,7 @@ from meteoflux.operators import history as history_ops
 from meteoflux.operators import ingestion as ingestion_ops
 from meteoflux.operators import quality as quality_ops
 from meteoflux.operators import readings as reading_ops
+from meteoflux.operators import regimes as regime_ops
 from meteoflux.operators import reports as report_ops
 from meteoflux.operators import rollups as rollup_ops
 from meteoflux.operators import series as series_ops
@@ -320,6 +321,12 @@ def changepoint_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     return series_ops.changepoint_detection(daily_table(spark, base_dir))
 
 
+def mast_sensor_regimes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods over which each unattended field mast kept its level and daily spread."""
+    raw = tables.read_raw(spark, tables.table_path(base_dir, tables.MASTS_TABLE))
+    return regime_ops.sensor_regimes(daily_ops.daily_summary(staging_ops.stage_observations(raw)))
+
+
 def forecast_next_day_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast_ops.forecast_next_day_mean(stored_daily_table(spark, base_dir))
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meteoflux.schemas import LOCATION_SCHEMA, RAW_SCHEMA, ZONE_LIMITS_SCHEMA
 
 RAW_TABLE = "historical_weather_data"
+MASTS_TABLE = "field_mast_readings"
 LOCATIONS_TABLE = "weather_locations"
 ZONE_LIMITS_TABLE = "climate_zone_limits"
 
