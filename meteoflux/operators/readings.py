@@ -175,10 +175,12 @@ def reading_outliers(staged: DataFrame, z_limit: float = 4.0) -> DataFrame:
 def sample_readings_by_location(staged: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample: every row kept independently with probability `fraction`.
 
-    Independent per-row draws keep about the same fraction of every location. The draw depends
-    on the seed and on the input's split into partitions, which is fixed for the same files.
+    Independent per-row draws keep about the same fraction of every location. The draw hashes the
+    seed with the row's file and place there, so it is the same however Spark splits the files.
+    `staged` has to come straight from Parquet files, by selections and filters only.
     """
-    return staged.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.xxhash64(F.lit(seed), "_metadata.file_path", "_metadata.row_index")
+    return staged.where(draw / F.lit(2.0**64) + 0.5 < fraction)
 
 
 def gap_fill_hourly(hourly: DataFrame, max_gap_hours: int = 6) -> DataFrame:

@@ -1,7 +1,7 @@
 """Load raw reading files into the raw table, partitioned by fetch date.
 
-The files must carry exactly the declared columns and types; a file set whose own schema
-differs is rejected before anything is written. The table is partitioned by fetch_date and
+The files must carry exactly the declared columns and types; a file set is rejected before anything
+is written if any of its files has another type or column, or if all lack one. The table is partitioned by fetch_date and
 written with dynamic partition overwrite, so a load replaces only the fetch dates it contains
 (re-landing a day replaces that day) and leaves the others in place. Rows with a NULL fetch
 date go to the default partition and read back as NULL.
@@ -9,6 +9,7 @@ date go to the default partition and read back as NULL.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -34,7 +35,12 @@ def ingest_raw_observations(
     spark: SparkSession, input_path: str, table_path: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Load the files at input_path into the partitioned raw table; returns the table read back."""
-    found = spark.read.format(file_format).load(input_path).schema
+    try:
+        found = spark.read.format(file_format).option("mergeSchema", True).load(input_path).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SchemaMismatch(f"the files at {input_path} have different types for a column") from error
     check_declared_schema(found)
     rows = spark.read.format(file_format).schema(RAW_SCHEMA).load(input_path)
     (

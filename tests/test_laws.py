@@ -110,7 +110,12 @@ def test_lag_quantiles_within_rank_bound(spark, scale):
 def test_sample_is_reproducible_and_within_bounds(spark):
     staged = jobs.staged_table(spark, data_dir("sf0.01"))
     a = sample_readings_by_location(staged, 0.01, seed=11)
-    b = sample_readings_by_location(staged, 0.01, seed=11)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:  # smaller splits of the same files
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+        b = sample_readings_by_location(jobs.staged_table(spark, data_dir("sf0.01")), 0.01, seed=11).checkpoint()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     n = {r.location_id: r["count"] for r in staged.groupBy("location_id").count().collect()}
     k = {r.location_id: r["count"] for r in a.groupBy("location_id").count().collect()}

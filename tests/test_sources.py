@@ -18,6 +18,15 @@ def test_ingest_rejects_other_schemas(spark, scratch):
         ingest_raw_observations(spark, f"{scratch}/in", f"{scratch}/table")
 
 
+@pytest.mark.parametrize("change", ["'7' AS temperature", "'north' AS station"])
+def test_ingest_rejects_one_odd_file_among_others(spark, scratch, change):
+    raw_rows(spark).write.parquet(f"{scratch}/in")
+    odd = raw_rows(spark).drop(change.split()[-1]).selectExpr("*", change)
+    odd.write.mode("append").parquet(f"{scratch}/in")
+    with pytest.raises(SchemaMismatch):
+        ingest_raw_observations(spark, f"{scratch}/in", f"{scratch}/table")
+
+
 def test_ingest_replaces_only_the_dates_it_loads(spark, scratch):
     raw = raw_rows(spark)
     raw.write.parquet(f"{scratch}/first")
